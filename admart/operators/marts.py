@@ -93,7 +93,8 @@ def channel_cube_subtotals(mart_input: DataFrame) -> DataFrame:
         for kept in combinations(CHANNEL_KEYS, n)
     ]
     out = grain.groupingSets(sets, DAY, *CHANNEL_KEYS).agg(
-        F.grouping_id(*CHANNEL_KEYS).cast("int").alias("grouping_id"),
+        # The day belongs to every set, so its bit (8) is always 0.
+        F.grouping_id().cast("int").alias("grouping_id"),
         F.count_distinct("device_num").alias("user_count"),
         F.sum("events").cast("long").alias("total_count"),
     )
