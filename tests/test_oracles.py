@@ -17,3 +17,12 @@ def test_query_matches_reference(spark, sf001, name):
     actual = rows_of_spark(df)
     expected = rows_of_duck(sf001, ORACLES[name], df.columns)
     assert_same_rows(actual, expected, name)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_query_matches_reference_on_dirty_rows(spark, odd, name):
+    """The same check on a copy of the tables with extra NULLs, repeated rows and repeated keys."""
+    df = getattr(queries, name)(spark, odd)
+    actual = rows_of_spark(df)
+    expected = rows_of_duck(odd, ORACLES[name], df.columns)
+    assert_same_rows(actual, expected, name)
