@@ -31,9 +31,15 @@ def _aligned(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def overwrite_days(df: DataFrame, path: str, schema: T.StructType) -> None:
-    """Replace the day partitions of ``path`` that occur in ``df``."""
-    data = _aligned(df, schema).hint("rebalance", DAY)
+def overwrite_days(df: DataFrame, path: str, schema: T.StructType, rebalance: bool = True) -> None:
+    """Replace the day partitions of ``path`` that occur in ``df``.
+
+    ``rebalance=False`` when the caller already spread the rows by day
+    earlier in the plan, so the write adds no second shuffle.
+    """
+    data = _aligned(df, schema)
+    if rebalance:
+        data = data.hint("rebalance", DAY)
     (
         data.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
