@@ -15,7 +15,7 @@ from admart.functions.bands import age_band
 from admart.functions.days import format_day, parse_day
 from admart.functions.idcard import id_age, id_gender, is_resident_id
 from admart.functions.payload import payload_field
-from admart.operators.common import DAY, null_safe_join
+from admart.operators.common import DAY, null_safe_join, per_day
 from admart.operators.detail import as_of
 from admart.operators.marts import device_counts
 
@@ -54,7 +54,7 @@ def rolling_7day_devices(detail: DataFrame) -> DataFrame:
         F.col("__off"),
         format_day(F.date_add("__d", F.col("__off"))).alias(DAY),
     )
-    days = detail.select(DAY).distinct()
+    days = per_day(detail.select(DAY).distinct())
     in_days = spread.join(days, DAY, "left_semi")
     per_device = in_days.groupBy(DAY, "sources", "device_num").agg(
         F.max(F.col("__off") == 0).alias("today")
@@ -120,10 +120,10 @@ def source_device_share(detail: DataFrame) -> DataFrame:
     """Each source's distinct devices against the day's distinct devices."""
     pairs = detail.select(DAY, "sources", "device_num").distinct()
     per_source = pairs.groupBy(DAY, "sources").agg(F.count("device_num").alias("devices"))
-    per_day = (
+    day_totals = (
         pairs.select(DAY, "device_num").distinct().groupBy(DAY).agg(F.count("device_num").alias("day_devices"))
     )
-    out = per_source.join(per_day, DAY)
+    out = per_source.join(per_day(day_totals), DAY)
     return out.select(
         DAY,
         "sources",

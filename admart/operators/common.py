@@ -66,6 +66,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return out.drop(*renamed.values())
 
 
+def per_day(df: DataFrame) -> DataFrame:
+    """Mark a frame with at most a few rows per calendar day as a broadcast side.
+
+    Such a frame's size is bounded by the calendar (days in the data times a
+    small constant such as a top-k size), never by the number of rows, so
+    broadcasting it is safe at any scale. Joining big data with it on the day
+    alone would otherwise hash-partition by a key with only as many values as
+    there are days, sending each day to a single task.
+    """
+    return F.broadcast(df)
+
+
 def exact_in(col: Column, values) -> Column:
     """Exact membership that is false, not NULL, for a NULL input."""
     return F.coalesce(col.isin(list(values)), F.lit(False))

@@ -166,4 +166,4 @@ def score_buckets_daily(scores: DataFrame) -> DataFrame:
 def user_score_rank(scores: DataFrame, top: int = 100) -> DataFrame:
     """Daily leaderboard: users ranked by score, ranks up to ``top`` with ties."""
     s = scores.where(F.col("user").isNotNull() & F.col("uscore").isNotNull())
-    return rank_with_ties(s, [DAY], "uscore", top).select(DAY, "user", "uscore", "rank")
+    return rank_with_ties(s, [DAY], "uscore", top, groups_are_days=True).select(DAY, "user", "uscore", "rank")

@@ -13,15 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from admart.operators.common import null_safe_join
+from admart.operators.common import null_safe_join, per_day
 
 
-def rank_with_ties(df: DataFrame, group: list[str], value: str, k: int, rank_col: str = "rank") -> DataFrame:
+def rank_with_ties(
+    df: DataFrame,
+    group: list[str],
+    value: str,
+    k: int,
+    rank_col: str = "rank",
+    groups_are_days: bool = False,
+) -> DataFrame:
     """Rows whose rank within ``group`` is at most ``k``.
 
     rank = 1 + number of rows of the group with a strictly larger ``value``;
     ties at the boundary are all kept. Group keys match NULL to NULL. Rows
     with a NULL value are ranked after all others.
+
+    The kept histogram has at most ``k`` rows per group. When the groups are
+    days (``groups_are_days``) it is bounded by the calendar and is
+    broadcast, so the members never shuffle; a common value (say a score of 1
+    held by most users) would otherwise be a hot join key.
     """
     hist = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__members"))
     w = (
@@ -34,4 +46,6 @@ def rank_with_ties(df: DataFrame, group: list[str], value: str, k: int, rank_col
         value,
         (F.coalesce(F.sum("__members").over(w), F.lit(0)) + 1).cast("int").alias(rank_col),
     ).where(F.col(rank_col) <= k)
+    if groups_are_days:
+        ranked = per_day(ranked)
     return null_safe_join(df, ranked, [*group, value])

@@ -15,7 +15,7 @@ from admart.codes import CLICK_STAGE, IMPRESSION_STAGE, PAYLOAD_FIELDS, STAGE_CO
 from admart.functions.days import parse_day, shift_day, utc_date, utc_day_key, utc_hour
 from admart.functions.idcard import has_birth_year, id_class
 from admart.functions.payload import is_json_object, payload_field
-from admart.operators.common import DAY, exact_in
+from admart.operators.common import DAY, exact_in, per_day
 from admart.operators.ranking import rank_with_ties
 
 RAW_COLUMNS = [
@@ -157,36 +157,44 @@ def dedup_raw_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.select(*RAW_COLUMNS).distinct()
 
 
+def row_digest(cols: list[str] = RAW_COLUMNS) -> F.Column:
+    """SHA-256 of a row's values, as its identity for counting distinct rows.
+
+    NULL and the empty string stay apart, and timestamps enter as epoch
+    microseconds, so the digest does not depend on the session time zone.
+    A collision would need two different rows with equal SHA-256 digests.
+    """
+    fields = [F.unix_micros(F.col(c)).alias(c) if c == "ct" else F.col(c) for c in cols]
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
+
+
 def session_quality_report(sessions: DataFrame) -> DataFrame:
     """Per business day: rows and the kinds of defects the detail job meets.
 
-    Rows are first collapsed to distinct rows with their multiplicity; each
-    defect is a function of the row, so it is evaluated (and the JSON parsed)
-    once per distinct row and weighted by the multiplicity.
+    Defect flags are evaluated where the rows are read. Rows are then
+    collapsed by their digest, so the shuffle carries 32 bytes and a few
+    flags per row instead of the whole row with its payload; the difference
+    between rows and distinct digests is the number of repeated rows.
     """
-    distinct = sessions.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     idcard = payload_field("exts", "idcard")
-    flags = distinct.select(
+    flags = sessions.select(
         DAY,
-        "n",
+        row_digest().alias("row"),
         F.col("device_num").isNull().alias("null_device"),
         (~exact_in(F.col("release_status"), STAGE_CODES)).alias("bad_status"),
         (~is_json_object("exts")).alias("bad_exts"),
         (~has_birth_year(idcard)).alias("no_age"),
         (F.col("ct").isNotNull() & (utc_day_key("ct") != F.col(DAY))).alias("late"),
     )
-
-    def weighted(flag: str):
-        return F.sum(F.when(F.col(flag), F.col("n")).otherwise(0)).cast("long")
-
-    return flags.groupBy(DAY).agg(
+    flag_names = ["null_device", "bad_status", "bad_exts", "no_age", "late"]
+    per_row = flags.groupBy(DAY, "row").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(F.col(f).cast("long")).alias(f) for f in flag_names],
+    )
+    return per_row.groupBy(DAY).agg(
         F.sum("n").cast("long").alias("rows"),
         (F.sum("n") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
-        weighted("null_device").alias("null_device_rows"),
-        weighted("bad_status").alias("bad_status_rows"),
-        weighted("bad_exts").alias("bad_exts_rows"),
-        weighted("no_age").alias("no_age_rows"),
-        weighted("late").alias("late_rows"),
+        *[F.sum(f).cast("long").alias(f"{f}_rows") for f in flag_names],
     )
 
 
@@ -235,8 +243,8 @@ def heavy_devices_daily(sessions: DataFrame, top: int = 5) -> DataFrame:
         .groupBy(DAY, "device_num")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("release_session").alias("sessions"))
     )
-    ranked = rank_with_ties(per_device, [DAY], "rows", top)
-    out = ranked.join(day_rows, DAY)
+    ranked = rank_with_ties(per_device, [DAY], "rows", top, groups_are_days=True)
+    out = ranked.join(per_day(day_rows), DAY)
     return out.select(
         DAY, "device_num", "rows", "sessions", (F.col("rows") / F.col("day_rows")).alias("share"), "rank"
     )
@@ -286,7 +294,7 @@ def top_ads_by_clicks(sessions: DataFrame, top: int = 10) -> DataFrame:
         .groupBy(DAY, "aid")
         .agg(F.count_distinct("release_session").alias("clicks"))
     )
-    return rank_with_ties(per_ad, [DAY], "clicks", top).select(DAY, "aid", "clicks", "rank")
+    return rank_with_ties(per_ad, [DAY], "clicks", top, groups_are_days=True).select(DAY, "aid", "clicks", "rank")
 
 
 def day_key_shift(sessions: DataFrame) -> DataFrame:

@@ -35,14 +35,19 @@ def read_declared(
     """Read Parquet at ``path`` bound to ``schema``.
 
     ``required`` lists columns that must exist in the files (default: all
-    declared columns). Only the footer is read for the check.
+    declared columns). The check reads the footer of one listed file; the
+    folder is listed once, for the declared read itself.
     """
-    stored = {f.name for f in spark.read.parquet(path).schema.fields}
-    need = [f.name for f in schema.fields] if required is None else required
-    missing = [c for c in need if c not in stored]
-    if missing:
-        raise MissingColumnError(f"{path} lacks declared column(s): {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(path)
+    files = df.inputFiles()
+    if files:
+        stored = {f.name for f in spark.read.parquet(files[0]).schema.fields}
+        partition_cols = {seg.split("=", 1)[0] for seg in files[0].split("/") if "=" in seg}
+        need = [f.name for f in schema.fields] if required is None else required
+        missing = [c for c in need if c not in stored and c not in partition_cols]
+        if missing:
+            raise MissingColumnError(f"{path} lacks declared column(s): {', '.join(missing)}")
+    return df
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -28,7 +28,7 @@ from admart.functions.days import utc_day_key, utc_hour
 from admart.operators import detail as detail_ops
 from admart.operators import engagement, marts
 from admart.operators.common import DAY, exact_in
-from admart.operators.sessions import RAW_COLUMNS
+from admart.operators.sessions import RAW_COLUMNS, row_digest
 from admart.streaming.partial_log import BATCH, PartialAggregateLog
 
 
@@ -80,16 +80,6 @@ def start_scored_actions(
     return _trigger(writer, available_now, processing_time).start(sink_path)
 
 
-def row_digest(cols: list[str]):
-    """SHA-256 of a row's values; NULLs and empty strings stay distinct.
-
-    Timestamps enter as epoch microseconds, so the digest does not depend on
-    the session time zone.
-    """
-    fields = [F.unix_micros(F.col(c)).alias(c) if c == "ct" else F.col(c) for c in cols]
-    return F.sha2(F.to_json(F.struct(*fields)), 256)
-
-
 def start_dedup_sessions(
     stream: DataFrame,
     sink_path: str,
