@@ -167,33 +167,44 @@ def demographic_counts(mart_input: DataFrame, keys: list[str]) -> DataFrame:
     return device_counts(mart_input, keys)
 
 
+# Sort key of a row's event time: epoch microseconds, NULL times last.
+LAST = 2**63 - 1
+
+
+def time_key(ct: str = "ct"):
+    return F.coalesce(F.unix_micros(F.col(ct)), F.lit(LAST))
+
+
 def registration_rate_by_band(sessions: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Share of target sessions that register, by day, age band and gender.
 
-    One group-by on the session carries both facts: the session's '01' row
-    chosen by (earliest ct, NULL last; then smallest day) and whether any of
-    its rows is a registration. The ID is parsed only for '01' rows.
+    A session takes day, band and gender from its '01' row with the earliest
+    time (NULL last), then the smallest day; it is registered when any of its
+    rows is a '06'. The ID is parsed only for '01' rows. Rows are first
+    collapsed per (session, day, band, gender) with a hash aggregate on
+    fixed-width buffers; only that small result is reduced per session with
+    a struct minimum, which needs sort-based aggregation.
     """
     status = F.col("release_status")
     target = status == TARGET_STAGE
     idcard = F.when(target, payload_field("exts", "idcard"))
     rows = sessions.select(
         "release_session",
-        status.alias("release_status"),
-        F.when(
-            target,
-            F.struct(
-                F.col("ct").isNull().alias("no_ct"),
-                F.col("ct"),
-                F.col(DAY),
-                age_band(id_age(idcard, as_of(as_of_year))).alias("age_range"),
-                id_gender(idcard).alias("gender"),
-            ),
-        ).alias("pick"),
+        F.when(target, F.col(DAY)).alias("t_day"),
+        F.when(target, age_band(id_age(idcard, as_of(as_of_year)))).alias("t_band"),
+        F.when(target, id_gender(idcard)).alias("t_gender"),
+        F.when(target, time_key()).alias("t_key"),
         (status == REGISTRATION_STAGE).alias("is_reg"),
     )
-    per_session = rows.groupBy("release_session").agg(
-        F.min("pick").alias("pick"), F.max("is_reg").alias("registered")
+    per = rows.groupBy("release_session", "t_day", "t_band", "t_gender").agg(
+        F.min("t_key").alias("t_key"), F.max("is_reg").alias("is_reg")
+    )
+    pick = F.when(
+        F.col("t_day").isNotNull(),
+        F.struct("t_key", F.col("t_day").alias(DAY), F.col("t_band").alias("age_range"), F.col("t_gender").alias("gender")),
+    )
+    per_session = per.groupBy("release_session").agg(
+        F.min(pick).alias("pick"), F.max("is_reg").alias("registered")
     )
     targets = per_session.where(F.col("pick").isNotNull()).select(
         F.col("pick.bdp_day").alias(DAY),

@@ -21,6 +21,7 @@ from admart.functions.days import parse_day, utc_hour
 from admart.functions.idcard import id_age, id_gender
 from admart.functions.payload import payload_field
 from admart.operators.common import DAY, exact_in
+from admart.operators.audience import LAST, time_key
 from admart.operators.detail import as_of
 
 CLICK_FEATURES = ["sources", "channels", "device_type", "age_range", "gender", "area_code", "hour"]
@@ -30,52 +31,50 @@ def impressed_sessions(sessions: DataFrame, as_of_year: int | None = None) -> Da
     """One row per impressed session with its features and click label.
 
     The session takes day, time, source, channel and device type from its
-    earliest impression row, and age band, gender and area from its
-    target-customer row; label is 1 when any row of the session is a click.
-    One group-by on the session gathers all of it.
+    earliest impression row (NULL time last, then smallest day), and age
+    band, gender and area from its earliest target-customer row; label is 1
+    when any row of the session is a click. Rows are first collapsed per
+    session and attribute values with a hash aggregate; the per-session
+    choice runs on that small result.
     """
     status = F.col("release_status")
-    no_ct = F.col("ct").isNull()
-    idcard = F.when(status == TARGET_STAGE, payload_field("exts", "idcard"))
+    imp = status == IMPRESSION_STAGE
+    tgt = status == TARGET_STAGE
+    idcard = F.when(tgt, payload_field("exts", "idcard"))
+    i_cols = {"i_day": DAY, "i_sources": "sources", "i_channels": "channels", "i_device_type": "device_type"}
     rows = sessions.select(
         "release_session",
-        F.when(
-            status == IMPRESSION_STAGE,
-            F.struct(
-                no_ct.alias("no_ct"),
-                F.col("ct"),
-                F.col(DAY),
-                F.col("sources"),
-                F.col("channels"),
-                F.col("device_type"),
-            ),
-        ).alias("imp"),
-        F.when(
-            status == TARGET_STAGE,
-            F.struct(
-                no_ct.alias("no_ct"),
-                F.col("ct"),
-                F.col(DAY),
-                age_band(id_age(idcard, as_of(as_of_year))).alias("age_range"),
-                id_gender(idcard).cast("string").alias("gender"),
-                F.when(status == TARGET_STAGE, payload_field("exts", "area_code")).alias("area_code"),
-            ),
-        ).alias("tgt"),
+        *[F.when(imp, F.col(src)).alias(name) for name, src in i_cols.items()],
+        F.when(imp, time_key()).alias("i_key"),
+        F.when(tgt, F.col(DAY)).alias("t_day"),
+        F.when(tgt, age_band(id_age(idcard, as_of(as_of_year)))).alias("t_band"),
+        F.when(tgt, id_gender(idcard).cast("string")).alias("t_gender"),
+        F.when(tgt, payload_field("exts", "area_code")).alias("t_area"),
+        F.when(tgt, time_key()).alias("t_key"),
         (status == CLICK_STAGE).alias("click"),
     )
-    per = rows.groupBy("release_session").agg(
-        F.min("imp").alias("imp"), F.min("tgt").alias("tgt"), F.max("click").alias("click")
+    keys = ["release_session", *i_cols, "t_day", "t_band", "t_gender", "t_area"]
+    per = rows.groupBy(*keys).agg(
+        F.min("i_key").alias("i_key"), F.min("t_key").alias("t_key"), F.max("click").alias("click")
     )
-    return per.where(F.col("imp").isNotNull()).select(
+    i_pick = F.when(F.col("i_day").isNotNull(), F.struct("i_key", *i_cols))
+    t_pick = F.when(F.col("t_day").isNotNull(), F.struct("t_key", "t_day", "t_band", "t_gender", "t_area"))
+    per_session = per.groupBy("release_session").agg(
+        F.min(i_pick).alias("imp"), F.min(t_pick).alias("tgt"), F.max("click").alias("click")
+    )
+    imp_hour = F.when(
+        F.col("imp.i_key") != F.lit(LAST), F.hour(utc_hour(F.timestamp_micros(F.col("imp.i_key"))))
+    )
+    return per_session.where(F.col("imp").isNotNull()).select(
         "release_session",
-        F.col("imp.bdp_day").alias(DAY),
-        F.col("imp.sources").alias("sources"),
-        F.col("imp.channels").alias("channels"),
-        F.col("imp.device_type").alias("device_type"),
-        F.col("tgt.age_range").alias("age_range"),
-        F.col("tgt.gender").alias("gender"),
-        F.col("tgt.area_code").alias("area_code"),
-        F.hour(utc_hour(F.col("imp.ct"))).cast("string").alias("hour"),
+        F.col("imp.i_day").alias(DAY),
+        F.col("imp.i_sources").alias("sources"),
+        F.col("imp.i_channels").alias("channels"),
+        F.col("imp.i_device_type").alias("device_type"),
+        F.col("tgt.t_band").alias("age_range"),
+        F.col("tgt.t_gender").alias("gender"),
+        F.col("tgt.t_area").alias("area_code"),
+        imp_hour.cast("string").alias("hour"),
         F.coalesce(F.col("click"), F.lit(False)).cast("int").alias("label"),
     )
 

@@ -88,41 +88,70 @@ def _agreed(col: str):
     return F.when(F.min(col) == F.max(col), F.min(col))
 
 
+def _stage_mask():
+    """Bit ``i`` set when the row's stage is ``STAGE_CODES[i]``; 0 for other codes."""
+    status = F.col("release_status")
+    expr = None
+    for i, code in enumerate(STAGE_CODES):
+        expr = F.when(status == code, F.lit(1 << i)) if expr is None else expr.when(status == code, F.lit(1 << i))
+    return expr.otherwise(F.lit(0))
+
+
 def session_stage_paths(sessions: DataFrame) -> DataFrame:
     """One row per session: stages reached, deepest stage, time span, first day, rows, source.
 
-    The stage set holds at most seven codes, so collecting it per session is
-    bounded whatever the session's row count.
+    Rows are first collapsed per (session, source, day) with a hash
+    aggregate whose buffers are fixed-width (a stage bitmask, times, a
+    count); only that small result is grouped per session, where the text
+    minimum and maximum need sort-based aggregation.
     """
-    valid = exact_in(F.col("release_status"), STAGE_CODES)
-    out = sessions.groupBy("release_session").agg(
-        F.array_sort(F.collect_set(F.when(valid, F.col("release_status")))).alias("stages"),
+    per = sessions.groupBy("release_session", "sources", DAY).agg(
+        F.bit_or(_stage_mask()).alias("mask"),
         F.min("ct").alias("first_ct"),
         F.max("ct").alias("last_ct"),
-        F.min(DAY).alias("first_day"),
         F.count(F.lit(1)).alias("rows"),
+    )
+    out = per.groupBy("release_session").agg(
+        F.bit_or("mask").alias("mask"),
+        F.min("first_ct").alias("first_ct"),
+        F.max("last_ct").alias("last_ct"),
+        F.min(DAY).alias("first_day"),
+        F.sum("rows").cast("long").alias("rows"),
         _agreed("sources").alias("sources"),
     )
+    stages = F.array_compact(
+        F.array(*[F.when(F.col("mask").bitwiseAND(1 << i) != 0, F.lit(c)) for i, c in enumerate(STAGE_CODES)])
+    )
     return out.select(
         "release_session",
-        "stages",
-        F.get(F.col("stages"), F.size("stages") - 1).alias("deepest_stage"),
+        stages.alias("stages"),
         "first_ct",
         "last_ct",
         "first_day",
         "rows",
         "sources",
+    ).withColumn("deepest_stage", F.get(F.col("stages"), F.size("stages") - 1)).select(
+        "release_session", "stages", "deepest_stage", "first_ct", "last_ct", "first_day", "rows", "sources"
     )
 
 
 def time_to_click(sessions: DataFrame) -> DataFrame:
-    """Seconds from a session's first impression to its first click."""
+    """Seconds from a session's first impression to its first click.
+
+    Same two-step shape as ``session_stage_paths``: first impression and
+    click times per (session, source) with a hash aggregate, then the
+    per-session source agreement over that small result.
+    """
     status = F.col("release_status")
-    per = sessions.groupBy("release_session").agg(
-        _agreed("sources").alias("sources"),
+    per = sessions.groupBy("release_session", "sources").agg(
         F.min(F.when(status == IMPRESSION_STAGE, F.col("ct"))).alias("impression_ct"),
         F.min(F.when(status == CLICK_STAGE, F.col("ct"))).alias("click_ct"),
     )
+    per = per.groupBy("release_session").agg(
+        _agreed("sources").alias("sources"),
+        F.min("impression_ct").alias("impression_ct"),
+        F.min("click_ct").alias("click_ct"),
+    )
     both = per.where(F.col("impression_ct").isNotNull() & F.col("click_ct").isNotNull())
     seconds = (F.unix_micros("click_ct") - F.unix_micros("impression_ct")) / F.lit(1_000_000.0)
     return both.select("release_session", "sources", "impression_ct", "click_ct", seconds.alias("seconds"))
