@@ -17,7 +17,7 @@ from admart import schemas
 from admart.operators import engagement
 from admart.operators.common import DAY, in_days
 from admart.plans.days import days_present
-from admart.plans.release_jobs import validate_bounds, written_counts
+from admart.plans.release_jobs import empty_counts, validate_bounds, written_counts
 from admart.sources.sinks import overwrite_days, overwrite_table, read_table
 
 SCORED = "scored_actions"
@@ -68,6 +68,8 @@ def action_backfill(
     """
     validate_bounds(begin_day, end_day)
     days = run_scoring_job(actions, warehouse, begin_day, end_day)
+    if not days:
+        return empty_counts(spark)
     run_user_score_job(spark, warehouse, days)
     return written_counts(
         [(SCORED, read_scored(spark, warehouse, days)), (SCORES, read_user_scores(spark, warehouse, days))]

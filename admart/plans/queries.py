@@ -93,7 +93,7 @@ def release_backfill(spark: SparkSession, root: str) -> DataFrame:
     span = data_day_span(sessions)
     wh = warehouse_dir(spark, "release_backfill")
     if span is None:
-        return release_jobs.written_counts([])
+        return release_jobs.empty_counts(spark)
     return release_jobs.release_backfill(spark, sessions, wh, span[0], span[1])
 
 
@@ -126,7 +126,7 @@ def action_backfill(spark: SparkSession, root: str) -> DataFrame:
     span = data_day_span(actions)
     wh = warehouse_dir(spark, "action_backfill")
     if span is None:
-        return release_jobs.written_counts([])
+        return release_jobs.empty_counts(spark)
     return action_jobs.action_backfill(spark, actions, wh, span[0], span[1])
 
 

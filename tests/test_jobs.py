@@ -116,6 +116,17 @@ def test_reversed_range_writes_nothing_and_keeps_old_days(spark, scratch_dir):
     assert _days(release_jobs.read_detail(spark, wh)) == ["20260601"]
 
 
+def test_empty_range_on_fresh_warehouse_reports_nothing(spark, scratch_dir):
+    s = _sessions(spark, _raw_rows())
+    wh = os.path.join(scratch_dir, "fresh")
+    out = release_jobs.release_backfill(spark, s, wh, "20260610", "20260601")
+    assert out.columns == ["table_name", "bdp_day", "row_count"] and out.count() == 0
+    none = release_jobs.release_backfill(spark, s, wh, "20260701", "20260705")
+    assert none.count() == 0
+    actions = spark.createDataFrame([("u1", "01", "20260601")], schemas.USER_ACTIONS)
+    assert action_jobs.action_backfill(spark, actions, wh, "20260602", "20260602").count() == 0
+
+
 def test_action_backfill_counts_match_tables(spark, scratch_dir):
     rows = [("u1", "01", "20260601"), ("u1", "05", "20260601"), ("u1", None, "20260601"),
             ("U1", "99", "20260602"), (None, "02", "20260602"), ("u1 ", "01 ", "20260602")]
