@@ -78,6 +78,22 @@ def per_day(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
+# Largest code list broadcast after a row count; larger ones are joined by shuffle.
+CODE_LIST_MAX_ROWS = 100_000
+
+
+def code_list(df: DataFrame, max_rows: int = CODE_LIST_MAX_ROWS) -> DataFrame:
+    """A code-list table prepared as a join side, broadcast only after its size is checked.
+
+    Code lists (stages, age bands, action weights) have a handful of rows;
+    joining them by shuffle would hash-partition the data on a key with a
+    handful of values and send each code to one task. The rows are counted
+    first (a tiny job) and the list is broadcast when within ``max_rows``;
+    a larger table is returned as it is and joined by shuffle.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def exact_in(col: Column, values) -> Column:
     """Exact membership that is false, not NULL, for a NULL input."""
     return F.coalesce(col.isin(list(values)), F.lit(False))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from admart.functions.days import format_day, parse_day, week_start
 from admart.functions.scoring import action_score
-from admart.operators.common import DAY, in_days
+from admart.operators.common import DAY, code_list, in_days
 from admart.operators.ranking import rank_with_ties
 
 
@@ -34,14 +34,14 @@ def user_scores(scored: DataFrame) -> DataFrame:
 def action_mix_daily(actions: DataFrame, weights: DataFrame) -> DataFrame:
     """Per day and raw action code: rows, distinct users, weight and whether it scores.
 
-    ``weights`` is the fixed five-row weight list; it is joined after the
-    aggregation, so the join sees one row per (day, code).
+    ``weights`` is the five-row weight list, broadcast after a size check and
+    joined after the aggregation, so the join sees one row per (day, code).
     """
     per_user = actions.groupBy(DAY, "action", "user").agg(F.count(F.lit(1)).alias("n"))
     mix = per_user.groupBy(DAY, "action").agg(
         F.sum("n").cast("long").alias("rows"), F.count("user").alias("users")
     )
-    w = weights.select("action", F.col("weight").cast("int").alias("weight"))
+    w = code_list(weights.select("action", F.col("weight").cast("int").alias("weight")))
     out = mix.join(w, "action", "left")
     return out.select(DAY, "action", "rows", "users", "weight", F.col("weight").isNotNull().alias("scored"))
 

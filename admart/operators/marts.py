@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admart.operators.common import DAY, null_safe_join
+from admart.operators.common import DAY, code_list, null_safe_join
 from admart.functions.days import shift_day
 
 CHANNEL_KEYS = ["sources", "channels", "device_type"]
@@ -158,12 +158,10 @@ def channel_mart_day_over_day(mart: DataFrame) -> DataFrame:
 def cube_band_labels(demographic: DataFrame, bands: DataFrame) -> DataFrame:
     """Demographic mart rows labelled with their age band's name and bounds.
 
-    ``bands`` is the fixed five-row band list; the planner broadcasts it from
-    its file size. The empty band matches nothing and gets NULL labels.
+    ``bands`` is the five-row band list, broadcast after a size check. The
+    empty band matches nothing and gets NULL labels.
     """
-    b = bands.select(
-        F.col("band_code").alias("age_range"), "band_name", "min_age", "max_age"
-    )
+    b = code_list(bands.select(F.col("band_code").alias("age_range"), "band_name", "min_age", "max_age"))
     out = demographic.join(b, "age_range", "left")
     return out.select(
         "sources",

@@ -15,7 +15,7 @@ from admart.codes import CLICK_STAGE, IMPRESSION_STAGE, PAYLOAD_FIELDS, STAGE_CO
 from admart.functions.days import parse_day, shift_day, utc_date, utc_day_key, utc_hour
 from admart.functions.idcard import has_birth_year, id_class
 from admart.functions.payload import is_json_object, payload_field
-from admart.operators.common import DAY, exact_in, per_day
+from admart.operators.common import DAY, code_list, exact_in, per_day
 from admart.operators.ranking import rank_with_ties
 
 RAW_COLUMNS = [
@@ -75,10 +75,10 @@ def stage_funnel(sessions: DataFrame) -> DataFrame:
 def session_stage_labels(sessions: DataFrame, stages: DataFrame) -> DataFrame:
     """Every raw row with its stage's name and funnel position (NULL when no stage matches).
 
-    ``stages`` is the fixed seven-row stage list, broadcast by the planner from
-    its file size; the raw rows never shuffle.
+    ``stages`` is the seven-row stage list, broadcast after a size check, so
+    the raw rows never shuffle.
     """
-    s = stages.select(F.col("stage_code").alias("release_status"), "stage_name", "stage_order")
+    s = code_list(stages.select(F.col("stage_code").alias("release_status"), "stage_name", "stage_order"))
     out = sessions.join(s, "release_status", "left")
     return out.select("release_session", "release_status", "stage_name", "stage_order", "device_num", DAY)
 

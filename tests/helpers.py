@@ -42,9 +42,9 @@ def rows_of_spark(df) -> list[tuple]:
     return [tuple(_norm(r[c]) for c in cols) for r in df.collect()]
 
 
-def rows_of_duck(root: str, sql: str, columns: list[str]) -> list[tuple]:
+def rows_of_duck(root: str, sql: str, columns: list[str], time_zone: str = "UTC") -> list[tuple]:
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute(f"SET TimeZone='{time_zone}'")
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     res = con.execute(sql)

@@ -26,3 +26,12 @@ def test_query_matches_reference_on_dirty_rows(spark, odd, name):
     actual = rows_of_spark(df)
     expected = rows_of_duck(odd, ORACLES[name], df.columns)
     assert_same_rows(actual, expected, name)
+
+
+@pytest.mark.parametrize("name", ["hourly_stage_counts", "late_row_report", "session_quality_report", "time_to_click"])
+def test_reference_does_not_depend_on_duckdb_time_zone(spark, sf001, name):
+    """Day and hour buckets are UTC in the reference statements whatever DuckDB's zone."""
+    df = getattr(queries, name)(spark, sf001)
+    utc = rows_of_duck(sf001, ORACLES[name], df.columns)
+    other = rows_of_duck(sf001, ORACLES[name], df.columns, time_zone="America/Los_Angeles")
+    assert_same_rows(other, utc, name)
