@@ -17,7 +17,6 @@ from admart.functions.idcard import id_age, id_gender, is_resident_id
 from admart.functions.payload import payload_field
 from admart.operators.common import DAY, null_safe_join, per_day
 from admart.operators.detail import as_of
-from admart.operators.marts import device_counts
 
 def _device():
     return F.col("device_num")
@@ -65,19 +64,24 @@ def rolling_7day_devices(detail: DataFrame) -> DataFrame:
     )
 
 
+def _first_days(pairs: DataFrame, entity: str) -> DataFrame:
+    """Distinct (entity, day) pairs with each entity's first day.
+
+    The window over an entity holds one row per active day, however many
+    raw rows the entity has.
+    """
+    w = Window.partitionBy(entity)
+    return pairs.withColumn("first_day", F.min(DAY).over(w))
+
+
 def _device_days(rows: DataFrame) -> DataFrame:
     """Distinct (device, day) pairs with each device's first day."""
     pairs = rows.where(_device().isNotNull()).select("device_num", DAY).distinct()
-    w = Window.partitionBy("device_num")
-    return pairs.withColumn("first_day", F.min(DAY).over(w))
+    return _first_days(pairs, "device_num")
 
 
 def new_devices_daily(sessions: DataFrame) -> DataFrame:
-    """Per day: active devices, devices seen for the first time, and returning devices.
-
-    A device's window holds one row per active day, however many rows the
-    device has.
-    """
+    """Per day: active devices, devices seen for the first time, and returning devices."""
     pairs = _device_days(sessions)
     out = pairs.groupBy(DAY).agg(
         F.count(F.lit(1)).alias("active_devices"),
@@ -86,15 +90,13 @@ def new_devices_daily(sessions: DataFrame) -> DataFrame:
     return out.withColumn("returning_devices", F.col("active_devices") - F.col("new_devices"))
 
 
-def device_retention(detail: DataFrame, horizon: int = 7) -> DataFrame:
-    """Cohorts by first targeted day: of each cohort, devices targeted again N days later.
+def cohort_retention(pairs: DataFrame, horizon: int = 7) -> DataFrame:
+    """Retention of cohorts by first day, from pairs carrying ``first_day``.
 
     Every cohort gets rows for N = 1..horizon; cohort sizes are expanded over
     the horizon with ``sequence``, not by a cross join.
     """
-    pairs = _device_days(detail).withColumn(
-        "day_n", F.datediff(parse_day(DAY), parse_day("first_day"))
-    )
+    pairs = pairs.withColumn("day_n", F.datediff(parse_day(DAY), parse_day("first_day")))
     sizes = pairs.where(F.col(DAY) == F.col("first_day")).groupBy(
         F.col("first_day").alias("cohort_day")
     ).agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -116,6 +118,20 @@ def device_retention(detail: DataFrame, horizon: int = 7) -> DataFrame:
     )
 
 
+def device_retention(detail: DataFrame, horizon: int = 7) -> DataFrame:
+    """Cohorts of target-customer devices by first targeted day, targeted again N days later."""
+    return cohort_retention(_device_days(detail), horizon)
+
+
+def user_action_retention(actions: DataFrame, horizon: int = 7) -> DataFrame:
+    """Cohorts of users by first action day: how many act again N days later.
+
+    Users are compared exactly; NULL users are left out.
+    """
+    pairs = actions.where(F.col("user").isNotNull()).select("user", DAY).distinct()
+    return cohort_retention(_first_days(pairs, "user"), horizon)
+
+
 def source_device_share(detail: DataFrame) -> DataFrame:
     """Each source's distinct devices against the day's distinct devices."""
     pairs = detail.select(DAY, "sources", "device_num").distinct()
@@ -163,10 +179,6 @@ def area_mismatch_report(detail: DataFrame) -> DataFrame:
     )
 
 
-def demographic_counts(mart_input: DataFrame, keys: list[str]) -> DataFrame:
-    return device_counts(mart_input, keys)
-
-
 # Sort key of a row's event time: epoch microseconds, NULL times last.
 LAST = 2**63 - 1
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admart.operators.common import DAY, code_list, null_safe_join
-from admart.functions.days import shift_day
+from admart.functions.days import shift_day, week_start
 
 CHANNEL_KEYS = ["sources", "channels", "device_type"]
 DEMOGRAPHIC_KEYS = ["sources", "channels", "device_type", "age_range", "gender", "area_code"]
@@ -177,3 +177,18 @@ def cube_band_labels(demographic: DataFrame, bands: DataFrame) -> DataFrame:
         "total_count",
         DAY,
     )
+
+
+def channel_mart_weekly(mart_input: DataFrame) -> DataFrame:
+    """Channel mart counts per Monday-to-Sunday week.
+
+    Distinct devices of a week are counted from the week's rows, not summed
+    from daily marts, since a device active on several days counts once.
+    """
+    weekly = mart_input.withColumn("week_start", week_start(DAY))
+    out = weekly.groupBy("week_start", *CHANNEL_KEYS).agg(
+        F.count_distinct("device_num").alias("user_count"),
+        F.count("device_num").alias("total_count"),
+        F.count_distinct(DAY).cast("int").alias("active_days"),
+    )
+    return out.select("week_start", *CHANNEL_KEYS, "user_count", "total_count", "active_days")

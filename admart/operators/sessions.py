@@ -313,6 +313,36 @@ def creative_daily_performance(sessions: DataFrame) -> DataFrame:
     )
 
 
+# Stages of the creative funnel, with the output column of each.
+CREATIVE_FUNNEL = (("03", "impressions"), ("04", "clicks"), ("05", "arrivals"), ("06", "registrations"))
+
+
+def creative_funnel_daily(sessions: DataFrame) -> DataFrame:
+    """Per day and creative: sessions reaching impression, click, arrival and registration.
+
+    The creative is the payload's ``matter_id`` on each stage row (rows
+    without one are left out); a session counts once per stage however often
+    its row repeats. Rates are taken against impressions, NULL without any.
+    """
+    status = F.col("release_status")
+    codes = [code for code, _ in CREATIVE_FUNNEL]
+    rows = sessions.where(exact_in(status, codes)).select(
+        DAY, payload_field("exts", "matter_id").alias("matter_id"), "release_status", "release_session"
+    )
+    distinct = rows.where(F.col("matter_id").isNotNull()).distinct()
+    out = distinct.groupBy(DAY, "matter_id").agg(
+        *[F.count(F.when(status == code, F.lit(1))).alias(name) for code, name in CREATIVE_FUNNEL]
+    )
+    imp = F.col("impressions")
+    return out.select(
+        DAY,
+        "matter_id",
+        *[name for _, name in CREATIVE_FUNNEL],
+        F.when(imp > 0, F.col("clicks") / imp).alias("click_rate"),
+        F.when(imp > 0, F.col("registrations") / imp).alias("registration_rate"),
+    )
+
+
 def top_ads_by_clicks(sessions: DataFrame, top: int = 10) -> DataFrame:
     """Per day, the ads with the most clicked sessions (ranks up to ``top`` with ties)."""
     clicks = sessions.where(F.col("release_status") == CLICK_STAGE).select(

@@ -175,6 +175,11 @@ def new_devices_daily(spark: SparkSession, root: str) -> DataFrame:
     return audience.new_devices_daily(tables.sessions(spark, root))
 
 
+def channel_mart_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Channel mart counts per Monday-to-Sunday week."""
+    return marts.channel_mart_weekly(_mart_input(spark, root))
+
+
 def device_retention(spark: SparkSession, root: str) -> DataFrame:
     """Retention of target-customer device cohorts over seven days."""
     return audience.device_retention(_detail(spark, root))
@@ -302,6 +307,11 @@ def creative_daily_performance(spark: SparkSession, root: str) -> DataFrame:
     return session_ops.creative_daily_performance(tables.sessions(spark, root))
 
 
+def creative_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and creative, sessions reaching each stage from impression to registration."""
+    return session_ops.creative_funnel_daily(tables.sessions(spark, root))
+
+
 def top_ads_by_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Per day, the ten ads with the most clicked sessions, ties kept."""
     return session_ops.top_ads_by_clicks(tables.sessions(spark, root))
@@ -355,6 +365,11 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return engagement.daily_active_users(_scored(spark, root))
 
 
+def user_action_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Cohorts of users by first action day, acting again N days later."""
+    return audience.user_action_retention(tables.actions(spark, root))
+
+
 def user_lifetime_scores(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime totals per user."""
     return engagement.user_lifetime_scores(_scored(spark, root))
