@@ -17,7 +17,13 @@ from admart.functions.days import (
     week_start,
 )
 from admart.functions.idcard import id_age, id_class, id_gender, is_resident_id
-from admart.functions.payload import payload_field, payload_fields, is_json_object
+from admart.functions.payload import (
+    has_repeated_key,
+    is_json_object,
+    payload_field,
+    payload_fields,
+    with_payload_fields,
+)
 from admart.functions.scoring import action_score
 
 __all__ = [
@@ -26,6 +32,7 @@ __all__ = [
     "day_after",
     "day_key",
     "format_day",
+    "has_repeated_key",
     "id_age",
     "id_class",
     "id_gender",
@@ -40,4 +47,5 @@ __all__ = [
     "utc_day_key",
     "utc_hour",
     "week_start",
+    "with_payload_fields",
 ]

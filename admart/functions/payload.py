@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admart.codes import PAYLOAD_FIELDS
@@ -27,3 +27,29 @@ def is_json_object(exts: Column | str) -> Column:
     """True when the text parses as a JSON object, false otherwise (NULL too)."""
     c = F.col(exts) if isinstance(exts, str) else exts
     return F.json_object_keys(c).isNotNull()
+
+
+def has_repeated_key(exts: Column | str) -> Column:
+    """True when a top-level key occurs more than once (false for NULL or invalid text)."""
+    keys = F.json_object_keys(F.col(exts) if isinstance(exts, str) else exts)
+    return F.coalesce(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(False))
+
+
+def with_payload_fields(df: DataFrame, exts: str = "exts", names=PAYLOAD_FIELDS) -> DataFrame:
+    """``df`` with every payload field added as a column, same values as ``payload_field``.
+
+    All fields come from one ``json_tuple`` parse. ``json_tuple`` keeps the
+    last value of a repeated key where ``payload_field`` keeps the first, so
+    rows with a repeated top-level key (found with one more parse of the key
+    list) take their fields from ``payload_field`` instead. Parsing each
+    field separately would read every payload once per field.
+    """
+    tmp = [f"__json_{n}" for n in names]
+    parsed = df.select("*", F.json_tuple(F.col(exts), *names).alias(*tmp)).withColumn(
+        "__json_repeated", has_repeated_key(exts)
+    )
+    fields = [
+        F.when(F.col("__json_repeated"), payload_field(exts, n)).otherwise(F.col(t)).alias(n)
+        for n, t in zip(names, tmp)
+    ]
+    return parsed.select(*df.columns, *fields)

@@ -9,7 +9,7 @@ from admart.codes import PAYLOAD_FIELDS, TARGET_STAGE
 from admart.functions.bands import age_band
 from admart.functions.days import parse_day
 from admart.functions.idcard import id_age, id_gender
-from admart.functions.payload import payload_field
+from admart.functions.payload import with_payload_fields
 from admart.operators.common import DAY, in_days
 
 DETAIL_COLUMNS = [
@@ -60,20 +60,21 @@ def as_of(as_of_year: int | None) -> Column:
 def unpack_sessions(sessions: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Detail columns for every given session row: payload fields, age and gender.
 
-    The ID number is extracted once and age and gender are derived from that
-    column, so the JSON text is parsed once per field.
+    The payload is parsed once for all fields (see ``with_payload_fields``);
+    age and gender are derived from the extracted ID column.
     """
-    with_fields = sessions.select(
+    raw = sessions.select(
         "release_session",
         "release_status",
         "device_num",
         "device_type",
         "sources",
         "channels",
-        *[payload_field("exts", f).alias(f) for f in PAYLOAD_FIELDS],
+        "exts",
         "ct",
         DAY,
     )
+    with_fields = with_payload_fields(raw)
     return with_fields.select(
         "release_session",
         "release_status",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from admart.codes import CLICK_STAGE, IMPRESSION_STAGE, PAYLOAD_FIELDS, STAGE_CODES
 from admart.functions.days import parse_day, shift_day, utc_date, utc_day_key, utc_hour
 from admart.functions.idcard import has_birth_year, id_class
-from admart.functions.payload import is_json_object, payload_field
+from admart.functions.payload import is_json_object, payload_field, with_payload_fields
 from admart.operators.common import DAY, code_list, exact_in, per_day
 from admart.operators.ranking import rank_with_ties
 
@@ -229,9 +229,10 @@ def session_quality_report(sessions: DataFrame) -> DataFrame:
 
 def exts_field_coverage(sessions: DataFrame) -> DataFrame:
     """Per day and payload field: rows, rows where the field has a value, and the share."""
-    per_day = sessions.groupBy(DAY).agg(
+    fields = with_payload_fields(sessions.select(DAY, "exts"))
+    per_day = fields.groupBy(DAY).agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.count(payload_field("exts", f)).alias(f) for f in PAYLOAD_FIELDS],
+        *[F.count(f).alias(f) for f in PAYLOAD_FIELDS],
     )
     stacked = per_day.select(
         DAY,

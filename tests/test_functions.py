@@ -85,6 +85,20 @@ def test_payload_fields(spark):
     ]
 
 
+def test_single_parse_fields_equal_per_field_parse(spark):
+    from admart.functions import with_payload_fields
+
+    # Made-up payloads covering repeats, nesting, numbers, nulls and broken text.
+    texts = [None, "", "not json", "{}", '{"aid":null}', '{"longitude":116.40,"latitude":"0.0"}',
+             '{"idcard":"a","idcard":"b","aid":"x"}', '{"a":{"idcard":"inner"},"idcard":"top"}',
+             '{"idcard":"1"', '{ "idcard" : "x\\u00e9", "aid": 7 }', '{"aid":"x","aid":"y"}', '[1,2]']
+    df = spark.createDataFrame([(t,) for t in texts], "exts string")
+    names = ["idcard", "longitude", "latitude", "aid"]
+    one = with_payload_fields(df, names=names).select(*names).collect()
+    each = df.select(*[payload_field("exts", n).alias(n) for n in names]).collect()
+    assert one == each
+
+
 def test_id_class(spark):
     # Invented ID numbers, made up for the test.
     vals = [None, "99000019900101001X", "990000199001010015", "990000900101001", "99000019900101001x", " ", "unknown", "123"]
