@@ -91,7 +91,10 @@ def test_single_parse_fields_equal_per_field_parse(spark):
     # Made-up payloads covering repeats, nesting, numbers, nulls and broken text.
     texts = [None, "", "not json", "{}", '{"aid":null}', '{"longitude":116.40,"latitude":"0.0"}',
              '{"idcard":"a","idcard":"b","aid":"x"}', '{"a":{"idcard":"inner"},"idcard":"top"}',
-             '{"idcard":"1"', '{ "idcard" : "x\\u00e9", "aid": 7 }', '{"aid":"x","aid":"y"}', '[1,2]']
+             '{"idcard":"1"', '{ "idcard" : "x\\u00e9", "aid": 7 }', '{"aid":"x","aid":"y"}', '[1,2]',
+             '{"\\u0069dcard":"esc","idcard":"plain"}', '{"idcard":"plain","\\u0069dcard":"esc"}',
+             '{"idcard":"1"} junk', "{'idcard':'q'}", '{"note":"say \\"idcard\\"","idcard":"v"}',
+             '{"idcard":"2","x":{"idcard":"3"}}', '{"aid":"z","idcard":"4","aid":"w"}']
     df = spark.createDataFrame([(t,) for t in texts], "exts string")
     names = ["idcard", "longitude", "latitude", "aid"]
     one = with_payload_fields(df, names=names).select(*names).collect()
