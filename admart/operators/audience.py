@@ -53,7 +53,7 @@ def rolling_7day_devices(detail: DataFrame) -> DataFrame:
         F.col("__off"),
         format_day(F.date_add("__d", F.col("__off"))).alias(DAY),
     )
-    days = per_day(detail.select(DAY).distinct())
+    days = per_day(triples.select(DAY).distinct())
     in_days = spread.join(days, DAY, "left_semi")
     per_device = in_days.groupBy(DAY, "sources", "device_num").agg(
         F.max(F.col("__off") == 0).alias("today")
@@ -133,12 +133,17 @@ def user_action_retention(actions: DataFrame, horizon: int = 7) -> DataFrame:
 
 
 def source_device_share(detail: DataFrame) -> DataFrame:
-    """Each source's distinct devices against the day's distinct devices."""
-    pairs = detail.select(DAY, "sources", "device_num").distinct()
-    per_source = pairs.groupBy(DAY, "sources").agg(F.count("device_num").alias("devices"))
-    day_totals = (
-        pairs.select(DAY, "device_num").distinct().groupBy(DAY).agg(F.count("device_num").alias("day_devices"))
+    """Each source's distinct devices against the day's distinct devices.
+
+    One aggregation over grouping sets (day and source; day alone) counts
+    both; the day totals, one row per day, are broadcast to the source rows.
+    """
+    pairs = detail.select(DAY, "sources", "device_num")
+    counts = pairs.groupingSets([[DAY, "sources"], [DAY]], DAY, "sources").agg(
+        F.grouping_id().alias("gid"), F.count_distinct("device_num").alias("devices")
     )
+    per_source = counts.where(F.col("gid") == 0).drop("gid")
+    day_totals = counts.where(F.col("gid") == 1).select(DAY, F.col("devices").alias("day_devices"))
     out = per_source.join(per_day(day_totals), DAY)
     return out.select(
         DAY,

@@ -16,11 +16,11 @@ one row per group and map task, and both marts are cheap aggregations of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from admart.operators.common import DAY, code_list, null_safe_join
-from admart.functions.days import shift_day, week_start
+from admart.functions.days import parse_day, shift_day, week_start
 
 CHANNEL_KEYS = ["sources", "channels", "device_type"]
 DEMOGRAPHIC_KEYS = ["sources", "channels", "device_type", "age_range", "gender", "area_code"]
@@ -104,8 +104,9 @@ def channel_cube_subtotals(mart_input: DataFrame) -> DataFrame:
 def device_type_pivot(mart_input: DataFrame) -> DataFrame:
     """Distinct devices per day and source, one column per device type.
 
-    Devices are first made distinct per (day, source, type class, device), so
-    the pivot counts rows of a small set.
+    Rows are first made distinct per (day, source, type class, device), so
+    the pivot counts rows of a small set; rows with a NULL device keep their
+    group alive and count nothing, so such groups get zeros.
     """
     dt = F.col("device_type")
     cls = (
@@ -114,17 +115,12 @@ def device_type_pivot(mart_input: DataFrame) -> DataFrame:
         .when(dt == "3", "type3_devices")
         .otherwise("other_devices")
     )
-    distinct = (
-        mart_input.select(DAY, "sources", cls.alias("cls"), "device_num")
-        .where(F.col("device_num").isNotNull())
-        .distinct()
-    )
+    distinct = mart_input.select(DAY, "sources", cls.alias("cls"), "device_num").distinct()
     classes = ["type1_devices", "type2_devices", "type3_devices", "other_devices"]
     pivoted = distinct.groupBy(DAY, "sources").pivot("cls", classes).agg(F.count("device_num"))
-    # Groups whose devices are all NULL still get a row with zeros.
-    groups = mart_input.select(DAY, "sources").distinct()
-    out = null_safe_join(groups, pivoted, [DAY, "sources"], "left")
-    return out.select(DAY, "sources", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in classes])
+    return pivoted.select(
+        DAY, "sources", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in classes]
+    )
 
 
 def demographic_age_gender_summary(mart_input: DataFrame) -> DataFrame:
@@ -135,24 +131,28 @@ def demographic_age_gender_summary(mart_input: DataFrame) -> DataFrame:
 
 
 def channel_mart_day_over_day(mart: DataFrame) -> DataFrame:
-    """Each channel mart row beside the same group on the previous calendar day."""
-    cur = mart.withColumn("prev_day", shift_day(DAY, -1))
-    prev = mart.select(
-        F.col(DAY).alias("prev_day"),
-        *CHANNEL_KEYS,
-        F.col("user_count").alias("prev_user_count"),
-        F.col("total_count").alias("prev_total_count"),
-    )
-    joined = null_safe_join(cur, prev, ["prev_day", *CHANNEL_KEYS], "left")
-    return joined.select(
+    """Each channel mart row beside the same group on the previous calendar day.
+
+    A window per group ordered by day number with a frame of exactly one day
+    back finds the previous day's row, if any, without joining the mart to
+    itself. Window partitions hold one row per day of a group, and NULL keys
+    form their own group.
+    """
+    day_n = F.unix_date(parse_day(DAY))
+    m = mart.withColumn("__d", day_n)
+    w = Window.partitionBy(*CHANNEL_KEYS).orderBy("__d").rangeBetween(-1, -1)
+    valid = F.col("__d").isNotNull()
+    prev_user = F.when(valid, F.max("user_count").over(w))
+    prev_total = F.when(valid, F.max("total_count").over(w))
+    out = m.select(
         DAY,
         *CHANNEL_KEYS,
         "user_count",
-        "prev_day",
-        "prev_user_count",
-        "prev_total_count",
-        (F.col("user_count") - F.col("prev_user_count")).alias("user_change"),
+        shift_day(DAY, -1).alias("prev_day"),
+        prev_user.alias("prev_user_count"),
+        prev_total.alias("prev_total_count"),
     )
+    return out.withColumn("user_change", F.col("user_count") - F.col("prev_user_count"))
 
 
 def cube_band_labels(demographic: DataFrame, bands: DataFrame) -> DataFrame:

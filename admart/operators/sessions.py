@@ -265,14 +265,15 @@ def heavy_devices_daily(sessions: DataFrame, top: int = 5) -> DataFrame:
     """Per day, the devices with the most raw rows (ranks up to ``top`` with ties).
 
     Rows per device are counted with map-side combining, so the hot device
-    costs one row per map task; the ranking runs on the count histogram.
+    costs one row per map task; the ranking runs on the count histogram. The
+    day totals (NULL devices included) are summed from the same per-device
+    counts, so the raw rows are read once.
     """
-    day_rows = sessions.groupBy(DAY).agg(F.count(F.lit(1)).alias("day_rows"))
-    per_device = (
-        sessions.where(F.col("device_num").isNotNull())
-        .groupBy(DAY, "device_num")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("release_session").alias("sessions"))
+    per_device_all = sessions.groupBy(DAY, "device_num").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("release_session").alias("sessions")
     )
+    day_rows = per_device_all.groupBy(DAY).agg(F.sum("rows").alias("day_rows"))
+    per_device = per_device_all.where(F.col("device_num").isNotNull())
     ranked = rank_with_ties(per_device, [DAY], "rows", top, groups_are_days=True)
     out = ranked.join(per_day(day_rows), DAY)
     return out.select(
