@@ -15,7 +15,7 @@ from admart.functions.bands import age_band
 from admart.functions.days import format_day, parse_day
 from admart.functions.idcard import id_age, id_gender, is_resident_id
 from admart.functions.payload import payload_field
-from admart.operators.common import DAY, null_safe_join, per_day
+from admart.operators.common import DAY, per_day
 from admart.operators.detail import as_of
 
 def _device():

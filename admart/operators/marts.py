@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from admart.operators.common import DAY, code_list, null_safe_join
+from admart.operators.common import DAY, code_list
 from admart.functions.days import parse_day, shift_day, week_start
 
 CHANNEL_KEYS = ["sources", "channels", "device_type"]
