@@ -8,6 +8,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from admart.functions.days import parse_day
+
 DAY = "bdp_day"
 _DAY_TEXT = re.compile(r"^[0-9]{8}$")
 
@@ -32,7 +34,9 @@ def day_range_condition(col: Column, begin_day: str | None, end_day: str | None)
     Equal bounds select that one day; reversed bounds select none. Both None
     selects every day. Bounds are validated before any plan is built. The
     condition compares the bare column with literals, so it prunes day
-    partitions and reaches the Parquet scan as a pushed filter.
+    partitions and reaches the Parquet scan as a pushed filter; keys that
+    sort inside the range without being real dates (``2026061``,
+    ``20260631``) are not days and stay out.
     """
     if begin_day is None and end_day is None:
         return F.lit(True)
@@ -44,7 +48,7 @@ def day_range_condition(col: Column, begin_day: str | None, end_day: str | None)
         return col == F.lit(begin_day)
     if b > e:
         return F.lit(False)
-    return (col >= F.lit(begin_day)) & (col < F.lit(end_day))
+    return (col >= F.lit(begin_day)) & (col < F.lit(end_day)) & parse_day(col).isNotNull()
 
 
 def in_days(df: DataFrame, begin_day: str | None, end_day: str | None) -> DataFrame:

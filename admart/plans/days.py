@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from admart.functions.days import parse_day
 from admart.operators.common import DAY, check_day
 
 
@@ -14,9 +15,10 @@ def data_day_span(df: DataFrame) -> tuple[str, str] | None:
     """``(first_day, day_after_last)`` of the day keys in ``df``, or None when empty.
 
     Only the day column is read; on a day-partitioned table that is the
-    partition listing.
+    partition listing. Keys that are not real dates are ignored.
     """
-    row = df.select(F.min(DAY).alias("lo"), F.max(DAY).alias("hi")).first()
+    valid = df.select(DAY).where(parse_day(F.col(DAY)).isNotNull())
+    row = valid.select(F.min(DAY).alias("lo"), F.max(DAY).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
     end = check_day(row["hi"], "last day") + timedelta(days=1)

@@ -60,6 +60,18 @@ def test_overwrite_replaces_only_written_days(spark, scratch_dir):
     assert len(rows_of_spark(read_table(spark, path, schema))) == 2
 
 
+def test_day_ranges_hold_only_real_days(spark):
+    from admart.operators.common import in_days
+    from admart.plans.days import data_day_span
+
+    keys = ["20260601", "2026061", "20260631", "20260615", "2026-06-10", "20260701", "20260530"]
+    df = spark.createDataFrame([(k,) for k in keys], "bdp_day string")
+    got = sorted(r["bdp_day"] for r in in_days(df, "20260601", "20260701").collect())
+    assert got == ["20260601", "20260615"]
+    assert [r["bdp_day"] for r in in_days(df, "20260615", "20260615").collect()] == ["20260615"]
+    assert data_day_span(df) == ("20260530", "20260702")
+
+
 def test_append_never_touches_existing_rows(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     schema = schemas.USER_ACTIONS
