@@ -1,4 +1,4 @@
-"""Reference statements for DuckDB that state what each query returns.
+"""DuckDB statements that state what each query returns.
 
 They run over views named after the raw tables and serve as independent
 checks of the Spark plans. Statements starting with an underscore are shared
@@ -22,7 +22,7 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """Query name to a complete DuckDB statement."""
     prefix = "WITH " + ",\n".join(f"{cte} AS ({_strip_comments(_text(src))})" for cte, src in _CTES)
     out = {}

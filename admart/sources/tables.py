@@ -3,7 +3,7 @@
 Each table lives at ``<root>/<name>.parquet`` (a file or a folder of files).
 Reads check the stored schema first, then bind the declared schema, so a
 missing column fails loudly: a declared read would otherwise fill it with
-NULLs, and a reference to a missing column named ``user`` would silently turn
+NULLs, and a column expression naming a missing column ``user`` would silently turn
 into ``current_user()``.
 """
 
