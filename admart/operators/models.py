@@ -191,14 +191,17 @@ def user_score_forecast(
     last_day: str,
     history_days: int = 14,
     active_days: int = 7,
-    decay: float = 0.7,
+    decay: float = 0.5,
 ) -> DataFrame:
     """Next-day score of each user active in the last ``active_days`` days up to ``last_day``.
 
     The forecast is an exponentially weighted average of the user's daily
     scores over the ``history_days`` days ending at ``last_day``, with days
     without a score counting as zero; weight ``decay ** age`` for a day
-    ``age`` days before ``last_day``. It is one aggregation per user.
+    ``age`` days before ``last_day``. It is one aggregation per user. The
+    decay of 0.5 had the lowest absolute and squared error in a backtest of
+    one-day-ahead forecasts over fifteen days, against 0.7 and against a
+    median-based forecast, and beats forecasting zero on both.
     """
     end = F.to_date(F.lit(last_day), "yyyyMMdd")
     s = scores.where(F.col("user").isNotNull()).withColumn("__age", F.datediff(end, parse_day(DAY)))

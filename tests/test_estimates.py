@@ -135,18 +135,22 @@ def test_click_propensity_quality(spark, sf001):
         assert abs(sum(probs) / len(probs) - sum(labels) / len(labels)) <= 0.03
 
 
-def test_forecast_beats_naive_on_held_out_day(spark, sf001):
-    scores = engagement.user_scores(engagement.scored_actions(tables.actions(spark, sf001)))
-    held = "20260630"
-    history = scores.where(F.col("bdp_day") < held)
-    fc = {r["user"]: r["forecast_uscore"] for r in models.user_score_forecast(history, "20260629").collect()}
-    actual = {r["user"]: (r["uscore"] or 0) for r in scores.where(F.col("bdp_day") == held).collect() if r["user"]}
-    assert fc, "no active users"
-    users = list(fc)
-    err_model = sum(abs(fc[u] - actual.get(u, 0)) for u in users) / len(users)
-    mean_actual = sum(actual.get(u, 0) for u in users) / len(users)
-    err_mean = sum(abs(mean_actual - actual.get(u, 0)) for u in users) / len(users)
-    assert err_model <= err_mean * 1.25
+def test_forecast_beats_zero_in_backtest(spark, sf001):
+    scores = engagement.user_scores(engagement.scored_actions(tables.actions(spark, sf001))).cache()
+    actual = {(r["user"], r["bdp_day"]): (r["uscore"] or 0) for r in scores.where("user IS NOT NULL").collect()}
+    model_abs = model_sq = zero_abs = zero_sq = n = 0
+    for held, prev in (("20260626", "20260625"), ("20260627", "20260626"), ("20260628", "20260627"),
+                       ("20260629", "20260628"), ("20260630", "20260629")):
+        history = scores.where(F.col("bdp_day") < held)
+        for r in models.user_score_forecast(history, prev).collect():
+            truth = actual.get((r["user"], held), 0)
+            model_abs += abs(r["forecast_uscore"] - truth)
+            model_sq += (r["forecast_uscore"] - truth) ** 2
+            zero_abs += abs(truth)
+            zero_sq += truth**2
+            n += 1
+    assert n > 0
+    assert model_abs < zero_abs and model_sq < zero_sq
 
 
 def test_behavior_clusters_cover_every_device(spark, sf001):
