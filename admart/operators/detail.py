@@ -9,7 +9,7 @@ from admart.codes import PAYLOAD_FIELDS, TARGET_STAGE
 from admart.functions.bands import age_band
 from admart.functions.days import parse_day
 from admart.functions.idcard import id_age, id_gender
-from admart.functions.payload import with_payload_fields
+from admart.functions.payload import payload_field, with_payload_fields
 from admart.operators.common import DAY, in_days
 
 DETAIL_COLUMNS = [
@@ -57,11 +57,15 @@ def as_of(as_of_year: int | None) -> Column:
     return F.coalesce(F.year(parse_day(F.col(DAY))), F.year(F.current_date()))
 
 
-def unpack_sessions(sessions: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def unpack_sessions(sessions: DataFrame, as_of_year: int | None = None, single_parse: bool = False) -> DataFrame:
     """Detail columns for every given session row: payload fields, age and gender.
 
-    The payload is parsed once for all fields (see ``with_payload_fields``);
-    age and gender are derived from the extracted ID column.
+    With ``single_parse`` the payload is parsed once for all fields (see
+    ``with_payload_fields``), the cheaper choice when every field is kept, as
+    when the detail table is written. Otherwise each field is its own
+    extraction, which the optimizer drops when a report does not use the
+    field, the cheaper choice for reports that read one or two fields. Age
+    and gender are derived from the extracted ID column.
     """
     raw = sessions.select(
         "release_session",
@@ -74,7 +78,10 @@ def unpack_sessions(sessions: DataFrame, as_of_year: int | None = None) -> DataF
         "ct",
         DAY,
     )
-    with_fields = with_payload_fields(raw)
+    if single_parse:
+        with_fields = with_payload_fields(raw)
+    else:
+        with_fields = raw.select(*raw.columns, *[payload_field("exts", f).alias(f) for f in PAYLOAD_FIELDS])
     return with_fields.select(
         "release_session",
         "release_status",
@@ -101,13 +108,15 @@ def customer_detail(
     begin_day: str | None = None,
     end_day: str | None = None,
     as_of_year: int | None = None,
+    single_parse: bool = False,
 ) -> DataFrame:
     """The 18-column detail table: one row per target-customer session row.
 
     Repeated raw rows stay repeated. The stage and day filters run before the
-    JSON is parsed and reach the scan as pushed filters.
+    JSON is parsed and reach the scan as pushed filters. ``single_parse`` as
+    in ``unpack_sessions``.
     """
-    return unpack_sessions(target_rows(sessions, begin_day, end_day), as_of_year)
+    return unpack_sessions(target_rows(sessions, begin_day, end_day), as_of_year, single_parse)
 
 
 def mart_input(detail: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def append_detail_day(
     Returns the table afterwards.
     """
     check_day(day, "day")
-    rows = detail_ops.customer_detail(sessions, day, day, as_of_year)
+    rows = detail_ops.customer_detail(sessions, day, day, as_of_year, single_parse=True)
     append_table(rows, table_path, schemas.CUSTOMER_DETAIL)
     return read_table(spark, table_path, schemas.CUSTOMER_DETAIL)
 

@@ -52,7 +52,7 @@ def start_customer_detail(
 
     Late rows land in their own ``bdp_day``; nothing is dropped.
     """
-    rows = detail_ops.customer_detail(stream, as_of_year=as_of_year)
+    rows = detail_ops.customer_detail(stream, as_of_year=as_of_year, single_parse=True)
     writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

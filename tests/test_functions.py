@@ -164,3 +164,14 @@ def test_device_counts_rules(spark):
     df = spark.createDataFrame(rows, "bdp_day string, sources string, channels string, device_type string, device_num string")
     got = {(r["sources"], r["device_type"]): (r["user_count"], r["total_count"]) for r in marts.channel_mart(df).collect()}
     assert got == {("s", "1"): (3, 4), ("s", "2"): (0, 0), (None, "1"): (1, 1)}
+
+
+def test_detail_single_parse_equals_per_field(spark, odd):
+    from admart.operators.detail import customer_detail
+    from admart.sources import tables
+    from tests.helpers import assert_same_rows, rows_of_spark
+
+    s = tables.sessions(spark, odd)
+    assert_same_rows(
+        rows_of_spark(customer_detail(s, single_parse=True)), rows_of_spark(customer_detail(s)), "detail"
+    )
