@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from admart.operators.common import DAY
 from admart.operators.marts import CHANNEL_KEYS
 
-# Relative standard deviation of the HyperLogLog++ device estimate.
-DEVICE_RSD = 0.01
+# Relative standard deviation of the HyperLogLog++ device estimate: 2% keeps the
+# mean relative error near 1.6%, far inside a 5% budget, with 4 KB sketches.
+DEVICE_RSD = 0.02
 # Accuracy of the quantile sketch: rank error about 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 

@@ -161,3 +161,5 @@ def test_behavior_clusters_cover_every_device(spark, sf001):
     assert len(rows) == n_devices == len({r["device_num"] for r in rows})
     assert {r["cluster"] for r in rows} <= set(range(4))
     assert any(r["bot_like"] for r in rows)
+    heaviest = max(rows, key=lambda r: r["rows"])
+    assert heaviest["bot_like"]
