@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from admart import schemas
 from admart.functions.bands import register_age_band
@@ -209,7 +208,9 @@ def sql_age_band(spark: SparkSession, root: str) -> DataFrame:
     """The age-band rule called by name from SQL over the customer detail."""
     register_age_band(spark)
     detail = _detail(spark, root).select("release_session", "bdp_day", "age")
-    return detail.select("release_session", "bdp_day", "age", F.expr("age_band(age)").alias("age_range"))
+    return spark.sql(
+        "SELECT release_session, bdp_day, age, age_band(age) AS age_range FROM {detail}", detail=detail
+    )
 
 
 def approx_channel_devices(spark: SparkSession, root: str) -> DataFrame:
