@@ -192,3 +192,17 @@ def channel_mart_weekly(mart_input: DataFrame) -> DataFrame:
         F.count_distinct(DAY).cast("int").alias("active_days"),
     )
     return out.select("week_start", *CHANNEL_KEYS, "user_count", "total_count", "active_days")
+
+
+def model_version_mix(detail: DataFrame) -> DataFrame:
+    """Per day and source, target-customer devices and rows by client model and version.
+
+    ``model_code`` and ``model_version`` come from the payload; NULL values
+    form their own groups, so rows without a model stay visible.
+    """
+    keys = ["sources", "model_code", "model_version"]
+    out = detail.groupBy(DAY, *keys).agg(
+        F.count_distinct("device_num").alias("devices"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    return out.select(DAY, *keys, "devices", "rows")

@@ -179,6 +179,11 @@ def channel_mart_weekly(spark: SparkSession, root: str) -> DataFrame:
     return marts.channel_mart_weekly(_mart_input(spark, root))
 
 
+def model_version_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and source, target-customer devices by client model and version."""
+    return marts.model_version_mix(_detail(spark, root))
+
+
 def device_retention(spark: SparkSession, root: str) -> DataFrame:
     """Retention of target-customer device cohorts over seven days."""
     return audience.device_retention(_detail(spark, root))
