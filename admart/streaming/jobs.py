@@ -11,8 +11,9 @@ stopped, without losing or repeating rows.
   store, so copies are dropped however far apart they arrive.
 * Session progress keeps each session's deepest stage in the state store and
   writes updated sessions to a log; the current table is its latest rows.
-* Counting jobs (channel mart, hourly counts, user scores) go through a
-  partial-aggregate log (see ``partial_log``).
+* Counting jobs (channel mart, hourly counts, user scores) merge each
+  batch's partial aggregate into versioned per-partition state (see
+  ``partial_log``).
 """
 
 from __future__ import annotations
@@ -121,7 +122,11 @@ def _channel_partial(batch: DataFrame) -> DataFrame:
     return marts.device_grain(rows, marts.CHANNEL_KEYS)
 
 
-def _channel_merge(grain: DataFrame) -> DataFrame:
+def _channel_combine(grain: DataFrame) -> DataFrame:
+    return grain.groupBy(DAY, *marts.CHANNEL_KEYS, "device_num").agg(F.sum("events").cast("long").alias("events"))
+
+
+def _channel_finish(grain: DataFrame) -> DataFrame:
     return marts.counts_from_grain(grain, marts.CHANNEL_KEYS, unique_devices=False).select(
         *marts.CHANNEL_COLUMNS
     )
@@ -136,7 +141,9 @@ def start_channel_mart(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep the channel mart current; each batch rewrites only the days it touched."""
-    handler = PartialAggregateLog(log_path, mart_path, DAY, _channel_partial, _channel_merge, CHANNEL_GRAIN)
+    handler = PartialAggregateLog(
+        log_path, mart_path, DAY, _channel_partial, _channel_combine, _channel_finish, CHANNEL_GRAIN
+    )
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
@@ -164,11 +171,14 @@ def _hourly_partial(batch: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_merge(grain: DataFrame) -> DataFrame:
-    per_device = grain.groupBy("event_day", "hour_start", "release_status", "device_num").agg(
-        F.sum("n").alias("n")
+def _hourly_combine(grain: DataFrame) -> DataFrame:
+    return grain.groupBy("event_day", "hour_start", "release_status", "device_num").agg(
+        F.sum("n").cast("long").alias("n")
     )
-    return per_device.groupBy("event_day", "hour_start", "release_status").agg(
+
+
+def _hourly_finish(grain: DataFrame) -> DataFrame:
+    return grain.groupBy("event_day", "hour_start", "release_status").agg(
         F.sum("n").cast("long").alias("rows"), F.count("device_num").alias("devices")
     )
 
@@ -186,7 +196,9 @@ def start_hourly_stage_counts(
     A late row updates its own hour: the batch rewrites the event days it
     touched from all their partials.
     """
-    handler = PartialAggregateLog(log_path, out_path, "event_day", _hourly_partial, _hourly_merge, HOURLY_GRAIN)
+    handler = PartialAggregateLog(
+        log_path, out_path, "event_day", _hourly_partial, _hourly_combine, _hourly_finish, HOURLY_GRAIN
+    )
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
@@ -204,10 +216,14 @@ def _score_partial(batch: DataFrame) -> DataFrame:
     return engagement.user_scores(engagement.scored_actions(batch))
 
 
-def _score_merge(partials: DataFrame) -> DataFrame:
+def _score_combine(partials: DataFrame) -> DataFrame:
     return engagement.user_scores(partials)
 
 
+def _score_finish(grain: DataFrame) -> DataFrame:
+    return grain
+
+
 def start_user_scores(
     stream: DataFrame,
     out_path: str,
@@ -217,7 +233,7 @@ def start_user_scores(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep daily user score totals current from the action stream."""
-    handler = PartialAggregateLog(log_path, out_path, DAY, _score_partial, _score_merge, SCORE_GRAIN)
+    handler = PartialAggregateLog(log_path, out_path, DAY, _score_partial, _score_combine, _score_finish, SCORE_GRAIN)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 

@@ -1,71 +1,113 @@
 """Exactly-once maintenance of aggregate tables from a stream.
 
-Each micro-batch writes its partial aggregate to a log partitioned by the
-output's partition key and the batch id. A replayed batch (after a failure or
-restart) rewrites exactly its own log partitions, so nothing is counted
-twice. The output partitions the batch touched are then recomputed from all
-partials of those partitions and replaced, so late rows correct old
-partitions and untouched partitions stay as they are.
+The output is partitioned by a key (a day or an event day). For every key it
+touches, a micro-batch
 
-Distinct counts stay exact because partials keep the distinct key (for
-example the device) as a column: the recompute counts distinct values
-across batches.
+1. computes its partial aggregate at a mergeable grain, such as one row per
+   (group, device) with an event count, so distinct counts stay exact;
+2. reads the key's latest merged state written by an *earlier* batch;
+3. merges the two and writes the result as the key's state version
+   ``batch_id``;
+4. recomputes the key's output partition from that state and replaces it.
+
+A batch that is replayed after a failure or restart reads the same earlier
+versions and writes the same version again, so nothing is counted twice.
+Each batch reads one state per touched key, however many batches came
+before, and keys it does not touch are left alone, so late rows correct old
+partitions without rewriting the table. Older state versions are no longer
+read; removing them is left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+VERSION = "version"
 
 
 class PartialAggregateLog:
-    """``foreachBatch`` handler that maintains ``out_path`` through ``log_path``.
+    """``foreachBatch`` handler that maintains ``out_path`` through versioned state at ``state_path``.
 
-    ``partial`` maps a micro-batch to partial rows holding ``key``;
-    ``merge`` maps all partials of some keys to output rows holding ``key``.
+    ``partial`` maps a micro-batch to grain rows holding ``key``; ``combine``
+    re-aggregates a union of grain rows to the same grain; ``finish`` maps
+    the grain rows of some keys to output rows holding ``key``.
     """
 
     def __init__(
         self,
-        log_path: str,
+        state_path: str,
         out_path: str,
         key: str,
         partial: Callable[[DataFrame], DataFrame],
-        merge: Callable[[DataFrame], DataFrame],
-        log_schema: T.StructType,
+        combine: Callable[[DataFrame], DataFrame],
+        finish: Callable[[DataFrame], DataFrame],
+        grain_schema: T.StructType,
     ):
-        self.log_path = log_path
+        self.state_path = state_path
         self.out_path = out_path
         self.key = key
         self.partial = partial
-        self.merge = merge
-        self.log_schema = T.StructType(list(log_schema.fields) + [T.StructField(BATCH, T.LongType())])
+        self.combine = combine
+        self.finish = finish
+        self.grain_schema = grain_schema
+        self.grain_columns = [f.name for f in grain_schema.fields]
+        self.state_schema = T.StructType(list(grain_schema.fields) + [T.StructField(VERSION, T.LongType())])
+
+    def _latest_versions(self, spark: SparkSession, keys: list[str], before: int) -> dict[str, int]:
+        """Latest state version below ``before`` of each key, from the folder listing."""
+        jvm = spark.sparkContext._jvm
+        path_cls = jvm.org.apache.hadoop.fs.Path
+        base = path_cls(self.state_path)
+        fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        latest = {}
+        for k in keys:
+            folder = path_cls(base, f"{self.key}={k}")
+            if not fs.exists(folder):
+                continue
+            versions = []
+            for status in fs.listStatus(folder):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{VERSION}="):
+                    v = int(name.split("=", 1)[1])
+                    if v < before:
+                        versions.append(v)
+            if versions:
+                latest[k] = max(versions)
+        return latest
+
+    def _previous_state(self, spark: SparkSession, latest: dict[str, int]) -> DataFrame | None:
+        if not latest:
+            return None
+        paths = [f"{self.state_path}/{self.key}={k}/{VERSION}={v}" for k, v in latest.items()]
+        old = spark.read.schema(self.state_schema).option("basePath", self.state_path).parquet(*paths)
+        return old.select(*self.grain_columns)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        part = self.partial(batch).withColumn(BATCH, F.lit(int(batch_id)))
-        part = part.select(*[f.name for f in self.log_schema.fields])
-        part = part.persist()
+        part = self.partial(batch).select(*self.grain_columns).persist()
         try:
             # Bounded by the partitions one batch touches (days or hours), not by rows.
             touched = [r[0] for r in part.select(self.key).distinct().collect()]
             if not touched:
                 return
+            previous = self._previous_state(spark, self._latest_versions(spark, touched, int(batch_id)))
+            merged = part if previous is None else previous.unionByName(part)
+            state = self.combine(merged).select(*self.grain_columns).withColumn(VERSION, F.lit(int(batch_id)))
             (
-                part.write.mode("overwrite")
+                state.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.key, BATCH)
-                .parquet(self.log_path)
+                .partitionBy(self.key, VERSION)
+                .parquet(self.state_path)
             )
         finally:
             part.unpersist()
-        logged = spark.read.schema(self.log_schema).parquet(self.log_path).where(F.col(self.key).isin(touched))
-        out = self.merge(logged.drop(BATCH))
+        current = self._previous_state(spark, {k: int(batch_id) for k in touched})
+        out = self.finish(current)
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -137,13 +137,16 @@ def test_replayed_batch_counts_once(spark, scratch_dir, actions_src):
     from admart.streaming.partial_log import PartialAggregateLog
 
     out, log = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "log")
-    handler = PartialAggregateLog(log, out, "bdp_day", jobs._score_partial, jobs._score_merge, jobs.SCORE_GRAIN)
+    handler = PartialAggregateLog(
+        log, out, "bdp_day", jobs._score_partial, jobs._score_combine, jobs._score_finish, jobs.SCORE_GRAIN
+    )
     actions = spark.read.schema(schemas.USER_ACTIONS).parquet(actions_src)
     first, second = actions.randomSplit([0.5, 0.5], seed=3)
     first, second = first.cache(), second.cache()
+    # A restart replays only the latest batch that did not commit.
+    handler(first, 0)
     handler(first, 0)
     handler(second, 1)
     handler(second, 1)
-    handler(first, 0)
     batch = engagement.user_scores(engagement.scored_actions(first.unionByName(second)))
     assert_same_rows(rows_of_spark(read_table(spark, out, schemas.USER_SCORES)), rows_of_spark(batch), "replay")
