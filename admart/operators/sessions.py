@@ -8,7 +8,7 @@ map-side partial aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from admart.codes import CLICK_STAGE, IMPRESSION_STAGE, PAYLOAD_FIELDS, STAGE_CODES
@@ -135,6 +135,30 @@ def session_stage_paths(sessions: DataFrame) -> DataFrame:
     )
 
 
+def stage_dropoff_by_channel(sessions: DataFrame) -> DataFrame:
+    """Per first day and channel: sessions by the deepest stage they reached.
+
+    A session's channel is its channel when all its non-NULL values agree,
+    else NULL; its first day is its smallest day. Sessions without a valid
+    stage are left out. ``share`` is the part of the group's sessions that
+    stopped at that stage, showing where a channel's traffic leaves the
+    funnel. Built on the same two-step aggregation as ``session_stage_paths``.
+    """
+    per = sessions.groupBy("release_session", "channels", DAY).agg(F.bit_or(_stage_mask()).alias("mask"))
+    per = per.groupBy("release_session").agg(
+        F.bit_or("mask").alias("mask"), F.min(DAY).alias("first_day"), _agreed("channels").alias("channels")
+    )
+    deepest = None
+    for i, code in enumerate(STAGE_CODES):
+        deepest = F.when(F.col("mask").bitwiseAND(1 << i) != 0, F.lit(code)).otherwise(
+            deepest if deepest is not None else F.lit(None)
+        )
+    stopped = per.where(F.col("mask") != 0).select("first_day", "channels", deepest.alias("deepest_stage"))
+    counts = stopped.groupBy("first_day", "channels", "deepest_stage").agg(F.count(F.lit(1)).alias("sessions"))
+    w = Window.partitionBy("first_day", "channels")
+    return counts.withColumn("share", F.col("sessions") / F.sum("sessions").over(w))
+
+
 def time_to_click(sessions: DataFrame) -> DataFrame:
     """Seconds from a session's first impression to its first click.
 

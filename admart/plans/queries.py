@@ -263,6 +263,11 @@ def session_stage_paths(spark: SparkSession, root: str) -> DataFrame:
     return session_ops.session_stage_paths(tables.sessions(spark, root))
 
 
+def stage_dropoff_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Per first day and channel, sessions by the deepest stage they reached."""
+    return session_ops.stage_dropoff_by_channel(tables.sessions(spark, root))
+
+
 def time_to_click(spark: SparkSession, root: str) -> DataFrame:
     """Seconds from first impression to first click per session."""
     return session_ops.time_to_click(tables.sessions(spark, root))
