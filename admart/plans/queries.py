@@ -52,6 +52,11 @@ def _span(df: DataFrame) -> tuple[str, str]:
     return span
 
 
+def _empty(spark: SparkSession, schema) -> DataFrame:
+    """An empty table with ``schema``: what a job returns when it wrote no day."""
+    return spark.createDataFrame([], schema)
+
+
 def _last_day(df: DataFrame) -> str:
     """The latest day key of ``df``."""
     return last_days(_span(df)[1], 1)[0]
@@ -64,6 +69,8 @@ def customer_detail(spark: SparkSession, root: str) -> DataFrame:
     """Detail job over every day: target-customer rows with payload, age and gender."""
     wh = warehouse_dir(spark, "customer_detail")
     days = release_jobs.run_detail_job(tables.sessions(spark, root), wh, None, None)
+    if not days:
+        return _empty(spark, schemas.CUSTOMER_DETAIL)
     return release_jobs.read_detail(spark, wh, days)
 
 
@@ -77,12 +84,16 @@ def _mart_run(spark: SparkSession, root: str, job: str) -> tuple[str, list[str]]
 def channel_mart(spark: SparkSession, root: str) -> DataFrame:
     """Detail then mart job; the channel mart as written."""
     wh, days = _mart_run(spark, root, "channel_mart")
+    if not days:
+        return _empty(spark, schemas.CHANNEL_MART)
     return release_jobs.read_mart(spark, wh, release_jobs.CHANNEL, days)
 
 
 def demographic_mart(spark: SparkSession, root: str) -> DataFrame:
     """Detail then mart job; the demographic mart as written."""
     wh, days = _mart_run(spark, root, "demographic_mart")
+    if not days:
+        return _empty(spark, schemas.DEMOGRAPHIC_MART)
     return release_jobs.read_mart(spark, wh, release_jobs.DEMOGRAPHIC, days)
 
 
@@ -108,6 +119,8 @@ def scored_actions(spark: SparkSession, root: str) -> DataFrame:
     """Scoring job over every day; scored actions as written."""
     wh = warehouse_dir(spark, "scored_actions")
     days = action_jobs.run_scoring_job(tables.actions(spark, root), wh, None, None)
+    if not days:
+        return _empty(spark, schemas.SCORED_ACTIONS)
     return action_jobs.read_scored(spark, wh, days)
 
 
@@ -115,6 +128,8 @@ def user_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scoring then user score job over every day; daily totals as written."""
     wh = warehouse_dir(spark, "user_scores")
     days = action_jobs.run_scoring_job(tables.actions(spark, root), wh, None, None)
+    if not days:
+        return _empty(spark, schemas.USER_SCORES)
     action_jobs.run_user_score_job(spark, wh, days)
     return action_jobs.read_user_scores(spark, wh, days)
 

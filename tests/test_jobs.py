@@ -216,3 +216,18 @@ def test_preview_is_a_sample_of_one_day(spark):
     prev = raw_layer.detail_preview(s, "20260603", n=2).collect()
     assert len(prev) == 2 and {r["bdp_day"] for r in prev} == {"20260603"}
     assert raw_layer.detail_preview(s, "20260603").count() == 4
+
+
+def test_job_queries_on_inputs_without_rows(spark, scratch_dir):
+    from admart.plans import queries
+    from admart.sources.tables import table_path
+
+    root = os.path.join(scratch_dir, "raw")
+    # Sessions that never reach the target stage, and no actions at all (made up for the test).
+    _sessions(spark, [("s1", "00", "d1", "1", "src", "ch01", "{}", T0, "20260601")]).write.parquet(
+        table_path(root, "release_sessions")
+    )
+    spark.createDataFrame([], schemas.USER_ACTIONS).write.parquet(table_path(root, "user_actions"))
+    for name in ("customer_detail", "channel_mart", "demographic_mart", "scored_actions", "user_scores"):
+        assert getattr(queries, name)(spark, root).count() == 0, name
+    assert queries.action_backfill(spark, root).count() == 0
