@@ -10,9 +10,11 @@ the result is exact; each round's labels are checkpointed to the shared
 checkpoint folder so lineage stays short and a lost executor only repeats
 the current round.
 
-A junk ID such as 'unknown' can be shared by a large part of all devices.
-The per-ID minimum is a map-side-combined aggregation, and the join of edges
-with ID labels on such a key is split by adaptive skew-join handling.
+A junk ID such as 'unknown' can be shared by a large part of all devices,
+and a large component makes its label a hot key. The per-ID minimum is a
+map-side-combined aggregation; the joins on an ID and on a label split hot
+keys over salted tasks (``salted_join``), repeating only the one row per hot
+key on the other side.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admart.functions.payload import payload_field
+from admart.operators.common import HOT_KEY_ROWS, hot_keys, salted_join
 from admart.sources.tables import ensure_checkpoint_dir
 
 
@@ -32,20 +35,29 @@ def device_id_edges(sessions: DataFrame) -> DataFrame:
     return rows.where(F.col("idcard").isNotNull()).distinct()
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
-    """``(device_num, component_id)``: the smallest device of each device's component."""
+def component_labels(edges: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
+    """``(device_num, component_id)``: the smallest device of each device's component.
+
+    ``hot_threshold`` is the number of rows above which an ID (in the edge
+    list) or a label (shared by the devices of a large component) is joined
+    through ``salted_join`` instead of by one task.
+    """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
+    hot_ids = hot_keys(edges, "idcard", hot_threshold)
     labels = edges.select("device_num").distinct().withColumn("label", F.col("device_num")).checkpoint()
     while True:
         id_label = edges.join(labels, "device_num").groupBy("idcard").agg(F.min("label").alias("label"))
-        spread = edges.join(id_label, "idcard").groupBy("device_num").agg(F.min("label").alias("label"))
-        hop = spread.alias("a").join(
-            spread.select(F.col("device_num").alias("__l"), F.col("label").alias("__ll")),
-            F.col("a.label") == F.col("__l"),
-            "left",
+        spread = (
+            salted_join(edges, id_label, "idcard", hot_ids)
+            .groupBy("device_num")
+            .agg(F.min("label").alias("label"))
+            .checkpoint()
         )
+        # Pointer jumping: each device adopts the label of its label.
+        label_of = spread.select(F.col("device_num").alias("label"), F.col("label").alias("__ll"))
+        hop = salted_join(spread, label_of, "label", hot_keys(spread, "label", hot_threshold), how="left")
         new = hop.select(
             "device_num", F.least(F.col("label"), F.coalesce(F.col("__ll"), F.col("label"))).alias("label")
         ).checkpoint()
@@ -60,10 +72,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "component_id")
 
 
-def device_identity_components(sessions: DataFrame) -> DataFrame:
+def device_identity_components(sessions: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
     """Per device: its component, the component's device count and distinct ID count."""
     edges = device_id_edges(sessions)
-    labels = component_labels(edges)
+    labels = component_labels(edges, hot_threshold)
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_devices"))
     ids = (
         edges.join(labels, "device_num")

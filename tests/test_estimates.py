@@ -103,6 +103,29 @@ def test_identity_components_match_union_find(spark, odd):
     assert got == expected
 
 
+def test_identity_components_with_salted_hot_keys_match_union_find(spark, odd):
+    s = tables.sessions(spark, odd)
+    pairs = [(r[0], r[1]) for r in identity.device_id_edges(s).collect()]
+    expected = _brute_components(pairs)
+    # A threshold of 2 rows makes every shared ID and every shared label hot.
+    got = {r["device_num"]: (r["component_id"], r["component_devices"], r["component_ids"])
+           for r in identity.device_identity_components(s, hot_threshold=2).collect()}
+    assert got == expected
+
+
+def test_salted_join_equals_plain_join(spark):
+    from admart.operators.common import hot_keys, salted_join
+
+    # Made-up rows: key 'h' is hot, 'n' is not, 'x' has no partner.
+    big = spark.createDataFrame([("h", i) for i in range(50)] + [("n", 1), ("n", 2), ("x", 3)], "k string, v int")
+    small = spark.createDataFrame([("h", "H"), ("n", "N")], "k string, w string")
+    hot = hot_keys(big, "k", threshold=10)
+    for how in ("inner", "left"):
+        plain = sorted(big.join(small, "k", how).collect())
+        salted = sorted(salted_join(big, small, "k", hot, salts=8, how=how).select("k", "v", "w").collect())
+        assert salted == plain
+
+
 def test_identity_components_follow_long_chains(spark):
     # A made-up chain d0 - id0 - d1 - id1 - ... needs many rounds without pointer jumping.
     n = 40
