@@ -46,9 +46,14 @@ def component_labels(edges: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> Dat
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     hot_ids = hot_keys(edges, "idcard", hot_threshold)
+    hot_devices = hot_keys(edges, "device_num", hot_threshold)
     labels = edges.select("device_num").distinct().withColumn("label", F.col("device_num")).checkpoint()
     while True:
-        id_label = edges.join(labels, "device_num").groupBy("idcard").agg(F.min("label").alias("label"))
+        id_label = (
+            salted_join(edges, labels, "device_num", hot_devices)
+            .groupBy("idcard")
+            .agg(F.min("label").alias("label"))
+        )
         spread = (
             salted_join(edges, id_label, "idcard", hot_ids)
             .groupBy("device_num")
@@ -74,11 +79,12 @@ def component_labels(edges: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> Dat
 
 def device_identity_components(sessions: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
     """Per device: its component, the component's device count and distinct ID count."""
-    edges = device_id_edges(sessions)
+    ensure_checkpoint_dir(sessions.sparkSession)
+    edges = device_id_edges(sessions).checkpoint()
     labels = component_labels(edges, hot_threshold)
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_devices"))
     ids = (
-        edges.join(labels, "device_num")
+        salted_join(edges, labels, "device_num", hot_keys(edges, "device_num", hot_threshold))
         .select("component_id", "idcard")
         .distinct()
         .groupBy("component_id")
