@@ -140,8 +140,8 @@ def device_behavior(sessions: DataFrame) -> DataFrame:
 
 BEHAVIOR_FEATURES = [
     "log_rows",
-    "rows_per_session",
-    "rows_per_day",
+    "log_rows_per_session",
+    "log_rows_per_day",
     "distinct_sources",
     "night_share",
     *[f"stage_{code}_share" for code in STAGE_CODES],
@@ -149,33 +149,43 @@ BEHAVIOR_FEATURES = [
 
 
 def device_behavior_clusters(sessions: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """K-means clusters of devices by delivery behaviour.
-
-    Each device gets a cluster id, its behaviour features, and ``bot_like``:
-    true for the cluster whose centre has the most rows per active day, the
-    signature of automated traffic. Devices are weighted equally, so the hot
-    device cannot pull every centre toward itself.
+    """K-means clusters of devices by delivery behaviour, with bot-like devices flagged.
+
+    Each device gets a cluster id and its behaviour features. ``bot_like``
+    marks devices whose rows per active day are far above the typical
+    device: on a log scale, above the upper quartile plus three
+    interquartile ranges, quartiles taken over all devices with a quantile
+    sketch. ``cluster_bot_share`` is the part of the device's cluster that is
+    bot-like, which tells bot-heavy audiences from typical ones. Volume
+    features enter the clustering on a log scale and devices are weighted
+    equally, so the hot device cannot pull every centre toward itself.
     """
     feats = device_behavior(sessions).select(
         "*",
         F.log1p("rows").alias("log_rows"),
-        (F.col("rows") / F.col("sessions")).alias("rows_per_session"),
+        F.log1p(F.col("rows") / F.col("sessions")).alias("log_rows_per_session"),
         (F.col("rows") / F.col("active_days")).alias("rows_per_day"),
+        F.log1p(F.col("rows") / F.col("active_days")).alias("log_rows_per_day"),
     )
+    # A fixed layout of the device rows makes the seeded k-means repeatable.
+    feats = feats.repartition("device_num").sortWithinPartitions("device_num")
     assembled = VectorAssembler(inputCols=BEHAVIOR_FEATURES, outputCol="raw", handleInvalid="keep").transform(
         feats.fillna(0.0, subset=BEHAVIOR_FEATURES)
     )
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     data = scaled.transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
-    clustered = model.transform(data)
-    heavy = clustered.groupBy("cluster").agg(F.avg("rows_per_day").alias("__rpd"))
-    top = heavy.orderBy(F.col("__rpd").desc()).limit(1).select(F.col("cluster").alias("__bot"))
-    out = clustered.join(top, clustered["cluster"] == top["__bot"], "left")
+    clustered = model.transform(data).drop("raw", "features")
+    # Two numbers: the quartiles of log rows per day over all devices.
+    q1, q3 = clustered.select(F.percentile_approx("log_rows_per_day", [0.25, 0.75], 10_000).alias("q")).first()["q"]
+    flagged = clustered.withColumn("bot_like", F.col("log_rows_per_day") > F.lit(q3 + 3 * (q3 - q1)))
+    shares = flagged.groupBy("cluster").agg(F.avg(F.col("bot_like").cast("double")).alias("cluster_bot_share"))
+    out = flagged.join(F.broadcast(shares), "cluster")
     return out.select(
         "device_num",
         F.col("cluster").cast("int").alias("cluster"),
-        F.col("__bot").isNotNull().alias("bot_like"),
+        "bot_like",
+        "cluster_bot_share",
         "rows",
         "sessions",
         "active_days",
