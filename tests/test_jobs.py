@@ -211,11 +211,22 @@ def test_detail_append_adds_one_day(spark, scratch_dir):
     ]
 
 
-def test_preview_is_a_sample_of_one_day(spark):
+def test_preview_is_a_sample_of_one_day(spark, odd):
+    from collections import Counter
+
+    from admart.operators.detail import customer_detail
+    from admart.sources import tables
+
     s = _sessions(spark, _raw_rows())
     prev = raw_layer.detail_preview(s, "20260603", n=2).collect()
     assert len(prev) == 2 and {r["bdp_day"] for r in prev} == {"20260603"}
     assert raw_layer.detail_preview(s, "20260603").count() == 4
+    raw = tables.sessions(spark, odd)
+    day = "20260615"
+    sample = Counter(rows_of_spark(raw_layer.detail_preview(raw, day)))
+    whole = Counter(rows_of_spark(customer_detail(raw, day, day)))
+    assert sum(sample.values()) == min(10, sum(whole.values()))
+    assert not sample - whole
 
 
 def test_job_queries_on_inputs_without_rows(spark, scratch_dir):
