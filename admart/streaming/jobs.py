@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from admart import schemas
 from admart.codes import STAGE_CODES
 from admart.functions.days import utc_day_key, utc_hour
 from admart.operators import detail as detail_ops
@@ -305,11 +304,6 @@ def read_session_progress(spark: SparkSession, log_path: str) -> DataFrame:
     )
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
-DETAIL_SCHEMA = schemas.CUSTOMER_DETAIL
 
 
 HOURLY_OUT = T.StructType(
