@@ -14,6 +14,7 @@ from admart.functions.days import (
     utc_date,
     utc_day_key,
     utc_hour,
+    utc_hour_of_day,
     week_start,
 )
 from admart.functions.idcard import id_age, id_class, id_gender, is_resident_id
@@ -46,6 +47,7 @@ __all__ = [
     "utc_date",
     "utc_day_key",
     "utc_hour",
+    "utc_hour_of_day",
     "week_start",
     "with_payload_fields",
 ]

@@ -66,3 +66,8 @@ def utc_hour(ts: Column | str) -> Column:
     """Timestamp truncated to the start of its UTC hour."""
     micros = F.floor(F.unix_micros(_c(ts)) / _MICROS_PER_HOUR) * _MICROS_PER_HOUR
     return F.timestamp_micros(micros)
+
+
+def utc_hour_of_day(ts: Column | str) -> Column:
+    """Hour of the day (0-23) of a timestamp in UTC."""
+    return F.pmod(F.floor(F.unix_micros(_c(ts)) / _MICROS_PER_HOUR), F.lit(24)).cast("int")

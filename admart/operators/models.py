@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from admart.codes import CLICK_STAGE, IMPRESSION_STAGE, STAGE_CODES, TARGET_STAGE
 from admart.functions.bands import age_band
-from admart.functions.days import parse_day, utc_hour
+from admart.functions.days import parse_day, utc_hour_of_day
 from admart.functions.idcard import id_age, id_gender
 from admart.functions.payload import payload_field
 from admart.operators.common import DAY
@@ -63,7 +63,7 @@ def impressed_sessions(sessions: DataFrame, as_of_year: int | None = None) -> Da
         F.min(i_pick).alias("imp"), F.min(t_pick).alias("tgt"), F.max("click").alias("click")
     )
     imp_hour = F.when(
-        F.col("imp.i_key") != F.lit(LAST), F.hour(utc_hour(F.timestamp_micros(F.col("imp.i_key"))))
+        F.col("imp.i_key") != F.lit(LAST), utc_hour_of_day(F.timestamp_micros(F.col("imp.i_key")))
     )
     return per_session.where(F.col("imp").isNotNull()).select(
         "release_session",
@@ -124,7 +124,7 @@ def click_propensity(sessions: DataFrame, score_from_day: str, as_of_year: int |
 def device_behavior(sessions: DataFrame) -> DataFrame:
     """Per device: volume, stage mix, night-time share, source spread and activity span."""
     status = F.col("release_status")
-    hour = F.hour(utc_hour("ct"))
+    hour = utc_hour_of_day("ct")
     rows = sessions.where(F.col("device_num").isNotNull())
     aggs = [
         F.count(F.lit(1)).alias("rows"),

@@ -19,6 +19,7 @@ from admart.functions import (
     shift_day,
     utc_day_key,
     utc_hour,
+    utc_hour_of_day,
     week_start,
 )
 from admart.operators import marts
@@ -145,6 +146,7 @@ def test_utc_buckets_do_not_depend_on_session_zone(spark):
             .select(
                 utc_day_key("ct").alias("d"),
                 F.unix_micros(utc_hour("ct")).alias("h"),
+                utc_hour_of_day("ct").alias("hod"),
                 F.date_format("ct", "yyyyMMdd").alias("local_day"),
             )
             .first()
@@ -154,6 +156,7 @@ def test_utc_buckets_do_not_depend_on_session_zone(spark):
     assert row["local_day"] == "20260602"
     assert row["d"] == "20260601"
     assert row["h"] == hour_micros
+    assert row["hod"] == 23
 
 
 def test_device_counts_rules(spark):
