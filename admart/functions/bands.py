@@ -24,10 +24,14 @@ def age_band(age: Column | str, bands=AGE_BANDS) -> Column:
 
 
 def age_band_sql_body(arg: str = "age", bands=AGE_BANDS) -> str:
-    """The band rule as a SQL CASE over a STRING argument."""
+    """The band rule as a SQL CASE over a STRING argument.
+
+    Only integer text gets a band: padded (' 18') or decimal ('18.5') text
+    gets the empty band, like any other non-integer.
+    """
     n = f"try_cast({arg} AS INT)"
     whens = " ".join(f"WHEN {n} BETWEEN {lo} AND {hi} THEN '{code}'" for code, _, lo, hi in bands)
-    return f"CASE {whens} ELSE '{NO_BAND}' END"
+    return f"CASE WHEN {arg} RLIKE '^-?[0-9]+$' THEN CASE {whens} ELSE '{NO_BAND}' END ELSE '{NO_BAND}' END"
 
 
 def register_age_band(spark: SparkSession, name: str = "age_band", bands=AGE_BANDS) -> str:

@@ -60,9 +60,10 @@ def test_age_band_edges_and_junk(spark):
 def test_age_band_callable_from_sql(spark):
     register_age_band(spark)
     rows = spark.sql(
-        "SELECT age_band(1) a, age_band(25) b, age_band(100) c, age_band(101) d, age_band(NULL) e, age_band('x') f"
+        "SELECT age_band(1) a, age_band(25) b, age_band(100) c, age_band(101) d, age_band(NULL) e, age_band('x') f,"
+        " age_band(' 18') g, age_band('18.5') h, age_band('-3') i, age_band('46') j"
     ).first()
-    assert tuple(rows) == ("1", "2", "5", "", "", "")
+    assert tuple(rows) == ("1", "2", "5", "", "", "", "", "", "", "5")
 
 
 def test_action_scores_exact_codes(spark):
