@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,25 +60,23 @@ class PartialAggregateLog:
         self.state_schema = T.StructType(list(grain_schema.fields) + [T.StructField(VERSION, T.LongType())])
 
     def _latest_versions(self, spark: SparkSession, keys: list[str], before: int) -> dict[str, int]:
-        """Latest state version below ``before`` of each key, from the folder listing."""
-        jvm = spark.sparkContext._jvm
-        path_cls = jvm.org.apache.hadoop.fs.Path
-        base = path_cls(self.state_path)
-        fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        """Latest state version below ``before`` of each key, from a listing of the key's folder."""
         latest = {}
         for k in keys:
-            folder = path_cls(base, f"{self.key}={k}")
-            if not fs.exists(folder):
+            folder = f"{self.state_path}/{self.key}={k}"
+            reader = spark.read.schema(self.state_schema).option("basePath", self.state_path)
+            try:
+                files = reader.parquet(folder).inputFiles()
+            except AnalysisException:
                 continue
-            versions = []
-            for status in fs.listStatus(folder):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith(f"{VERSION}="):
-                    v = int(name.split("=", 1)[1])
-                    if v < before:
-                        versions.append(v)
-            if versions:
-                latest[k] = max(versions)
+            versions = set()
+            for f in files:
+                for part in f.split("/"):
+                    if part.startswith(f"{VERSION}="):
+                        versions.add(int(part.split("=", 1)[1]))
+            older = [v for v in versions if v < before]
+            if older:
+                latest[k] = max(older)
         return latest
 
     def _previous_state(self, spark: SparkSession, latest: dict[str, int]) -> DataFrame | None:
