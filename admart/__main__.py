@@ -3,6 +3,8 @@
     spark-submit -m admart release-backfill --raw /data/raw --warehouse /data/wh \\
         --begin 20260601 --end 20260701
     python -m admart query stage_funnel --raw /data/raw --out /data/reports/stage_funnel
+    python -m admart stream channel-mart --source /data/incoming/sessions --out /data/wh/channel_mart \\
+        --state /data/state/channel_mart --checkpoint /data/ckpt/channel_mart --every "1 minute"
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
 settings are taken from the submit command or ``spark-defaults.conf``.
@@ -35,6 +37,15 @@ def _parser() -> argparse.ArgumentParser:
         lo.add_argument("--source", required=True)
         lo.add_argument("--table", required=True)
 
+    st = sub.add_parser("stream", help="run a streaming job over a folder that receives Parquet files")
+    st.add_argument("job", choices=sorted(STREAM_JOBS))
+    st.add_argument("--source", required=True, help="folder (or file) of raw sessions or actions")
+    st.add_argument("--out", required=True, help="output table folder (the log folder for session-progress)")
+    st.add_argument("--state", help="state folder of the counting jobs")
+    st.add_argument("--checkpoint", required=True)
+    st.add_argument("--every", default=None, help="trigger interval such as '1 minute'; default: process what is there and stop")
+    st.add_argument("--max-files-per-trigger", type=int, default=None)
+
     qp = sub.add_parser("query", help="run a named query and write its result as Parquet")
     qp.add_argument("name")
     qp.add_argument("--raw", required=True)
@@ -43,6 +54,43 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+# Streaming jobs: name -> (input table, needs a state folder).
+STREAM_JOBS = {
+    "customer-detail": ("release_sessions", False),
+    "scored-actions": ("user_actions", False),
+    "dedup-sessions": ("release_sessions", False),
+    "session-progress": ("release_sessions", False),
+    "channel-mart": ("release_sessions", True),
+    "hourly-stage-counts": ("release_sessions", True),
+    "user-scores": ("user_actions", True),
+}
+
+
+def run_stream(spark: SparkSession, args) -> None:
+    from admart import schemas
+    from admart.streaming import jobs
+    from admart.streaming.sources import read_stream
+
+    table, needs_state = STREAM_JOBS[args.job]
+    if needs_state and not args.state:
+        raise SystemExit(f"{args.job} needs --state")
+    schema = schemas.RAW_SESSIONS if table == "release_sessions" else schemas.USER_ACTIONS
+    stream = read_stream(spark, args.source, schema, args.max_files_per_trigger)
+    when = {"available_now": args.every is None, "processing_time": args.every}
+    starters = {
+        "customer-detail": lambda: jobs.start_customer_detail(stream, args.out, args.checkpoint, **when),
+        "scored-actions": lambda: jobs.start_scored_actions(stream, args.out, args.checkpoint, **when),
+        "dedup-sessions": lambda: jobs.start_dedup_sessions(stream, args.out, args.checkpoint, **when),
+        "session-progress": lambda: jobs.start_session_progress(stream, args.out, args.checkpoint, **when),
+        "channel-mart": lambda: jobs.start_channel_mart(stream, args.out, args.state, args.checkpoint, **when),
+        "hourly-stage-counts": lambda: jobs.start_hourly_stage_counts(
+            stream, args.out, args.state, args.checkpoint, **when
+        ),
+        "user-scores": lambda: jobs.start_user_scores(stream, args.out, args.state, args.checkpoint, **when),
+    }
+    starters[args.job]().awaitTermination()
+
+
 def named_queries() -> dict:
     from admart.plans import queries
 
@@ -73,6 +121,9 @@ def main(argv: list[str] | None = None) -> int:
         out = raw_layer.load_raw_sessions(spark, args.source, args.table).groupBy("bdp_day").count()
     elif args.command == "load-actions":
         out = raw_layer.load_raw_actions(spark, args.source, args.table).groupBy("bdp_day").count()
+    elif args.command == "stream":
+        run_stream(spark, args)
+        return 0
     else:
         fn = named_queries().get(args.name)
         if fn is None:

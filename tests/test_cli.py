@@ -28,3 +28,17 @@ def test_backfill_and_query_commands(spark, sf0001, scratch_dir, capsys):
     assert main(["query", "stage_funnel", "--raw", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert main(["query", "no_such_query", "--raw", sf0001, "--out", out]) == 2
+
+
+def test_stream_command_processes_available_files(spark, odd, scratch_dir):
+    out = os.path.join(scratch_dir, "mart")
+    args = ["stream", "channel-mart", "--source", os.path.join(odd, "release_sessions.parquet"), "--out", out,
+            "--state", os.path.join(scratch_dir, "state"), "--checkpoint", os.path.join(scratch_dir, "ckpt")]
+    assert main(args) == 0
+    from admart.operators import detail as detail_ops
+    from admart.operators import marts
+    from admart.sources import tables
+    from tests.helpers import assert_same_rows, rows_of_spark
+
+    batch = marts.channel_mart(detail_ops.mart_input(detail_ops.customer_detail(tables.sessions(spark, odd))))
+    assert_same_rows(rows_of_spark(read_table(spark, out, schemas.CHANNEL_MART)), rows_of_spark(batch), "stream")
