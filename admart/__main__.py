@@ -1,7 +1,7 @@
 """Command line: run a job or a named query.
 
-    spark-submit -m admart release-backfill --raw /data/raw --warehouse /data/wh \\
-        --begin 20260601 --end 20260701
+    spark-submit --py-files admart.zip admart/__main__.py release-backfill \\
+        --raw /data/raw --warehouse /data/wh --begin 20260601 --end 20260701
     python -m admart query stage_funnel --raw /data/raw --out /data/reports/stage_funnel
     python -m admart stream channel-mart --source /data/incoming/sessions --out /data/wh/channel_mart \\
         --state /data/state/channel_mart --checkpoint /data/ckpt/channel_mart --every "1 minute"
