@@ -43,7 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     st.add_argument("--out", required=True, help="output table folder (the log folder for session-progress)")
     st.add_argument("--state", help="state folder of the counting jobs")
     st.add_argument("--checkpoint", required=True)
-    st.add_argument("--every", default=None, help="trigger interval such as '1 minute'; default: process what is there and stop")
+    st.add_argument(
+        "--every", default=None, help="trigger interval such as '1 minute'; default: process what is there and stop"
+    )
     st.add_argument("--max-files-per-trigger", type=int, default=None)
 
     qp = sub.add_parser("query", help="run a named query and write its result as Parquet")

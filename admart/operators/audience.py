@@ -218,7 +218,12 @@ def registration_rate_by_band(sessions: DataFrame, as_of_year: int | None = None
     )
     pick = F.when(
         F.col("t_day").isNotNull(),
-        F.struct("t_key", F.col("t_day").alias(DAY), F.col("t_band").alias("age_range"), F.col("t_gender").alias("gender")),
+        F.struct(
+            "t_key",
+            F.col("t_day").alias(DAY),
+            F.col("t_band").alias("age_range"),
+            F.col("t_gender").alias("gender"),
+        ),
     )
     per_session = per.groupBy("release_session").agg(
         F.min(pick).alias("pick"), F.max("is_reg").alias("registered")
