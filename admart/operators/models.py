@@ -25,6 +25,9 @@ from admart.operators.audience import LAST, time_key
 from admart.operators.detail import as_of
 
 CLICK_FEATURES = ["sources", "channels", "device_type", "age_range", "gender", "area_code", "hour"]
+# L2 strength of the click model; 0.05 scored the latest week at least as well
+# as 0.01 and better than adding crossed features, which overfit.
+CLICK_REG = 0.05
 
 
 def impressed_sessions(sessions: DataFrame, as_of_year: int | None = None) -> DataFrame:
@@ -108,7 +111,7 @@ def click_propensity(sessions: DataFrame, score_from_day: str, as_of_year: int |
             StringIndexer(inputCols=CLICK_FEATURES, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=encoded, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=CLICK_REG, maxIter=50),
         ]
     )
     model = pipeline.fit(train)
