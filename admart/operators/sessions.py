@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from admart.codes import CLICK_STAGE, IMPRESSION_STAGE, PAYLOAD_FIELDS, STAGE_CODES
-from admart.functions.days import parse_day, shift_day, utc_date, utc_day_key, utc_hour
+from admart.functions.days import parse_day, shift_day, utc_date, utc_day_key, utc_hour, week_start
 from admart.functions.idcard import has_birth_year, id_class
 from admart.functions.payload import is_json_object, payload_field, with_payload_fields
 from admart.operators.common import DAY, code_list, exact_in, per_day
@@ -135,30 +135,44 @@ def session_stage_paths(sessions: DataFrame) -> DataFrame:
     )
 
 
-def stage_dropoff_by_channel(sessions: DataFrame) -> DataFrame:
-    """Per first day and channel: sessions by the deepest stage they reached.
+def stage_dropoff(sessions: DataFrame, by: str = "channels", weekly: bool = False) -> DataFrame:
+    """Sessions by the deepest stage they reached, per first day (or week) and ``by``.
 
-    A session's channel is its channel when all its non-NULL values agree,
-    else NULL; its first day is its smallest day. Sessions without a valid
-    stage are left out. ``share`` is the part of the group's sessions that
-    stopped at that stage, showing where a channel's traffic leaves the
-    funnel. Built on the same two-step aggregation as ``session_stage_paths``.
+    A session's ``by`` value is its value when all its non-NULL values
+    agree, else NULL; its first day is its smallest day, and with ``weekly``
+    the Monday of that day's week. Sessions without a valid stage are left
+    out. ``share`` is the part of the group's sessions that stopped at that
+    stage, showing where traffic leaves the funnel. Built on the same
+    two-step aggregation as ``session_stage_paths``.
     """
-    per = sessions.groupBy("release_session", "channels", DAY).agg(F.bit_or(_stage_mask()).alias("mask"))
+    period = "week_start" if weekly else "first_day"
+    per = sessions.groupBy("release_session", by, DAY).agg(F.bit_or(_stage_mask()).alias("mask"))
     per = per.groupBy("release_session").agg(
-        F.bit_or("mask").alias("mask"), F.min(DAY).alias("first_day"), _agreed("channels").alias("channels")
+        F.bit_or("mask").alias("mask"), F.min(DAY).alias("first_day"), _agreed(by).alias(by)
     )
+    if weekly:
+        per = per.withColumn("week_start", week_start("first_day"))
     deepest = None
     for i, code in enumerate(STAGE_CODES):
         deepest = F.when(F.col("mask").bitwiseAND(1 << i) != 0, F.lit(code)).otherwise(
             deepest if deepest is not None else F.lit(None)
         )
-    stopped = per.where(F.col("mask") != 0).select("first_day", "channels", deepest.alias("deepest_stage"))
-    counts = stopped.groupBy("first_day", "channels", "deepest_stage").agg(F.count(F.lit(1)).alias("sessions"))
-    w = Window.partitionBy("first_day", "channels")
+    stopped = per.where(F.col("mask") != 0).select(period, by, deepest.alias("deepest_stage"))
+    counts = stopped.groupBy(period, by, "deepest_stage").agg(F.count(F.lit(1)).alias("sessions"))
+    w = Window.partitionBy(period, by)
     return counts.withColumn("share", F.col("sessions") / F.sum("sessions").over(w))
 
 
+def stage_dropoff_by_channel(sessions: DataFrame) -> DataFrame:
+    """Per first day and channel: sessions by the deepest stage they reached (see ``stage_dropoff``)."""
+    return stage_dropoff(sessions, "channels")
+
+
+def source_dropoff_weekly(sessions: DataFrame) -> DataFrame:
+    """Per week of the first day and source: sessions by the deepest stage they reached."""
+    return stage_dropoff(sessions, "sources", weekly=True)
+
+
 def time_to_click(sessions: DataFrame) -> DataFrame:
     """Seconds from a session's first impression to its first click.
 

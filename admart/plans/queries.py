@@ -283,6 +283,11 @@ def stage_dropoff_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return session_ops.stage_dropoff_by_channel(tables.sessions(spark, root))
 
 
+def source_dropoff_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of the first day and source, sessions by the deepest stage they reached."""
+    return session_ops.source_dropoff_weekly(tables.sessions(spark, root))
+
+
 def time_to_click(spark: SparkSession, root: str) -> DataFrame:
     """Seconds from first impression to first click per session."""
     return session_ops.time_to_click(tables.sessions(spark, root))
