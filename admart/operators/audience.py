@@ -169,6 +169,25 @@ def person_daily_reach(detail: DataFrame) -> DataFrame:
     )
 
 
+def area_daily_reach(detail: DataFrame) -> DataFrame:
+    """Per day and payload area code: distinct devices, distinct people and rows.
+
+    People are well-formed 18-character ID numbers, as in
+    ``person_daily_reach``; NULL area codes form their own group.
+    """
+    rows = detail.select(
+        DAY,
+        "area_code",
+        "device_num",
+        F.when(is_resident_id("idcard"), F.col("idcard")).alias("person"),
+    )
+    return rows.groupBy(DAY, "area_code").agg(
+        F.count_distinct("device_num").alias("devices"),
+        F.count_distinct("person").alias("persons"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
 def area_mismatch_report(detail: DataFrame) -> DataFrame:
     """Per day and payload area: devices, and devices whose ID belongs to another area."""
     rows = detail.where(F.col("area_code").isNotNull() & F.col("idcard").rlike("^[0-9]{6}")).select(

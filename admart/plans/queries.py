@@ -214,6 +214,11 @@ def person_daily_reach(spark: SparkSession, root: str) -> DataFrame:
     return audience.person_daily_reach(_detail(spark, root))
 
 
+def area_daily_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and payload area, distinct target-customer devices and people."""
+    return audience.area_daily_reach(_detail(spark, root))
+
+
 def area_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
     """Per day and area, devices whose ID number belongs to another area."""
     return audience.area_mismatch_report(_detail(spark, root))
