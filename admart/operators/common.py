@@ -103,48 +103,31 @@ def exact_in(col: Column, values) -> Column:
     return F.coalesce(col.isin(list(values)), F.lit(False))
 
 
-# Rows of one join key above which the key is split over salted tasks.
-HOT_KEY_ROWS = 100_000
-# Number of tasks a hot key is split over.
-HOT_KEY_SALTS = 64
-# Most hot keys broadcast as a list; past it adaptive skew handling takes over.
-HOT_KEY_MAX = 100_000
+# A key is hot when it holds more than this share of a frame's rows, so fewer
+# than 1 / HOT_SHARE keys can be hot, however large the frame grows.
+HOT_SHARE = 1 / 10_000
 
 
-def hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS, max_keys: int = HOT_KEY_MAX):
-    """Keys held by more than ``threshold`` rows of ``df``, ready to broadcast; None if there are none.
+def hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys holding more than ``HOT_SHARE`` of the rows of ``df``: fewer than 10,000, by arithmetic.
 
-    The count per key is a map-side-combined aggregation. At most
-    ``len(df) / threshold`` keys can qualify; the list is counted before it
-    is broadcast, and a list longer than ``max_keys`` is not used (adaptive
-    skew-join splitting remains in force for the join).
+    Counts per key are combined before the shuffle, and so is the total.
     """
-    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > threshold).select(key)
-    n = hot.limit(max_keys + 1).count()
-    if n == 0 or n > max_keys:
-        return None
-    return F.broadcast(hot.withColumn("__hot", F.lit(True)))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = df.agg(F.count(F.lit(1)).alias("__total"))
+    return counts.join(F.broadcast(total), F.col("__n") > F.col("__total") * F.lit(HOT_SHARE)).select(key)
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, hot, salts: int = HOT_KEY_SALTS, how: str = "inner"):
-    """Equi-join on ``key`` where ``small`` has one row per key and ``big`` may hold hot keys.
+def skewed_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Equi-join (``inner`` or ``left``) on ``key`` where ``small`` has one row per key and ``big`` may hold hot keys.
 
-    Rows of ``big`` with a hot key are spread over ``salts`` values by a hash
-    of the whole row, and the matching row of ``small`` is repeated once per
-    salt, so one hot key is joined by ``salts`` tasks instead of one. Rows
-    with other keys keep salt 0 and are not repeated. ``hot`` comes from
-    ``hot_keys``; None joins plainly.
+    Rows of hot keys stay where they are and meet the fewer than 10,000
+    matching rows of ``small`` by broadcast; all other rows are joined by
+    shuffle. Both frames are read twice, so a costly one should be
+    checkpointed or persisted first.
     """
-    if hot is None:
-        return big.join(small, key, how)
-    b = big.join(hot, key, "left")
-    b = b.withColumn(
-        "__salt",
-        F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(F.lit(0)),
-    ).drop("__hot")
-    s = small.join(hot, key, "left")
-    s = s.withColumn(
-        "__salt",
-        F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("__hot")
-    return b.join(s, [key, "__salt"], how).drop("__salt")
+    hot = hot_keys(big, key)
+    hot_rows = big.join(F.broadcast(hot), key, "left_semi")
+    rest = big.join(F.broadcast(hot), key, "left_anti")
+    hot_small = small.join(F.broadcast(hot), key, "left_semi")
+    return hot_rows.join(F.broadcast(hot_small), key, how).unionByName(rest.join(small, key, how))

@@ -1,20 +1,12 @@
 """Devices that belong together through shared ID numbers.
 
 Devices and ID numbers form a bipartite graph with an edge for every pair
-seen on one row. Connected components are found by min-label propagation on
-that graph: every device starts labelled with itself; each round gives every
-ID the smallest label among its devices, every device the smallest label
-among its IDs, and then lets every device adopt its label's label (pointer
-jumping, which shortens long chains). Rounds run until no label changes, so
-the result is exact; each round's labels are checkpointed to the shared
-checkpoint folder so lineage stays short and a lost executor only repeats
-the current round.
+seen on one row. Each ID ties its devices to the smallest of them, which
+leaves a graph of devices alone; its connected components are the answer.
 
 A junk ID such as 'unknown' can be shared by a large part of all devices,
-and a large component makes its label a hot key. The per-ID minimum is a
-map-side-combined aggregation; the joins on an ID and on a label split hot
-keys over salted tasks (``salted_join``), repeating only the one row per hot
-key on the other side.
+and a large component makes its label a hot key. Minima and counts combine
+before the shuffle, and joins on such keys go through ``skewed_join``.
 """
 
 from __future__ import annotations
@@ -23,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admart.functions.payload import payload_field
-from admart.operators.common import HOT_KEY_ROWS, hot_keys, salted_join
+from admart.operators.common import skewed_join
+from admart.operators.graph import connected_components
 from admart.sources.tables import ensure_checkpoint_dir
 
 
@@ -35,61 +28,32 @@ def device_id_edges(sessions: DataFrame) -> DataFrame:
     return rows.where(F.col("idcard").isNotNull()).distinct()
 
 
-def component_labels(edges: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
-    """``(device_num, component_id)``: the smallest device of each device's component.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(device_num, component_id)``: the smallest device of each device's component."""
+    first = edges.groupBy("idcard").agg(F.min("device_num").alias("first"))
+    pairs = skewed_join(edges, first, "idcard")
+    return connected_components(pairs, "device_num", "first").select(
+        F.col("node").alias("device_num"), F.col("component").alias("component_id")
+    )
 
-    ``hot_threshold`` is the number of rows above which an ID (in the edge
-    list) or a label (shared by the devices of a large component) is joined
-    through ``salted_join`` instead of by one task.
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    hot_ids = hot_keys(edges, "idcard", hot_threshold)
-    hot_devices = hot_keys(edges, "device_num", hot_threshold)
-    labels = edges.select("device_num").distinct().withColumn("label", F.col("device_num")).checkpoint()
-    while True:
-        id_label = (
-            salted_join(edges, labels, "device_num", hot_devices)
-            .groupBy("idcard")
-            .agg(F.min("label").alias("label"))
-        )
-        spread = (
-            salted_join(edges, id_label, "idcard", hot_ids)
-            .groupBy("device_num")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        # Pointer jumping: each device adopts the label of its label.
-        label_of = spread.select(F.col("device_num").alias("label"), F.col("label").alias("__ll"))
-        hop = salted_join(spread, label_of, "label", hot_keys(spread, "label", hot_threshold), how="left")
-        new = hop.select(
-            "device_num", F.least(F.col("label"), F.coalesce(F.col("__ll"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("label", "__old"), "device_num")
-            .where(F.col("label") != F.col("__old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component_id")
 
+def device_identity_components(sessions: DataFrame) -> DataFrame:
+    """Per device: its component, the component's device count and distinct ID count.
 
-def device_identity_components(sessions: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
-    """Per device: its component, the component's device count and distinct ID count."""
+    Every ID belongs to one component, that of its smallest device, so IDs are
+    counted once each and only the two small tables of counts are joined to
+    the devices.
+    """
     ensure_checkpoint_dir(sessions.sparkSession)
     edges = device_id_edges(sessions).checkpoint()
-    labels = component_labels(edges, hot_threshold)
-    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_devices"))
+    labels = component_labels(edges).checkpoint()
+    first = edges.groupBy("idcard").agg(F.min("device_num").alias("device_num"))
     ids = (
-        salted_join(edges, labels, "device_num", hot_keys(edges, "device_num", hot_threshold))
-        .select("component_id", "idcard")
-        .distinct()
+        skewed_join(first, labels, "device_num")
         .groupBy("component_id")
         .agg(F.count(F.lit(1)).alias("component_ids"))
     )
-    return labels.join(sizes, "component_id").join(ids, "component_id").select(
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_devices")).join(ids, "component_id")
+    return skewed_join(labels, sizes, "component_id").select(
         "device_num", "component_id", "component_devices", "component_ids"
     )

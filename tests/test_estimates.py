@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from admart.operators import approx, identity, models
 from admart.operators import detail as detail_ops
 from admart.operators import engagement, marts
+from admart.operators.common import hot_keys, skewed_join
+from admart.operators.graph import connected_components
 from admart.plans import queries
 from admart.sources import tables
 
@@ -103,36 +106,44 @@ def test_identity_components_match_union_find(spark, odd):
     assert got == expected
 
 
-def test_identity_components_with_salted_hot_keys_match_union_find(spark, odd):
-    s = tables.sessions(spark, odd)
-    pairs = [(r[0], r[1]) for r in identity.device_id_edges(s).collect()]
-    expected = _brute_components(pairs)
-    # A threshold of 2 rows makes every shared ID and every shared label hot.
-    got = {r["device_num"]: (r["component_id"], r["component_devices"], r["component_ids"])
-           for r in identity.device_identity_components(s, hot_threshold=2).collect()}
-    assert got == expected
-
-
-def test_salted_join_equals_plain_join(spark):
-    from admart.operators.common import hot_keys, salted_join
-
+def test_skewed_join_equals_plain_join(spark):
     # Made-up rows: key 'h' is hot, 'n' is not, 'x' has no partner.
-    big = spark.createDataFrame([("h", i) for i in range(50)] + [("n", 1), ("n", 2), ("x", 3)], "k string, v int")
-    small = spark.createDataFrame([("h", "H"), ("n", "N")], "k string, w string")
-    hot = hot_keys(big, "k", threshold=10)
+    rows = [("h", i) for i in range(30_000)] + [(f"k{i}", i) for i in range(15_000)] + [("x", 3), (None, 4)]
+    big = spark.createDataFrame(rows, "k string, v int")
+    small = spark.createDataFrame([("h", "H"), ("k7", "N"), ("other", "O")], "k string, w string")
+    assert [r["k"] for r in hot_keys(big, "k").collect()] == ["h"]
     for how in ("inner", "left"):
-        plain = sorted(big.join(small, "k", how).collect())
-        salted = sorted(salted_join(big, small, "k", hot, salts=8, how=how).select("k", "v", "w").collect())
-        assert salted == plain
-
-
-def test_identity_components_follow_long_chains(spark):
-    # A made-up chain d0 - id0 - d1 - id1 - ... needs many rounds without pointer jumping.
-    n = 40
-    rows = [(f"d{i:03d}", f"id{i:03d}") for i in range(n)] + [(f"d{i + 1:03d}", f"id{i:03d}") for i in range(n)]
-    edges = spark.createDataFrame(rows, "device_num string, idcard string")
-    labels = {r["device_num"]: r["component_id"] for r in identity.component_labels(edges).collect()}
-    assert set(labels.values()) == {"d000"} and len(labels) == n + 1
+        plain, split = big.join(small, "k", how), skewed_join(big, small, "k", how)
+        assert plain.exceptAll(split).isEmpty() and split.exceptAll(plain).isEmpty()
+
+
+def test_hot_keys_of_an_empty_table(spark):
+    assert hot_keys(spark.createDataFrame([], "k string"), "k").count() == 0
+
+
+@pytest.mark.parametrize("order", ["ascending", "descending", "random"])
+def test_components_follow_long_chains_in_few_rounds(spark, order, monkeypatch):
+    # A made-up chain of 1,000 nodes, numbered along the chain, against it or at random.
+    n = 1000
+    names = list(range(n))
+    if order == "descending":
+        names.reverse()
+    elif order == "random":
+        random.Random(5).shuffle(names)
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "a long, b long").coalesce(1)
+    checkpoints = []
+    frame = type(edges)
+    real = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a: checkpoints.append(1) or real(self, *a))
+    found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
+    assert found == dict.fromkeys(range(n), 0)
+    assert len(checkpoints) <= 1 + 3 * 14
+
+
+def test_components_of_odd_edges(spark):
+    edges = spark.createDataFrame([(1, 1), (2, 3), (3, 2), (None, 4), (5, None), (3, 9)], "a long, b long")
+    assert {tuple(r) for r in connected_components(edges).collect()} == {(1, 1), (2, 2), (3, 2), (9, 2)}
+    assert connected_components(edges.where("a > 100")).count() == 0
 
 
 def _auc(labels, probs):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from admart.operators.common import code_list, hot_keys, null_safe_join
+from admart.operators.common import code_list, null_safe_join
 
 
 def _plan(df, capsys) -> str:
@@ -25,14 +25,6 @@ def test_code_list_broadcast_only_within_bound(spark, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_hot_keys_none_without_hot_keys(spark):
-    df = spark.createDataFrame([("a",), ("b",), ("b",)], "k string")
-    assert hot_keys(df, "k", threshold=5) is None
-    hot = hot_keys(df, "k", threshold=1)
-    assert [r["k"] for r in hot.collect()] == ["b"]
-    assert hot_keys(df, "k", threshold=0, max_keys=1) is None
-
-
 def test_null_safe_join_matches_null_keys(spark):
     left = spark.createDataFrame([(None, 1), ("a", 2)], "k string, v int")
     right = spark.createDataFrame([(None, "n"), ("a", "x"), ("b", "y")], "k string, w string")
