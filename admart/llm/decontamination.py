@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from admart.llm.text import grams, key_filter, may_contain, words_of
+from admart.llm.text import grams, key_filter, may_contain, slices, words_of
 from admart.operators.common import skewed_join
 from admart.sources.tables import ensure_checkpoint_dir
 
@@ -58,7 +58,7 @@ def _run_frequency(docs: DataFrame, text: str, runs: DataFrame) -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast(key_filter(runs, "run"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             held = [np.unique(r[may_contain(table.value, r)]) for _, r in _runs_by_text(batch.column(0))]
             seen, times = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(_signed(seen)), pa.array(times, pa.int64())], ["run", "docs"])
@@ -71,7 +71,7 @@ def _passages(docs: DataFrame, key: str, text: str, seeds: DataFrame, reach: int
     table = docs.sparkSession.sparkContext.broadcast(key_filter(seeds, "run"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             doc, at, words, runs = [], [], [], []
             for i, (w, r) in enumerate(_runs_by_text(batch.column(1))):
                 hits = np.flatnonzero(may_contain(table.value, r))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admart.llm.text import grams, key_filter, may_contain, mixed, words_of
+from admart.llm.text import grams, key_filter, may_contain, mixed, slices, words_of
 from admart.operators.common import skewed_join
 from admart.operators.graph import connected_components
 from admart.sources.tables import ensure_checkpoint_dir
@@ -32,6 +32,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Shingles that make up more than this share of all count as frequent, so there are at most a million.
 FREQUENT_SHARE = 2.0**-20
+#: Whether a pair shares enough prefix shingles, and can still share enough in all after the last of them.
+ENOUGH = f"same >= needed AND 100 * (same + left - 1) >= {PERCENT} * size"
 #: Rounds of comparisons with one member of each group before all remaining pairs are compared.
 LEADER_ROUNDS = 2
 
@@ -54,7 +56,7 @@ def _overview(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(_shingle_sets(batch.column(1)))
+            sets = [s for part in slices([batch], 1) for s in _shingle_sets(part.column(1))]
             seen, times = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
             often = times > max(1, times.sum() * FREQUENT_SHARE)
             n, m = len(sets), int(often.sum())
@@ -102,7 +104,7 @@ def _prefix_counts(docs: DataFrame, text: str, order) -> DataFrame:
     """Prefix shingles that several rows hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             found, met = [np.zeros(0, np.uint64)], set()
             for s in _shingle_sets(batch.column(0)):
                 if len(s) and (own := _set_id(s)) not in met:
@@ -120,21 +122,21 @@ def _candidates(docs: DataFrame, text: str, order, shared) -> DataFrame:
     """Sets that share enough prefix shingles with others to have a partner, with all their shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             rows, met = [], set()
             for s in _shingle_sets(batch.column(0)):
                 if len(s) and (own := _set_id(s)) not in met:
                     met.add(own)
                     numbers, length, needed = order.value.prefix(s)
                     prefix = numbers[:length]
-                    prefix = prefix[may_contain(shared.value, prefix)]
-                    if len(prefix) >= 1 + int(len(s) * PERCENT // 100 * 0.05):
-                        rows.append((own, len(s), needed, prefix.view(np.int64), numbers.view(np.int64)))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "n", "needed", "prefix", "shingles"])
-
-    kinds = "id bigint, n bigint, needed bigint, prefix array<bigint>, shingles array<bigint>"
+                    places = np.flatnonzero(may_contain(shared.value, prefix))
+                    if len(places) >= 1 + int(len(s) * PERCENT // 100 * 0.05):
+                        rows.append((own, len(s), needed, prefix[places].view(np.int64), len(s) - places, numbers.view(np.int64)))
+            columns = list(zip(*rows)) or [()] * 6
+            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "n", "needed", "prefix", "rest", "shingles"])
+
+    kinds = "id bigint, n bigint, needed bigint, prefix array<bigint>, rest array<bigint>, shingles array<bigint>"
     return docs.select(text).mapInArrow(run, kinds).dropDuplicates(["id"])
 
 
@@ -150,11 +152,18 @@ def _with_groups(postings: DataFrame, links: DataFrame | None) -> DataFrame:
     if links is None:
         return postings.withColumn("grp", F.col("id"))
     groups = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("found"))
-    return skewed_join(postings, groups, "id", "left").withColumn("grp", F.coalesce("found", "id")).drop("found")
+    return postings.join(groups, "id", "left").withColumn("grp", F.coalesce("found", "id")).drop("found").checkpoint()
 
 
-def _near_size(a: str, b: str) -> str:
-    return f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})"
+def _may_link(a: str, b: str) -> str:
+    """Whether two sets can share enough, judged by one shingle of both.
+
+    Before it they share at most as many as either has there that others hold
+    too (``before``), from it on at most what either has left (``rest``).
+    """
+    name = lambda column, side: side.format(column)
+    least = lambda column: f"least({name(column, a)}, {name(column, b)})"
+    return f"100 * ({least('before')} + {least('rest')}) >= {PERCENT} * greatest({name('n', a)}, {name('n', b)})"
 
 
 def _leader_pairs(postings: DataFrame, turn: int) -> DataFrame:
@@ -163,13 +172,16 @@ def _leader_pairs(postings: DataFrame, turn: int) -> DataFrame:
     A shingle's leader is one of its sets, drawn by hash, among those of similar size.
     """
     postings = postings.withColumn("slot", F.xxhash64("shingle", F.floor(F.log("n") / np.log(100 / PERCENT) + turn / 2)))
-    lead = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n", "needed", "grp")).alias("lead")
-    leaders = postings.groupBy("slot").agg(lead, F.count(F.lit(1)).alias("sets")).where("sets > 1").select("slot", "lead")
-    met = skewed_join(postings, leaders, "slot").where("grp != lead.grp").where(_near_size("n", "lead.n"))
+    lead = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n", "needed", "grp", "before", "rest")).alias("lead")
+    leaders = postings.groupBy("slot").agg(lead, F.count(F.lit(1)).alias("sets")).where("sets > 1").select("slot", "lead").checkpoint()
+    met = skewed_join(postings, leaders, "slot").where("grp != lead.grp").where(_may_link("{}", "lead.{}"))
     shared = met.groupBy("id", F.col("lead.id").alias("b")).agg(
-        F.count(F.lit(1)).alias("same"), F.first(F.least("needed", "lead.needed")).alias("needed")
+        F.count(F.lit(1)).alias("same"),
+        F.first(F.least("needed", "lead.needed")).alias("needed"),
+        F.min(F.least("rest", "lead.rest")).alias("left"),
+        F.first(F.greatest("n", "lead.n")).alias("size"),
     )
-    return shared.where("same >= needed").groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("same", "b")).alias("b"))
+    return shared.where(ENOUGH).groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("same", "b")).alias("b"))
 
 
 def _remaining_pairs(postings: DataFrame) -> DataFrame:
@@ -180,13 +192,16 @@ def _remaining_pairs(postings: DataFrame) -> DataFrame:
     """
     sizes = postings.groupBy("shingle", "grp").agg(F.count(F.lit(1)).alias("sets"))
     main = sizes.groupBy("shingle").agg(F.max_by("grp", F.struct("sets", "grp")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    open_ = skewed_join(postings, main.where("groups > 1").select("shingle", "main"), "shingle").checkpoint()
-    few = open_.where("grp != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "needed", "grp")])
-    met = few.join(open_, "shingle").where("grp != grp_a AND (grp = main OR id_a < id)").where(_near_size("n", "n_a"))
+    open_ = skewed_join(postings, main.where("groups > 1").select("shingle", "main").checkpoint(), "shingle").checkpoint()
+    few = open_.where("grp != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "needed", "grp", "before", "rest")])
+    met = few.join(open_, "shingle").where("grp != grp_a AND (grp = main OR id_a < id)").where(_may_link("{}", "{}_a"))
     shared = met.groupBy(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).agg(
-        F.count(F.lit(1)).alias("same"), F.first(F.least("needed_a", "needed")).alias("needed")
+        F.count(F.lit(1)).alias("same"),
+        F.first(F.least("needed_a", "needed")).alias("needed"),
+        F.min(F.least("rest", "rest_a")).alias("left"),
+        F.first(F.greatest("n", "n_a")).alias("size"),
     )
-    return shared.where("same >= needed").select("a", "b")
+    return shared.where(ENOUGH).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -208,16 +223,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     order = spark.sparkContext.broadcast(_Order(counts.where(F.col("n") > total * FREQUENT_SHARE).toArrow(), total))
     shared = spark.sparkContext.broadcast(key_filter(_prefix_counts(docs, text, order), "shingle"))
     sets = _candidates(docs, text, order, shared).checkpoint()
-    postings = sets.select("id", "n", "needed", F.explode("prefix").alias("shingle"))
+    postings = sets.select("id", "n", "needed", F.posexplode(F.arrays_zip("prefix", "rest")).alias("before", "at"))
+    postings = postings.select("id", "n", "needed", "before", F.col("at.prefix").alias("shingle"), F.col("at.rest").alias("rest"))
     links = None
     for turn in range(LEADER_ROUNDS):
         found = _linked(_leader_pairs(_with_groups(postings, links), turn), sets).checkpoint()
         links = found if links is None else links.union(found)
-    links = links.union(_linked(_remaining_pairs(_with_groups(postings, links).checkpoint()), sets).checkpoint())
-    groups = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("found"))
+    links = links.union(_linked(_remaining_pairs(_with_groups(postings, links)), sets).checkpoint())
+    groups = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("found")).checkpoint()
     members = skewed_join(overview.where("is_doc AND n > 0").select("key", "id", "n"), groups, "id", "left")
     members = members.withColumn("grp", F.coalesce("found", "id")).checkpoint()
-    first = members.groupBy("grp").agg(F.min("key").alias("component_id"))
+    first = members.groupBy("grp").agg(F.min("key").alias("component_id")).checkpoint()
     return (
         skewed_join(members, first, "grp")
         .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), "component_id")

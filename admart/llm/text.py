@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 FILTER_BITS = 26
 #: Words hashed at a time, so that the arrays with eight bytes for each byte of text stay small.
 WORDS_AT_ONCE = 1 << 18
+#: Text that a task works on at a time, so that its arrays stay small beside the batch that it was given.
+SLICE_BYTES = 1 << 22
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -32,6 +36,17 @@ _MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE_VALUES = mixed(_FOLD.astype(np.uint64) + np.uint64(1))
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
+    """The batches cut into parts with about SLICE_BYTES of text in a column, or one longer text."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 16)
+        at = 0
+        while at < len(batch):
+            end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + SLICE_BYTES)))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 class Words(NamedTuple):
     """The words of a column of texts, in order.
 

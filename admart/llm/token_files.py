@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from admart.llm.text import mixed
+from admart.llm.text import mixed, slices
 from admart.sources.tables import ensure_checkpoint_dir
 
 #: Parts of texts that a worker remembers before it starts afresh.
@@ -109,20 +109,18 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str =
         part, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.ids"
         system, path = _open(folder)
         with system.open_output_stream(posixpath.join(path, name)) as out:
-            for batch in batches:
-                for begin in range(0, len(batch), 1000):
-                    rows = batch.slice(begin, 1000)
-                    turns, counts = [], []
-                    for k, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1).to_pylist())):
-                        turn = turn + 1 if (k,) == last else 0
-                        last = (k,)
-                        out.write(np.append(ids, end_id).astype(f"<u{size}").tobytes())
-                        turns.append(turn)
-                        counts.append(len(ids) + 1)
-                    places = at + np.cumsum(counts) - counts
-                    at += sum(counts)
-                    columns = [rows.column(0), *(pa.array(x, pa.int64()) for x in (turns, places, counts)), pa.array([part] * len(rows)), pa.array([name] * len(rows))]
-                    yield pa.RecordBatch.from_arrays(columns, ["key", "turn", "at", "n", "part", "file"])
+            for rows in slices(batches, 1):
+                turns, counts = [], []
+                for k, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1).to_pylist())):
+                    turn = turn + 1 if (k,) == last else 0
+                    last = (k,)
+                    out.write(np.append(ids, end_id).astype(f"<u{size}").tobytes())
+                    turns.append(turn)
+                    counts.append(len(ids) + 1)
+                places = at + np.cumsum(counts) - counts
+                at += sum(counts)
+                columns = [rows.column(0), *(pa.array(x, pa.int64()) for x in (turns, places, counts)), pa.array([part] * len(rows)), pa.array([name] * len(rows))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "turn", "at", "n", "part", "file"])
 
     kind = docs.schema[key].dataType.simpleString()
     ordered = docs.select(key, text).repartitionByRange(F.col(key)).sortWithinPartitions(key, F.xxhash64(text))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from admart.llm.text import Words, words_of
+from admart.llm.text import Words, slices, words_of
 
 WINDOW, STRIDE, HIDDEN, INPUTS = 24, 12, 8, 3
 #: Windows read side by side.
@@ -241,7 +241,7 @@ def with_scores(docs: DataFrame, model: Network, text: str = "text", score: str
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, text):
             found = shared.value.scores(batch.column(text))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, score])
 
