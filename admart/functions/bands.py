@@ -15,7 +15,7 @@ def age_band(age: Column | str, bands=AGE_BANDS) -> Column:
     gets the empty band.
     """
     c = F.col(age) if isinstance(age, str) else age
-    n = c.try_cast("int")
+    n = F.when(c.cast("string").rlike("^-?[0-9]+\\z"), c.try_cast("int"))
     expr = None
     for code, _, lo, hi in bands:
         cond = n.between(lo, hi)

@@ -16,8 +16,8 @@ _BIRTH_YEAR = r"[0-9]{6}([0-9]{4})"
 # Leftmost run of at least seventeen digits; group 1 holds its digit 17.
 _GENDER_DIGIT = r"[0-9]{16}([0-9])"
 # Second-generation resident ID: 17 digits then a digit or upper-case X.
-_EIGHTEEN = r"^[0-9]{17}[0-9X]$"
-_FIFTEEN = r"^[0-9]{15}$"
+_EIGHTEEN = r"^[0-9]{17}[0-9X]\z"
+_FIFTEEN = r"^[0-9]{15}\z"
 
 
 def _c(c: Column | str) -> Column:

@@ -13,9 +13,10 @@ def payload_field(exts: Column | str, name: str) -> Column:
 
     The first occurrence wins when a key repeats; JSON numbers come back in
     their shortest decimal form (``116.40`` gives ``116.4``); a missing key,
-    JSON null, NULL input or text that does not parse gives NULL.
+    JSON null, NULL input or text that is not one strict JSON object gives NULL.
     """
-    return F.get_json_object(F.col(exts) if isinstance(exts, str) else exts, f"$.{name}")
+    c = F.col(exts) if isinstance(exts, str) else exts
+    return F.when(is_json_object(c), F.get_json_object(c, f"$.{name}"))
 
 
 def payload_fields(exts: Column | str = "exts", names=PAYLOAD_FIELDS) -> list[Column]:
@@ -24,9 +25,15 @@ def payload_fields(exts: Column | str = "exts", names=PAYLOAD_FIELDS) -> list[Co
 
 
 def is_json_object(exts: Column | str) -> Column:
-    """True when the text parses as a JSON object, false otherwise (NULL too)."""
+    """True when the whole text is one JSON object, false otherwise (NULL too).
+
+    Single-quoted names and text after the object make it false. Spark's JSON
+    functions overlook both, but not when the text is read as an array's only
+    element.
+    """
     c = F.col(exts) if isinstance(exts, str) else exts
-    return F.json_object_keys(c).isNotNull()
+    elements = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.json_object_keys(c).isNotNull() & F.coalesce(F.size(elements) == 1, F.lit(False))
 
 
 def has_repeated_key(exts: Column | str) -> Column:
@@ -45,11 +52,11 @@ def with_payload_fields(df: DataFrame, exts: str = "exts", names=PAYLOAD_FIELDS)
     session payloads this is about 1.8 times faster than one parse per field.
     """
     tmp = [f"__json_{n}" for n in names]
-    parsed = df.select("*", F.json_tuple(F.col(exts), *names).alias(*tmp)).withColumn(
-        "__json_repeated", has_repeated_key(exts)
+    parsed = df.select("*", F.json_tuple(F.col(exts), *names).alias(*tmp)).withColumns(
+        {"__json_repeated": has_repeated_key(exts), "__json_whole": is_json_object(exts)}
     )
     fields = [
-        F.when(F.col("__json_repeated"), payload_field(exts, n)).otherwise(F.col(t)).alias(n)
+        F.when(F.col("__json_repeated"), payload_field(exts, n)).when(F.col("__json_whole"), F.col(t)).alias(n)
         for n, t in zip(names, tmp)
     ]
     return parsed.select(*df.columns, *fields)

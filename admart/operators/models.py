@@ -202,15 +202,13 @@ def device_behavior_clusters(sessions: DataFrame, k: int = 4, seed: int = 7) ->
 def user_score_forecast(
     scores: DataFrame,
     last_day: str,
-    history_days: int = 14,
     active_days: int = 7,
     decay: float = 0.5,
 ) -> DataFrame:
     """Next-day score of each user active in the last ``active_days`` days up to ``last_day``.
 
     The forecast is an exponentially weighted average of the user's daily
-    scores over the ``history_days`` days ending at ``last_day``, with days
-    without a score counting as zero; weight ``decay ** age`` for a day
+    scores up to ``last_day``, with days without a score counting as zero; weight ``decay ** age`` for a day
     ``age`` days before ``last_day``. It is one aggregation per user. The
     decay of 0.5 had the lowest absolute and squared error in a backtest of
     one-day-ahead forecasts over fifteen days, against 0.7 and against a
@@ -218,8 +216,8 @@ def user_score_forecast(
     """
     end = F.to_date(F.lit(last_day), "yyyyMMdd")
     s = scores.where(F.col("user").isNotNull()).withColumn("__age", F.datediff(end, parse_day(DAY)))
-    window = s.where(F.col("__age").between(0, history_days - 1))
-    norm = sum(decay**a for a in range(history_days))
+    window = s.where(F.col("__age") >= 0)
+    norm = 1 / (1 - decay)
     per_user = window.groupBy("user").agg(
         (F.sum(F.coalesce(F.col("uscore"), F.lit(0)) * F.pow(F.lit(decay), F.col("__age"))) / F.lit(norm)).alias(
             "forecast_uscore"

@@ -197,3 +197,10 @@ def test_behavior_clusters_cover_every_device(spark, sf001):
     assert any(r["bot_like"] for r in rows)
     heaviest = max(rows, key=lambda r: r["rows"])
     assert heaviest["bot_like"]
+
+
+def test_forecast_counts_old_scores(spark):
+    rows = [("u", "20260629", 4), ("v", "20260629", 4), ("v", "20260601", 1000)]
+    scores = spark.createDataFrame(rows, "user string, bdp_day string, uscore int")
+    got = {r["user"]: r["forecast_uscore"] for r in models.user_score_forecast(scores, "20260630").collect()}
+    assert got["v"] > got["u"] == 1.0

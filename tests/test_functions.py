@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from admart.functions import idcard, payload
 from admart.functions import (
     action_score,
     age_band,
@@ -179,3 +180,18 @@ def test_detail_single_parse_equals_per_field(spark, odd):
     assert_same_rows(
         rows_of_spark(customer_detail(s, single_parse=True)), rows_of_spark(customer_detail(s)), "detail"
     )
+
+
+def test_only_whole_strict_json_objects_hold_fields(spark):
+    # Payload texts made up for this test; the last two are deliberately malformed.
+    texts = ['{"idcard":"1"}', ' {"idcard" : "1"} ', '{"idcard":"1"} junk', "{'idcard':'1'}"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, exts string")
+    one = df.select("i", payload.payload_field("exts", "idcard").alias("v"), payload.is_json_object("exts").alias("ok"))
+    assert sorted(map(tuple, one.collect())) == [(0, "1", True), (1, "1", True), (2, None, False), (3, None, False)]
+    all_fields = payload.with_payload_fields(df).select("i", "idcard")
+    assert sorted(map(tuple, all_fields.collect())) == [(0, "1"), (1, "1"), (2, None), (3, None)]
+
+
+def test_resident_ids_do_not_end_in_a_newline(spark):
+    row = spark.range(1).select(idcard.id_class(F.lit("1" * 18 + "\n")), idcard.id_class(F.lit("1" * 15 + "\n")), idcard.id_class(F.lit("1" * 18)))
+    assert tuple(row.first()) == ("other", "other", "eighteen")
