@@ -8,9 +8,10 @@ prefix by how many candidates its shingles are likely to bring, and a pair is
 only compared if it shares as many prefix shingles as the less extended of the
 two calls for.
 
-Large groups are first tied together by a few comparisons with one member each.
-What remains is every candidate pair that no link joins yet, so no link
-between groups is missed.
+Large groups are first tied together by comparing each text with a few leaders.
+What remains is every candidate pair that no link joins yet: first the closest
+few of each text, then all pairs whose groups still differ, so no link between
+groups is missed.
 """
 
 from __future__ import annotations
@@ -19,11 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from admart.llm.text import grams, key_filter, may_contain, mixed, slices, words_of
-from admart.operators.common import skewed_join
 from admart.operators.graph import connected_components
 from admart.sources.tables import ensure_checkpoint_dir
 
@@ -34,8 +34,10 @@ PERCENT = 80
 FREQUENT_SHARE = 2.0**-20
 #: Whether a pair shares enough prefix shingles, and can still share enough in all after the last of them.
 ENOUGH = f"same >= needed AND 100 * (same + left - 1) >= {PERCENT} * size"
-#: Rounds of comparisons with one member of each group before all remaining pairs are compared.
-LEADER_ROUNDS = 2
+#: Leaders that each set is compared with at first.
+LEADERS = 4
+#: Leaders of leaders followed before all remaining pairs are compared.
+STEPS_UP = 3
 
 
 def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -131,12 +133,12 @@ def _candidates(docs: DataFrame, text: str, order, shared) -> DataFrame:
                     prefix = numbers[:length]
                     places = np.flatnonzero(may_contain(shared.value, prefix))
                     if len(places) >= 1 + int(len(s) * PERCENT // 100 * 0.05):
-                        rows.append((own, len(s), needed, prefix[places].view(np.int64), len(s) - places, numbers.view(np.int64)))
-            columns = list(zip(*rows)) or [()] * 6
-            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "n", "needed", "prefix", "rest", "shingles"])
+                        rows.append((own, len(s), needed, (len(s) - places).astype(np.int32), numbers.view(np.int64)))
+            columns = list(zip(*rows)) or [()] * 5
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "n", "needed", "rest", "shingles"])
 
-    kinds = "id bigint, n bigint, needed bigint, prefix array<bigint>, rest array<bigint>, shingles array<bigint>"
+    kinds = "id bigint, n int, needed int, rest array<int>, shingles array<bigint>"
     return docs.select(text).mapInArrow(run, kinds).dropDuplicates(["id"])
 
 
@@ -145,14 +147,27 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     own = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     both = pairs.join(own, "a").join(other, "b").withColumn("same", F.size(F.array_intersect("x", "y")))
-    return both.where(F.col("same") * 100 >= (F.size("x") + F.size("y") - F.col("same")) * PERCENT).select("a", "b")
+    return both.where(F.col("same") * 100 >= (F.size("x") + F.size("y") - F.col("same")) * PERCENT).select(*pairs.columns)
 
 
-def _with_groups(postings: DataFrame, links: DataFrame | None) -> DataFrame:
-    if links is None:
-        return postings.withColumn("grp", F.col("id"))
-    groups = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("found"))
-    return postings.join(groups, "id", "left").withColumn("grp", F.coalesce("found", "id")).drop("found").checkpoint()
+def _groups(links: DataFrame) -> DataFrame:
+    """``(id, grp)`` for every set linked with a leader: the last leader on the way up, or one close to it.
+
+    A leader may have a leader of its own. Stopping early only splits a group,
+    and the comparison of what remains joins its parts again.
+    """
+    found = links.groupBy(F.col("a").alias("id")).agg(F.min_by("b", F.xxhash64("b")).alias("grp")).checkpoint()
+    above = found.select(F.col("id").alias("grp"), F.col("grp").alias("b"))
+    for _ in range(STEPS_UP):
+        found = found.join(above, "grp", "left").select("id", F.coalesce("b", "grp").alias("grp"))
+    return found.checkpoint()
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    """A row for each prefix shingle of each set that others may hold."""
+    rows = sets.withColumn("at", F.transform("rest", lambda r: F.struct(F.get("shingles", F.col("n") - r).alias("shingle"), r.alias("rest"))))
+    rows = rows.select(*[c for c in sets.columns if c not in ("rest", "shingles")], F.posexplode("at").alias("before", "at"))
+    return rows.select("*", "at.*").drop("at")
 
 
 def _may_link(a: str, b: str) -> str:
@@ -166,22 +181,21 @@ def _may_link(a: str, b: str) -> str:
     return f"100 * ({least('before')} + {least('rest')}) >= {PERCENT} * greatest({name('n', a)}, {name('n', b)})"
 
 
-def _leader_pairs(postings: DataFrame, turn: int) -> DataFrame:
-    """Each set with the one leader, of another group, that it shares most prefix shingles with.
+def _leader_pairs(postings: DataFrame) -> DataFrame:
+    """Each set with the LEADERS leaders that it meets at most prefix shingles.
 
-    A shingle's leader is one of its sets, drawn by hash, among those of similar size.
+    A shingle's leader is one of its sets, drawn by hash, among those of
+    similar size. It comes before its followers in the order of hashes, so
+    leaders never form a circle. Only a link found here spares comparisons
+    later, so no link is lost by the choice.
     """
-    postings = postings.withColumn("slot", F.xxhash64("shingle", F.floor(F.log("n") / np.log(100 / PERCENT) + turn / 2)))
-    lead = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n", "needed", "grp", "before", "rest")).alias("lead")
+    postings = postings.withColumn("slot", F.xxhash64("shingle", F.floor(F.log("n") / np.log(100 / PERCENT))))
+    lead = F.min(F.struct(F.xxhash64("id").alias("h"), "id", "n", "before", "rest")).alias("lead")
     leaders = postings.groupBy("slot").agg(lead, F.count(F.lit(1)).alias("sets")).where("sets > 1").select("slot", "lead").checkpoint()
-    met = skewed_join(postings, leaders, "slot").where("grp != lead.grp").where(_may_link("{}", "lead.{}"))
-    shared = met.groupBy("id", F.col("lead.id").alias("b")).agg(
-        F.count(F.lit(1)).alias("same"),
-        F.first(F.least("needed", "lead.needed")).alias("needed"),
-        F.min(F.least("rest", "lead.rest")).alias("left"),
-        F.first(F.greatest("n", "lead.n")).alias("size"),
-    )
-    return shared.where(ENOUGH).groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("same", "b")).alias("b"))
+    met = postings.join(leaders, "slot").where("id != lead.id").where(_may_link("{}", "lead.{}"))
+    shared = met.groupBy("id", F.col("lead.id").alias("b")).agg(F.count(F.lit(1)).alias("same"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("same"), "b"))
+    return shared.withColumn("place", place).where(F.col("place") <= LEADERS).select(F.col("id").alias("a"), "b")
 
 
 def _remaining_pairs(postings: DataFrame) -> DataFrame:
@@ -192,16 +206,24 @@ def _remaining_pairs(postings: DataFrame) -> DataFrame:
     """
     sizes = postings.groupBy("shingle", "grp").agg(F.count(F.lit(1)).alias("sets"))
     main = sizes.groupBy("shingle").agg(F.max_by("grp", F.struct("sets", "grp")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    open_ = skewed_join(postings, main.where("groups > 1").select("shingle", "main").checkpoint(), "shingle").checkpoint()
+    open_ = postings.join(main.where("groups > 1").select("shingle", "main").checkpoint(), "shingle").checkpoint()
     few = open_.where("grp != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "needed", "grp", "before", "rest")])
-    met = few.join(open_, "shingle").where("grp != grp_a AND (grp = main OR id_a < id)").where(_may_link("{}", "{}_a"))
+    met = open_.join(few, "shingle").where("grp != grp_a AND (grp = main OR id_a < id)").where(_may_link("{}", "{}_a"))
     shared = met.groupBy(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).agg(
         F.count(F.lit(1)).alias("same"),
         F.first(F.least("needed_a", "needed")).alias("needed"),
         F.min(F.least("rest", "rest_a")).alias("left"),
         F.first(F.greatest("n", "n_a")).alias("size"),
+        F.first(F.least("grp", "grp_a")).alias("grp"),
+        F.first(F.greatest("grp", "grp_a")).alias("grp_b"),
     )
-    return shared.where(ENOUGH).select("a", "b")
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("same"), "b"))
+    return shared.where(ENOUGH).select("a", "b", "grp", "grp_b", place.alias("place"))
+
+
+def _renamed(rows: DataFrame, joined: DataFrame, column: str) -> DataFrame:
+    """``rows`` with each group in a column replaced by the one that it has become part of."""
+    return rows.join(joined.withColumnRenamed("grp", column), column, "left").withColumn(column, F.coalesce("whole", column)).drop("whole")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -223,19 +245,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     order = spark.sparkContext.broadcast(_Order(counts.where(F.col("n") > total * FREQUENT_SHARE).toArrow(), total))
     shared = spark.sparkContext.broadcast(key_filter(_prefix_counts(docs, text, order), "shingle"))
     sets = _candidates(docs, text, order, shared).checkpoint()
-    postings = sets.select("id", "n", "needed", F.posexplode(F.arrays_zip("prefix", "rest")).alias("before", "at"))
-    postings = postings.select("id", "n", "needed", "before", F.col("at.prefix").alias("shingle"), F.col("at.rest").alias("rest"))
-    links = None
-    for turn in range(LEADER_ROUNDS):
-        found = _linked(_leader_pairs(_with_groups(postings, links), turn), sets).checkpoint()
-        links = found if links is None else links.union(found)
-    links = links.union(_linked(_remaining_pairs(_with_groups(postings, links)), sets).checkpoint())
-    groups = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("found")).checkpoint()
-    members = skewed_join(overview.where("is_doc AND n > 0").select("key", "id", "n"), groups, "id", "left")
-    members = members.withColumn("grp", F.coalesce("found", "id")).checkpoint()
+    groups = _groups(_linked(_leader_pairs(_postings(sets)), sets).checkpoint())
+    own = F.coalesce("grp", "id").alias("grp")
+    grouped = sets.drop("shingles").join(groups, "id", "left").select("id", own)
+    pairs = _remaining_pairs(_postings(sets.join(groups, "id", "left").withColumn("grp", own))).checkpoint()
+    for chosen in (f"place <= {LEADERS}", "true"):
+        joined = connected_components(_linked(pairs.where(chosen), sets), "grp", "grp_b").withColumnsRenamed({"node": "grp", "component": "whole"}).checkpoint()
+        grouped = _renamed(grouped, joined, "grp").checkpoint()
+        pairs = _renamed(_renamed(pairs.where(f"NOT ({chosen})"), joined, "grp"), joined, "grp_b").where("grp != grp_b").checkpoint()
+    members = overview.where("is_doc AND n > 0").select("key", "id", "n").join(grouped, "id", "left").select("key", "n", F.coalesce("grp", "id").alias("grp")).checkpoint()
     first = members.groupBy("grp").agg(F.min("key").alias("component_id")).checkpoint()
     return (
-        skewed_join(members, first, "grp")
+        members.join(first, "grp")
         .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), "component_id")
         .union(overview.where("is_doc AND n = 0").select("key", "n", "key"))
     )
