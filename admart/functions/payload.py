@@ -16,7 +16,9 @@ def payload_field(exts: Column | str, name: str) -> Column:
     JSON null, NULL input or text that is not one strict JSON object gives NULL.
     """
     c = F.col(exts) if isinstance(exts, str) else exts
-    return F.when(is_json_object(c), F.get_json_object(c, f"$.{name}"))
+    # get_json_object passes over nulls to a later value of the same key; the map keeps all entries in order.
+    first_is_null = has_repeated_key(c) & F.try_element_at(F.from_json(c, "map<string,string>"), F.lit(name)).isNull()
+    return F.when(is_json_object(c) & ~first_is_null, F.get_json_object(c, f"$.{name}"))
 
 
 def payload_fields(exts: Column | str = "exts", names=PAYLOAD_FIELDS) -> list[Column]:

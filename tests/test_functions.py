@@ -195,3 +195,12 @@ def test_only_whole_strict_json_objects_hold_fields(spark):
 def test_resident_ids_do_not_end_in_a_newline(spark):
     row = spark.range(1).select(idcard.id_class(F.lit("1" * 18 + "\n")), idcard.id_class(F.lit("1" * 15 + "\n")), idcard.id_class(F.lit("1" * 18)))
     assert tuple(row.first()) == ("other", "other", "eighteen")
+
+
+def test_null_as_first_of_repeated_keys(spark):
+    # Made-up payloads: a key that occurs twice, once with null.
+    rows = [(1, '{"idcard":null,"idcard":"x"}'), (2, '{"idcard":"x","idcard":null}'), (3, '{"aid":1,"aid":2,"idcard":"y"}')]
+    df = spark.createDataFrame(rows, "i int, exts string")
+    expected = [(1, None), (2, "x"), (3, "y")]
+    assert sorted(map(tuple, df.select("i", payload.payload_field("exts", "idcard")).collect())) == expected
+    assert sorted(map(tuple, payload.with_payload_fields(df).select("i", "idcard").collect())) == expected
