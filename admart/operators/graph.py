@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admart.operators.common import skewed_join
 from admart.sources.tables import ensure_checkpoint_dir
 
 
@@ -21,7 +20,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     all smaller neighbours of a node to the smallest among them. The number of
     edges never grows, chains of any order shrink in a logarithmic number of
     rounds, and at the end every node points straight at its component's
-    smallest node. Rounds are checkpointed in the shared folder, so a lost
+    smallest node. Adaptive execution splits the joins of nodes that hold a
+    large part of all edges. Rounds are checkpointed in the shared folder, so a lost
     executor repeats one round at most.
     """
     ensure_checkpoint_dir(edges.sparkSession)
@@ -33,14 +33,14 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while True:
         lowest = links.groupBy("node").agg(F.min("to").alias("low"))
         moved = (
-            skewed_join(links, lowest.select(F.col("node").alias("to"), "low"), "to", "left")
+            links.join(lowest.select(F.col("node").alias("to"), "low"), "to", "left")
             .select("node", F.coalesce("low", "to").alias("to"))
             .distinct()
             .checkpoint()
         )
         lowest = moved.groupBy("node").agg(F.min("to").alias("low"), F.count(F.lit(1)).alias("n")).checkpoint()
         several = lowest.where("n > 1").select("node", "low")
-        tied = skewed_join(moved, several, "node").where("to > low").select(F.col("to").alias("node"), F.col("low").alias("to"))
+        tied = moved.join(several, "node").where("to > low").select(F.col("to").alias("node"), F.col("low").alias("to"))
         links = tied.union(lowest.select("node", F.col("low").alias("to"))).distinct().checkpoint()
         inner = links.select("to").distinct().join(links.select(F.col("node").alias("to")), "to", "left_semi")
         if lowest.where("n > 1").isEmpty() and inner.isEmpty():
