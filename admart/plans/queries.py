@@ -23,7 +23,7 @@ from admart.operators import sessions as session_ops
 from admart.plans import action_jobs, raw_layer, release_jobs
 from admart.plans.days import data_day_span, last_days
 from admart.sources import tables
-from admart.sources.sinks import read_table
+from admart.sources.sinks import read_if_written
 from admart.sources.tables import table_path, warehouse_dir
 from admart.streaming import jobs as stream_jobs
 from admart.streaming.sources import read_stream
@@ -448,8 +448,9 @@ def approx_user_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def user_score_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-day score forecast for users active in the last week of data."""
-    actions = tables.actions(spark, root)
-    return models.user_score_forecast(_scores(spark, root), _last_day(actions))
+    span = data_day_span(tables.actions(spark, root))
+    day = last_days(span[1], 1)[0] if span else "19700101"  # without actions any day gives an empty forecast
+    return models.user_score_forecast(_scores(spark, root), day)
 
 
 def ods_action_load(spark: SparkSession, root: str) -> DataFrame:
@@ -461,7 +462,10 @@ def ods_action_load(spark: SparkSession, root: str) -> DataFrame:
 def action_snapshot_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot of scored actions for all days, then replaced by the latest week."""
     actions = tables.actions(spark, root)
-    first, end = _span(actions)
+    span = data_day_span(actions)
+    if span is None:
+        return _empty(spark, schemas.SCORED_ACTIONS)
+    first, end = span
     path = os.path.join(warehouse_dir(spark, "action_snapshot_overwrite"), "scored_actions")
     return action_jobs.snapshot_overwrite(spark, actions, path, (first, end), last_days(end, 7))
 
@@ -506,42 +510,42 @@ def stream_customer_detail(spark: SparkSession, root: str) -> DataFrame:
     """Detail kept current from the session stream; the sink's content."""
     out, _, ckpt = _stream_dirs(spark, "stream_customer_detail")
     stream_jobs.start_customer_detail(_session_stream(spark, root), out, ckpt).awaitTermination()
-    return read_table(spark, out, schemas.CUSTOMER_DETAIL)
+    return read_if_written(spark, out, schemas.CUSTOMER_DETAIL)
 
 
 def stream_scored_actions(spark: SparkSession, root: str) -> DataFrame:
     """Scored actions kept current from the action stream; the sink's content."""
     out, _, ckpt = _stream_dirs(spark, "stream_scored_actions")
     stream_jobs.start_scored_actions(_action_stream(spark, root), out, ckpt).awaitTermination()
-    return read_table(spark, out, schemas.SCORED_ACTIONS)
+    return read_if_written(spark, out, schemas.SCORED_ACTIONS)
 
 
 def stream_dedup_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Distinct raw rows passed on once from the session stream; the sink's content."""
     out, _, ckpt = _stream_dirs(spark, "stream_dedup_sessions")
     stream_jobs.start_dedup_sessions(_session_stream(spark, root), out, ckpt).awaitTermination()
-    return read_table(spark, out, schemas.RAW_SESSIONS)
+    return read_if_written(spark, out, schemas.RAW_SESSIONS)
 
 
 def stream_channel_mart(spark: SparkSession, root: str) -> DataFrame:
     """Channel mart kept current from the session stream."""
     out, log, ckpt = _stream_dirs(spark, "stream_channel_mart")
     stream_jobs.start_channel_mart(_session_stream(spark, root), out, log, ckpt).awaitTermination()
-    return read_table(spark, out, schemas.CHANNEL_MART)
+    return read_if_written(spark, out, schemas.CHANNEL_MART)
 
 
 def stream_hourly_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly stage counts kept current from the session stream."""
     out, log, ckpt = _stream_dirs(spark, "stream_hourly_stage_counts")
     stream_jobs.start_hourly_stage_counts(_session_stream(spark, root), out, log, ckpt).awaitTermination()
-    return read_table(spark, out, stream_jobs.HOURLY_OUT).select("hour_start", "release_status", "rows", "devices")
+    return read_if_written(spark, out, stream_jobs.HOURLY_OUT).select("hour_start", "release_status", "rows", "devices")
 
 
 def stream_user_scores(spark: SparkSession, root: str) -> DataFrame:
     """Daily user scores kept current from the action stream."""
     out, log, ckpt = _stream_dirs(spark, "stream_user_scores")
     stream_jobs.start_user_scores(_action_stream(spark, root), out, log, ckpt).awaitTermination()
-    return read_table(spark, out, schemas.USER_SCORES)
+    return read_if_written(spark, out, schemas.USER_SCORES)
 
 
 def stream_session_progress(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ large day over several writers instead of sending it to one task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,17 +32,12 @@ def _aligned(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def overwrite_days(df: DataFrame, path: str, schema: T.StructType, rebalance: bool = True) -> None:
-    """Replace the day partitions of ``path`` that occur in ``df``.
-
-    ``rebalance=False`` when the caller already spread the rows by day
-    earlier in the plan, so the write adds no second shuffle.
-    """
-    data = _aligned(df, schema)
-    if rebalance:
-        data = data.hint("rebalance", DAY)
+def overwrite_days(df: DataFrame, path: str, schema: T.StructType) -> None:
+    """Replace the day partitions of ``path`` that occur in ``df``."""
     (
-        data.write.mode("overwrite")
+        _aligned(df, schema)
+        .hint("rebalance", DAY)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
         .parquet(path)
@@ -69,3 +65,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     read ``20260601`` as a number.
     """
     return spark.read.schema(schema).parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """``read_table``, or an empty table where no job has written yet."""
+    try:
+        return read_table(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -11,7 +11,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
 
+import pandas as pd
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import read_schema
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -35,21 +41,45 @@ def read_declared(
     """Read Parquet at ``path`` bound to ``schema``.
 
     ``required`` lists columns that must exist in the files (default: all
-    declared columns). The check reads the footer of one listed file; the
-    folder is listed once, for the declared read itself.
+    declared columns). The check reads the footer of one file;
+    ``check_every_file`` looks at all of them.
     """
     df = spark.read.schema(schema).parquet(path)
-    files = df.inputFiles()
-    if files:
-        stored = {f.name for f in spark.read.parquet(files[0]).schema.fields}
-        partition_cols = {seg.split("=", 1)[0] for seg in files[0].split("/") if "=" in seg}
-        need = [f.name for f in schema.fields] if required is None else required
-        missing = [c for c in need if c not in stored and c not in partition_cols]
-        if missing:
-            raise MissingColumnError(f"{path} lacks declared column(s): {', '.join(missing)}")
+    try:
+        stored = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return df  # a folder without files
+    missing = [c for c in required or schema.names if c not in stored]
+    if missing:
+        raise MissingColumnError(f"{path} lacks declared column(s): {', '.join(missing)}")
     return df
 
 
+def check_every_file(spark: SparkSession, path: str, required: list[str]) -> None:
+    """Raise ``MissingColumnError`` if any Parquet file at ``path`` lacks a required column.
+
+    Executors read the footers, and only a few names of bad files come back.
+    """
+
+    def lacking(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            missing = []
+            for file in part["path"]:
+                scheme, _, rest = file.partition(":")
+                address = f"{scheme.replace('s3a', 's3')}:{'' if rest.startswith('//') else '//'}{quote(rest, safe='/:@')}"
+                store, name = FileSystem.from_uri(address)
+                folders = {folder.split("=")[0] for folder in file.split("/") if "=" in folder}
+                missing.append(", ".join(c for c in required if c not in folders.union(read_schema(name, filesystem=store).names)))
+            yield part.assign(missing=missing).query("missing != ''")
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    bad = files.select("path").mapInPandas(lacking, "path string, missing string").take(5)
+    if bad:
+        raise MissingColumnError("; ".join(f"{file} lacks declared column(s): {missing}" for file, missing in bad))
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the raw tables of ``schemas.BY_NAME`` under ``root``."""
     return read_declared(spark, table_path(root, name), schemas.BY_NAME[name])

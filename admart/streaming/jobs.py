@@ -29,6 +29,7 @@ from admart.operators import detail as detail_ops
 from admart.operators import engagement, marts
 from admart.operators.common import DAY, exact_in
 from admart.operators.sessions import RAW_COLUMNS, row_digest
+from admart.sources.sinks import read_if_written
 from admart.streaming.partial_log import BATCH, PartialAggregateLog
 
 
@@ -295,7 +296,7 @@ def start_session_progress(
 
 def read_session_progress(spark: SparkSession, log_path: str) -> DataFrame:
     """Current progress per session: the latest (largest) logged maximum."""
-    log = spark.read.schema(PROGRESS_LOG).parquet(log_path)
+    log = read_if_written(spark, log_path, PROGRESS_LOG)
     per = log.groupBy("release_session").agg(F.max("best").alias("best"))
     return per.select(
         "release_session",
@@ -304,8 +305,6 @@ def read_session_progress(spark: SparkSession, log_path: str) -> DataFrame:
     )
 
 
-
-
 HOURLY_OUT = T.StructType(
     [
         T.StructField("hour_start", T.TimestampType()),

@@ -1,20 +1,20 @@
 """Exactly-once maintenance of aggregate tables from a stream.
 
-The output is partitioned by a key (a day or an event day). For every key it
-touches, a micro-batch
+The output is partitioned by a key (a day or an event day). A micro-batch
 
 1. computes its partial aggregate at a mergeable grain, such as one row per
    (group, device) with an event count, so distinct counts stay exact;
-2. reads the key's latest merged state written by an *earlier* batch;
-3. merges the two and writes the result as the key's state version
-   ``batch_id``;
-4. recomputes the key's output partition from that state and replaces it.
+2. writes these rows as version ``batch_id`` of each key that it touches;
+3. recomputes the output of these keys from all their versions and replaces it.
+
+What a batch writes follows its own size. Once a key has MERGE_AFTER versions,
+the next batch that touches it writes one merged version in their place, which
+later batches start from.
 
 A batch that is replayed after a failure or restart reads the same earlier
-versions and writes the same version again, so nothing is counted twice.
-Each batch reads one state per touched key, however many batches came
-before, and keys it does not touch are left alone, so late rows correct old
-partitions without rewriting the table. Older state versions are no longer
+versions and writes the same version again, so nothing is counted twice. Keys
+that a batch does not touch are left alone, so late rows correct old partitions
+without rewriting the table. Versions from before a merged one are no longer
 read; removing them is left to the storage's retention rules.
 """
 
@@ -22,13 +22,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from admart.sources.sinks import read_if_written
+
 BATCH = "batch_id"
 VERSION = "version"
+#: Whether a version holds everything up to it, or one batch's rows only.
+MERGED = "merged"
+#: Versions of a key read side by side before they are merged into one.
+MERGE_AFTER = 16
 
 
 class PartialAggregateLog:
@@ -55,61 +60,43 @@ class PartialAggregateLog:
         self.partial = partial
         self.combine = combine
         self.finish = finish
-        self.grain_schema = grain_schema
-        self.grain_columns = [f.name for f in grain_schema.fields]
-        self.state_schema = T.StructType(list(grain_schema.fields) + [T.StructField(VERSION, T.LongType())])
-
-    def _latest_versions(self, spark: SparkSession, keys: list[str], before: int) -> dict[str, int]:
-        """Latest state version below ``before`` of each key, from a listing of the key's folder."""
-        latest = {}
-        for k in keys:
-            folder = f"{self.state_path}/{self.key}={k}"
-            reader = spark.read.schema(self.state_schema).option("basePath", self.state_path)
-            try:
-                files = reader.parquet(folder).inputFiles()
-            except AnalysisException:
-                continue
-            versions = set()
-            for f in files:
-                for part in f.split("/"):
-                    if part.startswith(f"{VERSION}="):
-                        versions.add(int(part.split("=", 1)[1]))
-            older = [v for v in versions if v < before]
-            if older:
-                latest[k] = max(older)
-        return latest
-
-    def _previous_state(self, spark: SparkSession, latest: dict[str, int]) -> DataFrame | None:
-        if not latest:
-            return None
-        paths = [f"{self.state_path}/{self.key}={k}/{VERSION}={v}" for k, v in latest.items()]
-        old = spark.read.schema(self.state_schema).option("basePath", self.state_path).parquet(*paths)
-        return old.select(*self.grain_columns)
+        self.grain_columns = grain_schema.names
+        self.state_schema = T.StructType([*grain_schema.fields, T.StructField(VERSION, T.LongType()), T.StructField(MERGED, T.BooleanType())])
+
+    def _key_in(self, keys: list[str]) -> Column:
+        """Rows of some keys; a partition cannot tell NULL from empty text."""
+        return F.coalesce(self.key, F.lit("")).isin(keys)
+
+    def _state(self, spark: SparkSession, starts: dict[str, int], last: int) -> DataFrame:
+        """Grain rows of each key from its version in ``starts`` to version ``last``."""
+        state = read_if_written(spark, self.state_path, self.state_schema)
+        wanted = F.lit(False)
+        for start in set(starts.values()):
+            wanted |= self._key_in([k for k, v in starts.items() if v == start]) & (F.col(VERSION) >= start)
+        return state.where(wanted & (F.col(VERSION) <= last)).select(*self.grain_columns)
+
+    def _write(self, rows: DataFrame, path: str, *by: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.key, *by).parquet(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, now = batch.sparkSession, int(batch_id)
         part = self.partial(batch).select(*self.grain_columns).persist()
         try:
-            # Bounded by the partitions one batch touches (days or hours), not by rows.
-            touched = [r[0] for r in part.select(self.key).distinct().collect()]
+            # Bounded by the partitions that one batch touches (days or hours), not by rows.
+            touched = [r[0] or "" for r in part.select(self.key).distinct().collect()]
             if not touched:
                 return
-            previous = self._previous_state(spark, self._latest_versions(spark, touched, int(batch_id)))
-            merged = part if previous is None else previous.unionByName(part)
-            state = self.combine(merged).select(*self.grain_columns).withColumn(VERSION, F.lit(int(batch_id)))
-            (
-                state.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.key, VERSION)
-                .parquet(self.state_path)
-            )
+            earlier = read_if_written(spark, self.state_path, self.state_schema).where(self._key_in(touched) & (F.col(VERSION) < now))
+            versions: dict[str, list[int]] = {k: [] for k in touched}
+            for k, version, merged in sorted(((r[0] or "", r[1], r[2]) for r in earlier.select(self.key, VERSION, MERGED).distinct().collect())):
+                versions[k] = [version] if merged else [*versions[k], version]
+            due = {k: v[0] for k, v in versions.items() if len(v) >= MERGE_AFTER}
+            rows = part.where(~self._key_in(list(due))).withColumn(MERGED, F.lit(False))
+            if due:
+                whole = self._state(spark, due, now - 1).unionByName(part.where(self._key_in(list(due))))
+                rows = rows.unionByName(self.combine(whole).select(*self.grain_columns).withColumn(MERGED, F.lit(True)))
+            self._write(rows.withColumn(VERSION, F.lit(now)), self.state_path, VERSION, MERGED)
         finally:
             part.unpersist()
-        current = self._previous_state(spark, {k: int(batch_id) for k in touched})
-        out = self.finish(current)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.key)
-            .parquet(self.out_path)
-        )
+        starts = {k: now if k in due or not v else v[0] for k, v in versions.items()}
+        self._write(self.finish(self.combine(self._state(spark, starts, now))), self.out_path)

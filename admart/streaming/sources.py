@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from admart.sources.tables import MissingColumnError
+from admart.sources.tables import read_declared
 
 
 def _is_local_file(path: str) -> bool:
@@ -29,14 +29,7 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    try:
-        stored = {f.name for f in spark.read.parquet(path).schema.fields}
-    except Exception:
-        stored = None
-    if stored is not None:
-        missing = [f.name for f in schema.fields if f.name not in stored]
-        if missing:
-            raise MissingColumnError(f"{path} lacks declared column(s): {', '.join(missing)}")
+    read_declared(spark, path, schema)
     if _is_local_file(path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -150,3 +150,31 @@ def test_replayed_batch_counts_once(spark, scratch_dir, actions_src):
     handler(second, 1)
     batch = engagement.user_scores(engagement.scored_actions(first.unionByName(second)))
     assert_same_rows(rows_of_spark(read_table(spark, out, schemas.USER_SCORES)), rows_of_spark(batch), "replay")
+
+
+def test_versions_are_merged_after_a_while(spark, scratch_dir, monkeypatch):
+    from admart.streaming import partial_log
+
+    monkeypatch.setattr(partial_log, "MERGE_AFTER", 2)
+    out, log = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "log")
+    handler = partial_log.PartialAggregateLog(
+        log, out, "bdp_day", jobs._score_partial, jobs._score_combine, jobs._score_finish, jobs.SCORE_GRAIN
+    )
+    for i in range(6):
+        batch = spark.createDataFrame([(f"u{i}", "01", "20260601"), ("u", "02", "20260601")], schemas.USER_ACTIONS)
+        for _ in range(2):
+            handler(batch, i)
+    state = read_table(spark, log, handler.state_schema).groupBy("version", "merged").count().collect()
+    assert sorted(map(tuple, state)) == [(0, False, 2), (1, False, 2), (2, True, 4), (3, False, 2), (4, True, 6), (5, False, 2)]
+    expected = [(f"u{i}", 1, "20260601") for i in range(6)] + [("u", 12, "20260601")]
+    assert_same_rows(rows_of_spark(read_table(spark, out, schemas.USER_SCORES)), expected, "merged")
+
+
+def test_streams_without_qualifying_rows_give_empty_tables(spark, scratch_dir):
+    from admart.plans import queries
+
+    spark.createDataFrame([], schemas.RAW_SESSIONS).write.parquet(os.path.join(scratch_dir, "release_sessions.parquet"))
+    spark.createDataFrame([], schemas.USER_ACTIONS).write.parquet(os.path.join(scratch_dir, "user_actions.parquet"))
+    for query in (queries.stream_channel_mart, queries.stream_hourly_stage_counts, queries.stream_user_scores,
+                  queries.action_snapshot_overwrite, queries.user_score_forecast):
+        assert query(spark, scratch_dir).collect() == []
