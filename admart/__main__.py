@@ -2,6 +2,7 @@
 
     spark-submit --py-files admart.zip admart/__main__.py release-backfill \\
         --raw /data/raw --warehouse /data/wh --begin 20260601 --end 20260701
+    python -m admart job mart_job --warehouse /data/wh --begin 20260601 --end 20260608
     python -m admart query stage_funnel --raw /data/raw --out /data/reports/stage_funnel
     python -m admart stream channel-mart --source /data/incoming/sessions --out /data/wh/channel_mart \\
         --state /data/state/channel_mart --checkpoint /data/ckpt/channel_mart --every "1 minute"
@@ -18,6 +19,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from admart.codes import APP_NAMES
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="admart", description=__doc__.splitlines()[0])
@@ -32,6 +35,14 @@ def _parser() -> argparse.ArgumentParser:
         if name == "release-backfill":
             b.add_argument("--as-of-year", type=int, default=None, help="year ages are counted from")
 
+    jb = sub.add_parser("job", help="run one job for every day of [begin, end); mart_job and user_score_job read the warehouse")
+    jb.add_argument("name", choices=APP_NAMES)
+    jb.add_argument("--raw", help="folder holding the raw tables, for detail_job and action_score_job")
+    jb.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
+    jb.add_argument("--begin", required=True, help="first day, yyyyMMdd")
+    jb.add_argument("--end", required=True, help="day after the last, yyyyMMdd")
+    jb.add_argument("--as-of-year", type=int, default=None, help="year ages are counted from")
+
     for name, what in (("load-sessions", "raw session files"), ("load-actions", "raw action files")):
         lo = sub.add_parser(name, help=f"land {what} into a day-partitioned raw table")
         lo.add_argument("--source", required=True)
@@ -93,6 +104,23 @@ def run_stream(spark: SparkSession, args) -> None:
     starters[args.job]().awaitTermination()
 
 
+def run_job(spark: SparkSession, args) -> list[str]:
+    """Run one job over the given days; returns the days written."""
+    from admart.plans import action_jobs, release_jobs
+    from admart.sources import tables
+
+    days = (args.begin, args.end)
+    if args.name == "mart_job":
+        return release_jobs.mart_job(spark, args.warehouse, *days)
+    if args.name == "user_score_job":
+        return action_jobs.user_score_job(spark, args.warehouse, *days)
+    if not args.raw:
+        raise SystemExit(f"{args.name} needs --raw")
+    if args.name == "detail_job":
+        return release_jobs.detail_job(tables.sessions(spark, args.raw), args.warehouse, *days, args.as_of_year)
+    return action_jobs.action_score_job(tables.actions(spark, args.raw), args.warehouse, *days)
+
+
 def named_queries() -> dict:
     from admart.plans import queries
 
@@ -113,6 +141,9 @@ def main(argv: list[str] | None = None) -> int:
     from admart.plans import action_jobs, raw_layer, release_jobs
     from admart.sources import tables
 
+    if args.command == "job":
+        print("\n".join(run_job(spark, args)))
+        return 0
     if args.command == "release-backfill":
         out = release_jobs.release_backfill(
             spark, tables.sessions(spark, args.raw), args.warehouse, args.begin, args.end, args.as_of_year

@@ -59,6 +59,20 @@ def read_user_scores(spark: SparkSession, warehouse: str, days: list[str] | None
     return df if days is None else _days(df, days)
 
 
+def action_score_job(actions: DataFrame, warehouse: str, begin_day: str, end_day: str) -> list[str]:
+    """The scoring job alone over ``[begin_day, end_day)``; returns the days written."""
+    validate_bounds(begin_day, end_day)
+    return run_scoring_job(actions, warehouse, begin_day, end_day)
+
+
+def user_score_job(spark: SparkSession, warehouse: str, begin_day: str, end_day: str) -> list[str]:
+    """Daily totals for the days of ``[begin_day, end_day)`` that have scored actions; returns these days."""
+    validate_bounds(begin_day, end_day)
+    days = days_present(in_days(read_scored(spark, warehouse), begin_day, end_day))
+    run_user_score_job(spark, warehouse, days)
+    return days
+
+
 def action_backfill(
     spark: SparkSession, actions: DataFrame, warehouse: str, begin_day: str, end_day: str
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from admart.operators import detail as detail_ops
 from admart.operators.common import DAY, check_day
 from admart.operators.sessions import RAW_COLUMNS
 from admart.sources.sinks import append_table, overwrite_days, read_table
-from admart.sources.tables import ensure_checkpoint_dir, read_declared
+from admart.sources.tables import check_every_file, ensure_checkpoint_dir, read_declared
 
 REQUIRED_ACTION_COLUMNS = ["user", "action", DAY]
 
@@ -22,10 +22,12 @@ REQUIRED_ACTION_COLUMNS = ["user", "action", DAY]
 def load_raw_sessions(spark: SparkSession, source_path: str, table_path: str) -> DataFrame:
     """Land raw session files into the raw table; replace only the days they hold.
 
-    Every declared column must exist in the files. Values are copied as they
-    are: nothing is trimmed, recased or parsed, and repeated rows stay.
-    Returns the table as stored afterwards.
+    Every declared column must exist in every file, which is checked before
+    anything is written. Values are copied as they are: nothing is trimmed,
+    recased or parsed, and repeated rows stay. Returns the table as stored
+    afterwards.
     """
+    check_every_file(spark, source_path, schemas.RAW_SESSIONS.names)
     data = read_declared(spark, source_path, schemas.RAW_SESSIONS)
     overwrite_days(data, table_path, schemas.RAW_SESSIONS)
     return read_table(spark, table_path, schemas.RAW_SESSIONS)
@@ -37,6 +39,7 @@ def load_raw_actions(spark: SparkSession, source_path: str, table_path: str) ->
     A file without a ``user`` or ``action`` column is an error, never a NULL
     column (nor a silent ``current_user()``).
     """
+    check_every_file(spark, source_path, REQUIRED_ACTION_COLUMNS)
     data = read_declared(spark, source_path, schemas.USER_ACTIONS, REQUIRED_ACTION_COLUMNS)
     overwrite_days(data, table_path, schemas.USER_ACTIONS)
     return read_table(spark, table_path, schemas.USER_ACTIONS)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from admart import schemas
 from admart.__main__ import main, named_queries
+from admart.operators.common import DayBoundError
 from admart.sources.sinks import read_table
 
 
@@ -42,3 +45,17 @@ def test_stream_command_processes_available_files(spark, odd, scratch_dir):
 
     batch = marts.channel_mart(detail_ops.mart_input(detail_ops.customer_detail(tables.sessions(spark, odd))))
     assert_same_rows(rows_of_spark(read_table(spark, out, schemas.CHANNEL_MART)), rows_of_spark(batch), "stream")
+
+
+def test_single_jobs_cover_their_days_only(spark, sf0001, scratch_dir, capsys):
+    wh = os.path.join(scratch_dir, "wh")
+    days = ["--warehouse", wh, "--begin", "20260601", "--end"]
+    for first, second, table in (("detail_job", "mart_job", "channel_mart"), ("action_score_job", "user_score_job", "user_scores")):
+        assert main(["job", first, "--raw", sf0001, *days, "20260604"]) == 0
+        assert capsys.readouterr().out.split() == ["20260601", "20260602", "20260603"]
+        assert main(["job", second, *days, "20260603"]) == 0
+        assert capsys.readouterr().out.split() == ["20260601", "20260602"]
+        written = spark.read.parquet(os.path.join(wh, table)).select("bdp_day").distinct().collect()
+        assert {str(r[0]) for r in written} == {"20260601", "20260602"}
+    with pytest.raises(DayBoundError):
+        main(["job", "mart_job", *days, "20260631"])

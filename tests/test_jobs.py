@@ -172,6 +172,17 @@ def test_ods_loads_require_declared_columns(spark, scratch_dir):
         raw_layer.load_raw_sessions(spark, src, os.path.join(scratch_dir, "ods2"))
 
 
+def test_ods_load_checks_every_file_before_writing(spark, scratch_dir):
+    folder, table = os.path.join(scratch_dir, "raw data"), os.path.join(scratch_dir, "ods")
+    rows = _sessions(spark, _raw_rows()).coalesce(1)
+    rows.write.parquet(folder)
+    assert raw_layer.load_raw_sessions(spark, folder, os.path.join(scratch_dir, "good")).count() == rows.count()
+    rows.drop("exts").write.mode("append").parquet(folder)
+    with pytest.raises(MissingColumnError, match="exts"):
+        raw_layer.load_raw_sessions(spark, folder, table)
+    assert not os.path.exists(table)
+
+
 def test_ods_session_load_keeps_values_and_day_text(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src.parquet")
     raw = _sessions(spark, _raw_rows())
