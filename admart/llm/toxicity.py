@@ -47,7 +47,7 @@ def _buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
         at = words.starts - k
         whole[at[at >= 0]] = False
     runs = (runs ^ (runs >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - BUCKET_BITS)
-    return (words.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), np.where(whole, runs | 1, 0).astype(np.int64)
+    return (words.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), np.where(whole, runs | np.uint32(1), np.uint32(0)).astype(np.int32)
 
 
 def _evidence(toxic, clean, share: float):
@@ -186,12 +186,10 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 4, steps: int = 150) -
     for table, lists in zip(held, own):
         for y, buckets in zip(toxic, lists):
             table[int(y), buckets] += 1
-    x = np.zeros((len(words.starts) + 1, INPUTS), np.float32)
     figures = []
     for table, b, cut in zip(held, (of_words, of_runs), (words.bounds, ends)):
-        y = np.repeat(toxic, np.diff(cut))
-        b = b[cut[0] : cut[-1]]
-        figures.append(_evidence(table[1][b] - y, table[0][b] - (1 - y), share))
+        own_text = [_evidence(table[1][b[i:j]] - y, table[0][b[i:j]] - (1 - y), share) for y, i, j in zip(toxic.astype(np.float32), cut, cut[1:])]
+        figures.append(np.concatenate(own_text))
     figures[1][of_runs[ends[0] :] == 0] = 0
     lead = np.zeros(ends[0], np.float32)
     x = _inputs(words, figures[0], np.concatenate([lead, figures[1]]))
