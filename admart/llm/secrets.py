@@ -1,8 +1,9 @@
 """Keys, tokens and passwords in texts: a broad pattern finds candidates, a random forest drops false alarms.
 
-The forest sees a candidate's length, its mix of and changes between kinds of
+Candidates are runs that look like keys, and whatever is assigned to a word such
+as password, of any length and with any characters. The forest sees a candidate's length, its mix of and changes between kinds of
 characters, how much of it common words cover, whether it is part of a path or
-address, and the words next to it. It learns from labelled findings.
+address, whether it reads like prose or a placeholder, and the words next to it. It learns from labelled findings.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from admart.sources.tables import ensure_checkpoint_dir
 
 #: Runs of twelve or more letters, digits and signs that keys are made of, with at least one digit.
-CANDIDATE = "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
+KEY = "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
 #: Characters before and after a candidate that count as its surroundings.
 NEAR = 32
 #: Labelled findings that the forest learns from, on average.
@@ -34,27 +35,69 @@ COMMON_WORDS = (
 )
 #: Formats that issuers publish for their keys.
 ISSUED = "^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abpr]-[0-9A-Za-z-]{10,}$|^sk_live_[0-9A-Za-z]{16,}$|^AIza[0-9A-Za-z_-]{35}$"
-ASSIGNED = f"(?i)({SECRET_WORDS})[\"']?\\s*(=|:|=>)\\s*[\"']?$"
+#: What stands between a name and its value, up to an opening quote.
+SIGN = "[\"']?+\\s*+(?>:=|=>|={2,3}(?=[\\s\"'])|[=:])\\s*+"
+ASSIGNED = f"(?i)({SECRET_WORDS}){SIGN}[\"']?$"
+#: A quoted value goes up to the closing quote on its line. Any other goes up to a space, without the punctuation
+#: before it, or up to where the string around it ends or the next ``name=`` of a list begins.
+VALUE = (
+    "(?:\"(?:[^\"\\\\\r\n]|\\\\.)++(?=\")|'(?:[^'\\\\\r\n]|\\\\.)++(?=')|"
+    "[\"']?+(?:[^\\s,;.)\\]}\"'&]++|&(?![\\w.-]++=)|(?![\"'][,;:)\\]}>]|[,;][\\w.-]++=)[,;.)\\]}\"']++(?=\\S))++)"
+)
+#: Keys, and values assigned to secret words together with the sign before them.
+CANDIDATE = f"{KEY}|(?<=[A-Za-z])(?=[\"']?+\\s*+[=:])(?<=(?i:{SECRET_WORDS})){SIGN}{VALUE}"
+LEAD = f"^{SIGN}[\"']?+"
+#: Values that stand for a secret: nothing, a type, a variable, a call, a blank to fill in.
+STAND_IN = (
+    "(?i)^(null|none|nil|undefined|true|false|str|string|text|required|optional|changeme|x{3,}|[*.]+|\\$\\{?\\w+\\}?|%\\w+%|<[^>]*>?|"
+    "\\{\\{.*|[a-z_][\\w.]*\\(.*|(os\\.environ|process\\.env)\\b.*|your[_-].*)$"
+)
+#: Ordinary words, which are prose where they follow a colon and the line goes on after them.
+WORDS = "^(?:\\p{Lu}?[\\p{Ll}\\p{Lo}' ,;.!?]++)++$"
 
 
-def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, before, candidate, after)`` for every candidate in the texts; none for null texts."""
-    found = docs.where(F.col(text).rlike(CANDIDATE)).select(
-        F.col(key).alias(key),
-        F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("found"),
-        F.transform(F.split(text, CANDIDATE, -1), lambda x: F.struct(F.left(x, F.lit(NEAR)).alias("l"), F.right(x, F.lit(NEAR)).alias("r"))).alias("rest"),
+def _lead(match: Column) -> Column:
+    """The sign and opening quote that a match of ``CANDIDATE`` starts with; empty for keys."""
+    return F.regexp_extract(match, LEAD, 0)
+
+
+def _candidates(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``(key, place, before, candidate, after)``, where ``place`` counts the candidates of a text from 0."""
+    found = docs.where(F.col(text).rlike(CANDIDATE)).select(F.col(key).alias(key), F.col(text).alias("_text"), F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("found"))
+    near, none = F.lit(NEAR), F.lit("")
+    lead = lambda i: F.coalesce(_lead(F.get("found", i)), none)
+    # A name that is a candidate itself still stands before its value.
+    name = lambda x, i: F.when((x == "") & (i > 0), F.right(F.get("found", i - 1), near)).otherwise(F.right(x, near))
+    rest = F.transform(
+        F.split("_text", CANDIDATE, -1),
+        lambda x, i: F.struct(F.left(F.concat(F.left(x, near), lead(i)), near).alias("l"), F.right(F.concat(name(x, i), lead(i)), near).alias("r")),
     )
-    return found.select(key, "rest", F.posexplode("found").alias("i", "candidate")).selectExpr(
-        f"`{key}`", "rest[i].r AS before", "candidate", "rest[i + 1].l AS after"
+    return (
+        found.select(key, "found", rest.alias("rest"))
+        .select(key, "rest", F.posexplode("found").alias("place", "match"))
+        .select(key, "place", F.expr("rest[place].r").alias("before"), F.regexp_replace("match", LEAD, "").alias("candidate"), F.expr("rest[place + 1].l").alias("after"))
     )
 
 
+def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(key, before, candidate, after)`` for every candidate in the texts; none for null texts."""
+    return _candidates(docs, key, text).drop("place")
+
+
+def _harmless() -> Column:
+    """Whether a value assigned to a secret word is a stand-in or the next words of a sentence."""
+    prose = F.col("before").rlike("[A-Za-z]:\\s+[\"']?$") & F.col("candidate").rlike(WORDS) & ~F.col("after").rlike("^[\"']?[ \\t]*([\r\n]|$)")
+    return F.col("candidate").rlike(STAND_IN) | prose
+
+
 def label_by_format(found: DataFrame) -> DataFrame:
-    """Findings with ``secret`` 1 for keys in a published format or assigned to a telling name, else 0.
+    """Findings with ``secret`` 1 for keys in a published format and for what is assigned to a telling name, else 0.
+
+    Stand-ins such as ``null`` and the next words of a sentence count as 0.
 
     These labels serve where no reviewed findings are at hand.
     """
-    return found.withColumn("secret", (F.col("candidate").rlike(ISSUED) | F.col("before").rlike(ASSIGNED)).cast("int"))
+    return found.withColumn("secret", (F.col("candidate").rlike(ISSUED) | F.col("before").rlike(ASSIGNED) & ~_harmless()).cast("int"))
 
 
 def _features() -> dict[str, Column]:
@@ -72,6 +115,7 @@ def _features() -> dict[str, Column]:
         "f_path": flag(c.rlike("/.*/") | before.rlike("[/.@]$") | after.rlike("^[/.@][A-Za-z0-9]")),
         "f_assigned": flag(before.rlike("[=:][\"']?\\s*[\"']?$")),
         "f_secret_word": flag(before.rlike(f"(?i)({SECRET_WORDS})[^A-Za-z]*$")),
+        "f_harmless": flag(_harmless()),
         "f_plain_word": flag(before.rlike(f"(?i)({PLAIN_WORDS})[^A-Za-z]*$")),
     }
 
@@ -104,6 +148,13 @@ class FalseAlarmFilter:
         return scored.withColumn("chance", vector_to_array("probability")[1]).select(*kept, F.col("chance").alias("probability"))
 
 
+def _secrets(docs: DataFrame, key: str, text: str, labelled: DataFrame | None) -> DataFrame:
+    ensure_checkpoint_dir(docs.sparkSession)
+    found = _candidates(docs, key, text).checkpoint()
+    model = FalseAlarmFilter(label_by_format(found) if labelled is None else labelled)
+    return model.probability(found).where("probability >= 0.5")
+
+
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", labelled: DataFrame | None = None) -> DataFrame:
     """``(key, before, candidate, after, probability)`` for every secret, once per occurrence.
 
@@ -111,15 +162,24 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", label
     without it the forest learns from the candidates' own formats. Null and
     empty texts hold nothing, and an empty table gives an empty result.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    found = candidates(docs, key, text).checkpoint()
-    model = FalseAlarmFilter(label_by_format(found) if labelled is None else labelled)
-    return model.probability(found).where("probability >= 0.5")
+    return _secrets(docs, key, text, labelled).drop("place")
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]", labelled: DataFrame | None = None) -> DataFrame:
-    """``docs`` with every secret in the text replaced by ``mask``; all rows and columns stay."""
+    """``docs`` with every secret in the text replaced by ``mask``; all rows and columns stay.
+
+    Secrets that look like keys are replaced wherever the text repeats them,
+    others only where they were found, as a short password may be a common word.
+    """
     rows = docs.withColumn("_row", F.xxhash64(text))
-    found = find_secrets(rows, "_row", text, labelled).groupBy("_row").agg(F.array_sort(F.collect_set("candidate"), lambda a, b: F.length(b) - F.length(a)).alias("_found"))
-    masked = F.aggregate(F.coalesce("_found", F.array()), F.col(text), lambda t, s: F.replace(t, s, F.lit(mask)))
-    return rows.join(found, "_row", "left").withColumn(text, masked).select(*docs.columns)
+    keys = F.collect_set(F.when(F.col("candidate").rlike(f"^{KEY}$"), F.col("candidate")))
+    found = _secrets(rows, "_row", text, labelled).groupBy("_row").agg(
+        F.collect_set("place").alias("_places"), F.array_sort(keys, lambda a, b: F.length(b) - F.length(a)).alias("_keys")
+    )
+    parts = F.transform(
+        F.regexp_extract_all(text, F.lit(CANDIDATE), 0),
+        lambda x, i: F.when(F.array_contains("_places", i), F.concat(_lead(x), F.lit(mask))).otherwise(x),
+    )
+    in_place = F.array_join(F.zip_with(F.split(text, CANDIDATE, -1), parts, lambda x, part: F.concat(x, F.coalesce(part, F.lit("")))), "")
+    masked = F.aggregate("_keys", in_place, lambda t, s: F.replace(t, s, F.lit(mask)))
+    return rows.join(found, "_row", "left").withColumn(text, F.when(F.col("_places").isNull(), F.col(text)).otherwise(masked)).select(*docs.columns)
