@@ -1,8 +1,7 @@
 """Benchmark items that training documents hold, word for word or edited.
 
-Runs of three words tie documents to items. Of every four neighbouring runs of
-an item, only the one in the fewest documents serves as a seed, so common
-phrases start no comparison while each stretch of an item keeps a seed.
+Runs of three words tie documents to items. Every run of an item is a seed, so
+an edited copy is compared as long as three words in a row are left of it.
 Around each seed in a document, a local alignment of the words against those of
 the item finds the leaked passage, with words changed, left out or added.
 """
@@ -13,15 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admart.llm.text import grams, key_filter, may_contain, slices, words_of
 from admart.operators.common import skewed_join
 from admart.sources.tables import ensure_checkpoint_dir
 
-#: Words in a run, and neighbouring runs of an item that share one seed.
-RUN, SPACING = 3, 4
+#: Words in a run.
+RUN = 3
 #: What a wrong, missing or additional word costs, where a right one counts 1.
 COST = 0.5
 #: Cells of the alignment tables held at a time.
@@ -53,19 +52,6 @@ def _benchmark_words(benchmark: DataFrame, key: str, text: str) -> DataFrame:
     return benchmark.select(key, text).mapInArrow(run, f"item {kind}, words array<bigint>, runs array<bigint>")
 
 
-def _run_frequency(docs: DataFrame, text: str, runs: DataFrame) -> DataFrame:
-    """``(run, docs)``: documents that hold each of the given runs."""
-    table = docs.sparkSession.sparkContext.broadcast(key_filter(runs, "run"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0):
-            held = [np.unique(r[may_contain(table.value, r)]) for _, r in _runs_by_text(batch.column(0))]
-            seen, times = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(_signed(seen)), pa.array(times, pa.int64())], ["run", "docs"])
-
-    return docs.select(text).mapInArrow(run, "run bigint, docs bigint").groupBy("run").agg(F.sum("docs").alias("docs"))
-
-
 def _passages(docs: DataFrame, key: str, text: str, seeds: DataFrame, reach: int) -> DataFrame:
     """``(doc, at, words, runs)``: stretches of text with seeds in their middle third, from word ``at`` on."""
     table = docs.sparkSession.sparkContext.broadcast(key_filter(seeds, "run"))
@@ -158,10 +144,7 @@ def find_leaks(
     ensure_checkpoint_dir(docs.sparkSession)
     items = _benchmark_words(benchmark, item_key, text).checkpoint()
     reach = int(items.agg(F.max(F.size("words"))).first()[0] or 1) * 5 // 4 + RUN
-    runs = items.select("item", F.monotonically_increasing_id().alias("row"), F.posexplode("runs").alias("place", "run"))
-    counted = runs.join(_run_frequency(docs, text, runs), "run", "left").fillna(0, ["docs"])
-    near = Window.partitionBy("row").orderBy("place").rowsBetween(0, SPACING - 1)
-    seeds = counted.select("item", F.min(F.struct("docs", "run")).over(near)["run"].alias("run")).distinct().checkpoint()
+    seeds = items.select("item", F.explode("runs").alias("run")).distinct().checkpoint()
     passages = _passages(docs, key, text, seeds, reach)
     passages = passages.withColumn("passage", F.xxhash64("words")).checkpoint()
     texts = passages.groupBy("passage").agg(F.first("words").alias("words"))

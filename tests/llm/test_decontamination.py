@@ -53,6 +53,14 @@ def test_copies_and_edited_copies_are_found_and_others_are_not(spark):
     assert (first["score"], first["first_word"], first["last_word"]) == (1.0, 300, 319)
 
 
+def test_a_copy_with_every_fifth_word_changed_is_found(spark):
+    item = [f"w{i}" for i in range(20)]
+    copy = [f"x{i}" if i % 5 == 2 else w for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(copy)), (2, "nothing of it here")], "doc_id long, text string")
+    leaks = find_leaks(docs, spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["item_id"], round(r["score"], 3)) for r in leaks] == [(1, 5, 0.7)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d")], "item_id long, text string")
