@@ -16,13 +16,25 @@ from admart.sources.tables import ensure_checkpoint_dir
 
 #: Rows of a shard sorted by one task, on average.
 ROWS_AT_ONCE = 1_000_000
-#: Above this total, numpy draws no hypergeometric numbers; a rounded normal draw then differs from them by less than can be told.
+#: From this total on, numpy draws no hypergeometric numbers; large counts then come from a rounded normal draw.
 EXACT_TOTAL = 10**9
+#: Rows a shard, on average, below which a normal draw would be too coarse, so that rows are drawn one by one.
+FEW = 100
+
+
+def _row_by_row(rng: np.random.Generator, left: np.ndarray, n: int) -> np.ndarray:
+    """Where ``n`` rows go that take different places at random among those ``left`` in the shards."""
+    ends, places = np.cumsum(left), np.zeros(0, np.int64)
+    while len(places) < n:
+        places = np.unique(np.append(places, rng.integers(0, ends[-1], n - len(places))))
+    return np.bincount(np.searchsorted(ends, places, "right"), minlength=len(left))
 
 
 def _drawn(rng: np.random.Generator, left: np.ndarray, n: int) -> np.ndarray:
     """How many of ``n`` rows go to each shard, given the room that is ``left`` in each."""
     out, room = np.zeros(len(left), np.int64), int(left.sum())
+    if room >= EXACT_TOTAL and min(n, room - n) < FEW * len(left):
+        return _row_by_row(rng, left, n) if n <= room - n else left - _row_by_row(rng, left, room - n)
     for i, good in enumerate(left.tolist()):
         bad = room - good
         if room < EXACT_TOTAL:
