@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.llm import decontamination, jaccard_join, near_vectors, pieces, secrets, sharding, token_files, toxicity, url_filter, warc
+from admart.llm import (
+    class_model,
+    decontamination,
+    fill_in_middle,
+    jaccard_join,
+    manifest,
+    near_vectors,
+    pieces,
+    secrets,
+    sharding,
+    token_files,
+    toxicity,
+    url_filter,
+    warc,
+)
 from admart.sources.tables import table_path, warehouse_dir
 
 
@@ -93,3 +107,37 @@ def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
 def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings within each label."""
     return near_vectors.near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def document_middles(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut between lines and rearranged, with checksums of the result and of the text rebuilt from it."""
+    found = fill_in_middle.rearrange(_table(spark, root, "documents"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of every document under a class model and under word frequencies alone.
+
+    Documents whose key has a CRC-32 of 2 modulo 7 are held out of training.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    found = class_model.score_texts(_table(spark, root, "documents").select("doc_id", "text", (~held_out).alias("trained")), "trained")
+    return found.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The hash tree of all documents by language, and whether each row still leads to its root.
+
+    One row in seven is checked with a wrong character count, which has to show.
+    """
+    docs = _table(spark, root, "documents")
+    leaf = lambda n_chars: manifest.row_hash("doc_id", "source", "lang", n_chars, "text")
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    hashed = docs.select("doc_id", "lang", leaf("n_chars").alias("leaf"), F.when(altered, leaf(F.col("n_chars").cast("long") + 1)).alias("altered"))
+    found = manifest.with_proofs(hashed).withColumn("folded_root", manifest.folded(F.coalesce("altered", "leaf")))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(), 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )

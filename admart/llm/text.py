@@ -36,13 +36,18 @@ _MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE_VALUES = mixed(_FOLD.astype(np.uint64) + np.uint64(1))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
-    """The batches cut into parts with about SLICE_BYTES of text in a column, or one longer text."""
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return _SPACE[data]
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: int | str, bytes_each: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into parts with about ``bytes_each`` of text in a column, or one longer text."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 16)
         at = 0
         while at < len(batch):
-            end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + SLICE_BYTES)))
+            end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + bytes_each)))
             yield batch.slice(at, end - at)
             at = end
 
