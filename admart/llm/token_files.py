@@ -24,61 +24,78 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from admart.llm.text import mixed, slices
+from admart.llm.text import mixed, slices, text_bytes
 from admart.sources.tables import ensure_checkpoint_dir
 
-#: Parts of texts that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Bytes of text parts that a worker remembers before it starts afresh.
+REMEMBERED = 1 << 24
+#: Parts encoded in one call, which bounds the result objects held at once.
+PARTS_AT_ONCE = 1000
 #: Keys in one bucket of the index, on average.
-BUCKET = 100_000
+BUCKET = 20_000
 
+# First bytes of the multi-byte characters among which Unicode has white space.
+_MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
-class Encoder(dict):
-    """Encodes texts part by part, cut before single spaces, and remembers the ids of each part."""
+
+def _parts(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before single spaces between two characters other than white space, and the range of each text's parts.
+
+    Where a neighbour might be white space outside ASCII, nothing is cut.
+    """
+    data, texts = text_bytes(column)
+    back = lambda k: np.concatenate([np.zeros(k, np.uint8), data])[: len(data)]
+    one, two, three = back(1), back(2), back(3)
+    letter_before = ((one > 32) & (one < 127)) | ((one > 127) & ((two > 0xC2) | ((two > 127) & (two < 0xC0) & (three > 0xE3))))
+    after = np.append(data[1:], np.uint8(0)) if len(data) else data
+    first = (data == 32) & letter_before & (after > 32) & (after != 127) & ~np.isin(after, _MAYBE_SPACE)
+    first[texts[1:][texts[1:] > 0] - 1] = False
+    first[texts[:-1][texts[:-1] < len(data)]] = True
+    starts = np.flatnonzero(first)
+    ends = np.append(starts, len(data)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))), np.searchsorted(starts, texts)
+
+
+class Encoder:
+    """Encodes texts part by part and remembers the ids of each part.
+
+    Only byte-level tokenizers that split at spaces by themselves encode parts
+    as they would the whole; with any other, a text is one part.
+    """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, rules = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
+        splits = rules.get("pre_tokenizer") or {}
+        plain = splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space") and not rules.get("normalizer")
+        self.in_parts = plain and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in rules.get("added_tokens", []))
         self.forget()
 
     def forget(self) -> None:
-        self.clear()
-        self.new: list[str] = []
-        self.ids, self.at = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def __missing__(self, part: str) -> int:
-        self[part] = number = len(self)
-        self.new.append(part)
-        return number
-
-    def learn(self) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch(self.new, add_special_tokens=False)]
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
-        self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(x) for x in found])])
-        self.new = []
-
-    @staticmethod
-    def parts(text: str) -> list[str]:
-        """The text cut before every single space between two characters other than white space."""
-        first, *rest = text.split(" ")
-        out = [first]
-        for part in rest:
-            if part and not part[0].isspace() and out[-1] and not out[-1][-1].isspace():
-                out.append(" " + part)
-            else:
-                out[-1] += " " + part
-        return out
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if len(self) > REMEMBERED:
+        self.known: dict[str, int] = {}
+        self.size, self.ids, self.at = 0, np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, parts: list[str]) -> None:
+        ids, counts = [self.ids], []
+        for i in range(0, len(parts), PARTS_AT_ONCE):
+            for found in self.tokenizer.encode_batch_fast(parts[i : i + PARTS_AT_ONCE], add_special_tokens=False):
+                ids.append(np.array(found.ids, np.uint32))
+                counts.append(len(ids[-1]))
+        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
+        self.ids, self.at = np.concatenate(ids), np.append(self.at, self.at[-1] + np.cumsum(counts, dtype=np.int64))
+        self.size += sum(map(len, parts))
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the place where each text's ids begin, then the end."""
+        if self.size > REMEMBERED:
             self.forget()
-        numbers = [np.fromiter(map(self.__getitem__, self.parts(t) if t else []), np.int64) for t in texts]
-        if self.new:
-            self.learn()
-        for number in numbers:
-            count = self.at[number + 1] - self.at[number]
-            before = np.cumsum(count) - count
-            yield self.ids[np.arange(count.sum()) + np.repeat(self.at[number] - before, count)]
+        parts, bounds = _parts(column) if self.in_parts else (column.fill_null(""), np.arange(len(column) + 1))
+        parts = parts.dictionary_encode()
+        names = parts.dictionary.to_pylist()
+        self._learn([name for name in names if name not in self.known])
+        number = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[parts.indices.to_numpy()]
+        count = self.at[number + 1] - self.at[number]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        return self.ids[np.arange(ends[-1]) + np.repeat(self.at[number] - ends[:-1], count)], ends[bounds]
 
 
 def id_bytes(tokenizer: str) -> int:
@@ -110,15 +127,15 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str =
         system, path = _open(folder)
         with system.open_output_stream(posixpath.join(path, name)) as out:
             for rows in slices(batches, 1):
-                turns, counts = [], []
-                for k, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1).to_pylist())):
+                turns, (ids, starts) = [], encoder.encode(rows.column(1))
+                for k in rows.column(0).to_pylist():
                     turn = turn + 1 if (k,) == last else 0
                     last = (k,)
-                    out.write(np.append(ids, end_id).astype(f"<u{size}").tobytes())
                     turns.append(turn)
-                    counts.append(len(ids) + 1)
+                out.write(np.insert(ids, starts[1:], end_id).astype(f"<u{size}").tobytes())
+                counts = np.diff(starts) + 1
                 places = at + np.cumsum(counts) - counts
-                at += sum(counts)
+                at += int(counts.sum())
                 columns = [rows.column(0), *(pa.array(x, pa.int64()) for x in (turns, places, counts)), pa.array([part] * len(rows)), pa.array([name] * len(rows))]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "turn", "at", "n", "part", "file"])
 
@@ -250,7 +267,8 @@ def look_up(keys: DataFrame, index: DataFrame, folder: str, size: int, key: str
                     )
 
     kind = keys.schema[key].dataType.simpleString()
-    asked = _hashed(keys.select(key, F.col("turn").cast("long")), key, buckets).join(index.withColumnRenamed("bucket", "_bucket"), "_bucket")
+    asked = _hashed(keys.select(key, F.col("turn").cast("long")), key, buckets).repartition(buckets, "_bucket")  # a bucket's file is read by one task
+    asked = asked.join(index.withColumnRenamed("bucket", "_bucket"), "_bucket")
     asked = asked.sortWithinPartitions("_bucket").select(key, "turn", "_hash", "index")
     return asked.mapInArrow(run, f"key {kind}, turn bigint, start bigint, ids binary").withColumnRenamed("key", key)
 

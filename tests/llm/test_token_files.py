@@ -29,14 +29,13 @@ def test_documents_are_found_by_key(spark, scratch_dir, tokenizer, monkeypatch):
         "plain words here", None, "", " ", "a  b", "a \n b", "tab\t x", " lead", "trail ", "it's we'll 12 3", "x  y", "a\x1c b", "\x1c c", "<|endoftext|> #", "é 漢 字 🙂", "d  e",
         "word " * 4000,
     ]
-    rows = [(i * 7 % 17, t) for i, t in enumerate(texts)] + [(3, "again"), (3, "again"), (None, "no key"), (None, "none")]
+    rows = [(i * 7 % 23, t) for i, t in enumerate(texts)] + [(3, "again"), (3, "again"), (None, "no key"), (None, "none")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS turn").repartition(4)
     places = token_files.write(docs, scratch_dir, tokenizer, 2).cache()
     index = token_files.build_index(places, scratch_dir)
     keys = places.select("doc_id", "turn").union(spark.createDataFrame([(99, 0), (3, 5)], "doc_id long, turn long"))
     found = token_files.look_up(keys, index, scratch_dir, 2).collect()
     plain = Tokenizer.from_str(tokenizer)
-    plain.encode_special_tokens = True
     want = sorted((-1 if k is None else k, [*plain.encode(t or "", add_special_tokens=False).ids, 2]) for k, t in rows)
     got = sorted((-1 if r["doc_id"] is None else r["doc_id"], np.frombuffer(r["ids"], "<u2").tolist()) for r in found)
     assert got == want
