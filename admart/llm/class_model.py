@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admart.llm.text import Words, is_space, mixed, slices, words_of
-from admart.sources.tables import ensure_checkpoint_dir
+from admart.sources.tables import ensure_checkpoint_dir, warehouse_dir
 
 CLASSES = 32
 #: Share of all tokens above which a word has a place of its own in the exchange.
@@ -34,7 +34,7 @@ FAMILIES = 4096
 #: Times that every word gets to move.
 ROUNDS = 3
 #: Text in one block of numbered texts.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 #: Stands for the end of a text, which also comes before its first word.
 END = 0x5851F42D4C957F2D
 
@@ -81,14 +81,14 @@ def _blocks(docs: DataFrame, trained: str, key: str, text: str) -> DataFrame:
                 "used": pa.array(used),
                 "lengths": pa.array(lengths, pa.int32()),
                 "words": pa.array(np.append(distinct, np.uint64(END)).view(np.int64)),
-                "counts": pa.array(counts, pa.int64()),
-                "families": pa.array(np.append(families, 0), pa.int32()),
+                "counts": pa.array(counts, pa.int32()),
+                "families": pa.array(np.append(families, 0), pa.int16()),
             }
             columns = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists.values()]
             yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_packed(ids, "<u4")]), *columns], ["block", "ids", *lists])
             block += 1
 
-    schema = f"block bigint, ids binary, keys array<{kind}>, used array<boolean>, lengths array<int>, words array<bigint>, counts array<bigint>, families array<int>"
+    schema = f"block bigint, ids binary, keys array<{kind}>, used array<boolean>, lengths array<int>, words array<bigint>, counts array<int>, families array<smallint>"
     return docs.select(key, text, F.coalesce(trained, F.lit(False))).mapInArrow(run, schema)
 
 
@@ -177,7 +177,9 @@ def score_texts(docs: DataFrame, trained: str, key: str = "doc_id", text: str =
     consist of their end. Without training texts both scores are 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    blocks = _blocks(docs, trained, key, text).checkpoint()
+    folder = warehouse_dir(docs.sparkSession, "numbered_texts")
+    _blocks(docs, trained, key, text).write.parquet(folder)
+    blocks = docs.sparkSession.read.parquet(folder)
     entry = blocks.select(F.explode(F.arrays_zip("words", "counts", "families")).alias("e")).where("e.counts > 0")
     vocabulary = entry.groupBy(F.col("e.words").alias("word")).agg(F.sum("e.counts").alias("n"), F.min("e.families").alias("family")).checkpoint()
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -203,19 +205,20 @@ def _scored(blocks: DataFrame, vocabulary: DataFrame, classes: Classes, once: np
     chance = (members + 1) / (tokens + CLASSES)
     follow = np.log10((pairs + CLASSES * chance) / (pairs.sum(1) + CLASSES)[:, None]) if tokens else 0 * pairs
     unseen = (np.bincount(classes.of, once, CLASSES) + 0.5) / (members + 1) if tokens else np.ones(CLASSES)
-    shared = blocks.sparkSession.sparkContext.broadcast((classes, follow, members, unseen))
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of = [pa.array([classes.of[classes.units(w, f)].astype(np.uint8).tobytes()]) for w, f in _rows([batch.select(["words", "families"])])]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.concat_arrays(of)], [*batch.schema.names[:-2], "of"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, follow, members, unseen = shared.value
-        for keys, used, lengths, ids, words, families, places, counts in _rows(batches):
-            n = np.zeros(len(words), np.int64)
+        for keys, used, lengths, ids, of, places, counts in _rows(batches):
+            of = np.frombuffer(of, np.uint8)
+            n = np.zeros(len(of), np.int64)
             if places is not None:
                 n[places] = counts
-            of = classes.of[classes.units(words, families)]
             within = np.where(n > 0, (1 - unseen[of]) * n / np.maximum(members[of], 1), unseen[of])
             ids = _unpacked(ids, int(lengths.sum()), "<u4")
-            after = of[ids]
-            starts = np.cumsum(lengths) - lengths
+            after, starts = of[ids], np.cumsum(lengths) - lengths
             base = np.log10((n + 1) / (tokens + distinct + 1))
             sums = [np.add.reduceat(x, starts) for x in ((n > 0).astype(np.int64)[ids], base[ids], follow[np.roll(after, 1), after] + np.log10(within)[ids])]
             columns = [keys, pa.array(used), pa.array(lengths, pa.int64()), pa.array(sums[0]), pa.array(np.full(len(used), tokens)), *map(pa.array, sums[1:])]
@@ -224,5 +227,7 @@ def _scored(blocks: DataFrame, vocabulary: DataFrame, classes: Classes, once: np
     names = ["key", "used", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     asked = blocks.select("block", F.posexplode("words").alias("place", "word"))
     known = asked.join(vocabulary.select("word", "n"), "word").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("found"))
-    rows = blocks.join(known, "block", "left").select("keys", "used", "lengths", "ids", "words", "families", "found.place", "found.n")
+    text = blocks.select("block", "keys", "used", "lengths", "ids", "words", "families")
+    text = text.mapInArrow(coded, f"block bigint, keys array<{kind}>, used array<boolean>, lengths array<int>, ids binary, of binary")
+    rows = text.join(known, "block", "left").select("keys", "used", "lengths", "ids", "of", "found.place", "found.n")
     return rows.mapInArrow(run, f"key {kind}, used boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
