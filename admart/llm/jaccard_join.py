@@ -11,7 +11,7 @@ two calls for.
 Large groups are first tied together by comparing each text with a few leaders.
 What remains is every candidate pair that no link joins yet: first the closest
 few of each text, then all pairs whose groups still differ, so no link between
-groups is missed.
+groups is missed. Short sketches first rule out most pairs, so few sets are sent.
 """
 
 from __future__ import annotations
@@ -53,6 +53,12 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def _sketch(numbers: np.ndarray) -> bytes:
+    """How many of a set's numbers fall into each of some bins, about one to two a bin."""
+    bits = max(3, len(numbers).bit_length() - 1)
+    return np.minimum(np.bincount((mixed(numbers) >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
 def _overview(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Two kinds of rows: each document with its set and size, and shingles often met, with how often."""
 
@@ -133,17 +139,49 @@ def _candidates(docs: DataFrame, text: str, order, shared) -> DataFrame:
                     prefix = numbers[:length]
                     places = np.flatnonzero(may_contain(shared.value, prefix))
                     if len(places) >= 1 + int(len(s) * PERCENT // 100 * 0.05):
-                        rows.append((own, len(s), needed, (len(s) - places).astype(np.int32), numbers.view(np.int64)))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "n", "needed", "rest", "shingles"])
+                        rows.append((own, len(s), needed, _sketch(numbers), (len(s) - places).astype(np.int32), numbers.view(np.int64)))
+            columns = list(zip(*rows)) or [()] * 6
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "n", "needed", "sketch", "rest", "shingles"])
 
-    kinds = "id bigint, n int, needed int, rest array<int>, shingles array<bigint>"
+    kinds = "id bigint, n int, needed int, sketch binary, rest array<int>, shingles array<bigint>"
     return docs.select(text).mapInArrow(run, kinds).dropDuplicates(["id"])
 
 
+def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of set ids whose sketches allow that their sets are alike.
+
+    In every bin two sets share at most the smaller of their counts, so no
+    pair of like sets is lost, and only sketches travel, not sets.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = np.zeros(len(batch), bool)
+            sizes = batch.column(2).to_numpy()
+            for i, both in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 1)))):
+                x, y = sorted((np.frombuffer(z, np.uint8) for z in both), key=len)
+                if len(y) > len(x):
+                    y = y.reshape(len(x), -1).sum(1)
+                same = int(np.minimum(x, y).sum())
+                keep[i] = 100 * same >= (sizes[i] - same) * PERCENT
+            yield pa.RecordBatch.from_arrays(batch.columns[3:], batch.schema.names[3:]).filter(pa.array(keep))
+
+    own = sets.select(F.col("id").alias("a"), F.col("sketch").alias("x"), F.col("n").alias("n_a"))
+    other = sets.select(F.col("id").alias("b"), F.col("sketch").alias("y"), F.col("n").alias("n_b"))
+    both = pairs.join(own, "a").join(other, "b").select("x", "y", (F.col("n_a") + F.col("n_b")).cast("long").alias("sizes"), *pairs.columns)
+    return both.mapInArrow(run, pairs.schema)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) of set ids whose sets are alike."""
+    """Those of the pairs (a, b) of set ids whose sets are alike; sets outside all pairs are not shuffled."""
+    wanted = pairs.sparkSession.sparkContext.broadcast(key_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_contain(wanted.value, batch.column(0).to_numpy().view(np.uint64))))
+
+    sets = sets.select("id", "shingles").mapInArrow(run, "id bigint, shingles array<bigint>")
     own = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     both = pairs.join(own, "a").join(other, "b").withColumn("same", F.size(F.array_intersect("x", "y")))
@@ -166,7 +204,7 @@ def _groups(links: DataFrame) -> DataFrame:
 def _postings(sets: DataFrame) -> DataFrame:
     """A row for each prefix shingle of each set that others may hold."""
     rows = sets.withColumn("at", F.transform("rest", lambda r: F.struct(F.get("shingles", F.col("n") - r).alias("shingle"), r.alias("rest"))))
-    rows = rows.select(*[c for c in sets.columns if c not in ("rest", "shingles")], F.posexplode("at").alias("before", "at"))
+    rows = rows.select(*[c for c in sets.columns if c not in ("sketch", "rest", "shingles")], F.posexplode("at").alias("before", "at"))
     return rows.select("*", "at.*").drop("at")
 
 
@@ -245,10 +283,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     order = spark.sparkContext.broadcast(_Order(counts.where(F.col("n") > total * FREQUENT_SHARE).toArrow(), total))
     shared = spark.sparkContext.broadcast(key_filter(_prefix_counts(docs, text, order), "shingle"))
     sets = _candidates(docs, text, order, shared).checkpoint()
-    groups = _groups(_linked(_leader_pairs(_postings(sets)), sets).checkpoint())
+    groups = _groups(_linked(_close(_leader_pairs(_postings(sets)), sets).checkpoint(), sets).checkpoint())
     own = F.coalesce("grp", "id").alias("grp")
-    grouped = sets.drop("shingles").join(groups, "id", "left").select("id", own)
-    pairs = _remaining_pairs(_postings(sets.join(groups, "id", "left").withColumn("grp", own))).checkpoint()
+    grouped = sets.select("id").join(groups, "id", "left").select("id", own)
+    pairs = _close(_remaining_pairs(_postings(sets.drop("sketch").join(groups, "id", "left").withColumn("grp", own))), sets).checkpoint()
     for chosen in (f"place <= {LEADERS}", "true"):
         joined = connected_components(_linked(pairs.where(chosen), sets), "grp", "grp_b").withColumnsRenamed({"node": "grp", "component": "whole"}).checkpoint()
         grouped = _renamed(grouped, joined, "grp").checkpoint()
