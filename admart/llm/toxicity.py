@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admart.llm.text import Words, slices, words_of
+from admart.sources.tables import ensure_checkpoint_dir
 
 WINDOW, STRIDE, HIDDEN, INPUTS = 24, 12, 8, 3
 #: Windows read side by side.
@@ -167,35 +168,53 @@ def _steps(x: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return x[np.where(at < end, at, len(x) - 1)]
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 4, steps: int = 150) -> Network:
-    """Fit a network on texts labelled 1 (toxic) or 0.
+def _held(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """How many texts of each label hold each word and each run: (words or runs, label, bucket)."""
+    words, out = words_of(texts), np.zeros((2, 2, 1 << BUCKET_BITS), np.int32)
+    for table, (buckets, cut) in zip(out, _lists(words)):
+        for y, i, j in zip(toxic, cut, cut[1:]):
+            table[int(y), np.unique(buckets[i:j])] += 1
+    return out
+
+
+def _lists(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The buckets of words and of runs, each with the places where texts begin, then the end."""
+    of_words, of_runs = _buckets(words)
+    return [(of_words, words.bounds), (of_runs, np.append(words.starts, len(words.data))[words.bounds])]
+
+
+def _own_inputs(texts: pa.Array, toxic: np.ndarray, held: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Network inputs of labelled texts, whose own words do not count, and the range of each text's words."""
+    words, figures = words_of(texts), []
+    for table, (b, cut) in zip(held, lists := _lists(words)):
+        own_text = [_evidence(table[1][b[i:j]] - y, table[0][b[i:j]] - (1 - y), share) for y, i, j in zip(toxic.astype(np.float32), cut, cut[1:])]
+        figures.append(np.concatenate(own_text))
+    of_runs, first = lists[1][0], lists[1][1][0]
+    figures[1][of_runs[first:] == 0] = 0
+    return _inputs(words, figures[0], np.concatenate([np.zeros(first, np.float32), figures[1]])), words.bounds
+
+
+def fit(texts: pa.Array, toxic: np.ndarray) -> Network:
+    """Fit a network on texts labelled 1 (toxic) or 0."""
+    share = float(np.mean(toxic)) if len(toxic) else 0.0
+    if not 0 < share < 1:
+        return Network()
+    held = _held(texts, toxic)
+    return _trained(held, *_own_inputs(texts, toxic, held, share), toxic, share)
+
+
+def _trained(held: np.ndarray, x: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, share: float, rounds: int = 4, steps: int = 150) -> Network:
+    """The network fitted on the inputs of labelled texts.
 
     A label says that something in the text is toxic, not where. Each round
     learns from the window of each text that scores highest so far, at first
     the one with the largest inputs. While fitting, a text's own words do not
     count towards their figures, as those of a new text would not.
     """
-    model, share = Network(), float(np.mean(toxic)) if len(toxic) else 0.0
-    if not 0 < share < 1:
-        return model
-    words = words_of(texts)
-    of_words, of_runs = _buckets(words)
-    ends = np.append(words.starts, len(words.data))[words.bounds]
-    held = [np.zeros((2, 1 << BUCKET_BITS), np.float32) for _ in range(2)]
-    own = [[np.unique(b[i:j]) for i, j in zip(cut, cut[1:])] for b, cut in ((of_words, words.bounds), (of_runs, ends))]
-    for table, lists in zip(held, own):
-        for y, buckets in zip(toxic, lists):
-            table[int(y), buckets] += 1
-    figures = []
-    for table, b, cut in zip(held, (of_words, of_runs), (words.bounds, ends)):
-        own_text = [_evidence(table[1][b[i:j]] - y, table[0][b[i:j]] - (1 - y), share) for y, i, j in zip(toxic.astype(np.float32), cut, cut[1:])]
-        figures.append(np.concatenate(own_text))
-    figures[1][of_runs[ends[0] :] == 0] = 0
-    lead = np.zeros(ends[0], np.float32)
-    x = _inputs(words, figures[0], np.concatenate([lead, figures[1]]))
-    model.words, model.runs = (_evidence(table[1], table[0], share) for table in held)
+    model = Network()
+    model.words, model.runs = (_evidence(table[1].astype(np.float32), table[0].astype(np.float32), share) for table in held)
     model.runs[0] = 0
-    start, end, first = _windows(words.bounds)
+    start, end, first = _windows(bounds)
     sums = np.concatenate([[0], np.cumsum(np.maximum(x[:, :2], 0).sum(1))])
     best = sums[np.minimum(start + WINDOW, end)] - sums[start]
     rng, moments = np.random.default_rng(5), {}
@@ -217,15 +236,43 @@ def fit_on(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str =
 
     About FIT_TEXTS keys of each label are drawn by a hash of the key, and
     texts longer than FIT_CHARS are passed over, so the sample is equally
-    small for any table.
+    small for any table. Executors read the texts; only figures reach the
+    Spark driver.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     marked = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(label).cast("int").alias("mark"))
     count = {r[0]: r[1] for r in marked.groupBy("mark").count().collect()}
     share = F.when(F.col("mark") == 1, FIT_TEXTS / count.get(1, 1)).otherwise(FIT_TEXTS / count.get(0, 1))
     drawn = marked.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000).groupBy(key).agg(F.max("mark").alias("mark"))
     rows = docs.where(F.length(text) <= FIT_CHARS).select(key, F.col(text).alias("text")).join(F.broadcast(drawn), key)
-    found = rows.groupBy(F.xxhash64("text").alias("h")).agg(F.first("text").alias("text"), F.max("mark").alias("mark")).orderBy("h").toArrow()
-    return fit(found["text"].combine_chunks(), found["mark"].to_numpy().astype(np.int64))
+    found = rows.groupBy(F.xxhash64("text").alias("h")).agg(F.first("text").alias("text"), F.max("mark").alias("mark")).checkpoint()
+    toxic, texts = found.agg(F.sum("mark"), F.count(F.lit(1))).first()
+    if not toxic or toxic == texts:
+        return Network()
+    marks = lambda batch: batch.column("mark").to_numpy().astype(np.int64)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((_held(batch.column("text"), marks(batch)) for batch in slices(batches, "text")), np.zeros((2, 2, 1 << BUCKET_BITS), np.int32)).ravel()
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(total[cells])], ["cell", "n"])
+
+    cells = found.mapInArrow(counted, "cell int, n int").groupBy("cell").agg(F.sum("n").cast("int").alias("n")).toArrow()
+    held = np.zeros(4 << BUCKET_BITS, np.int32)
+    held[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    held = held.reshape(2, 2, -1)
+    shared = docs.sparkSession.sparkContext.broadcast((held, toxic / texts))
+
+    def figured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            x, bounds = _own_inputs(batch.column("text"), marks(batch), *shared.value)
+            own = [x[i:j].astype(np.float16).tobytes() for i, j in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("h"), batch.column("mark"), pa.array(own, pa.binary())], ["h", "mark", "x"])
+
+    sample = found.mapInArrow(figured, "h bigint, mark int, x binary").orderBy("h").toArrow()
+    own = [np.frombuffer(x.as_buffer() or b"", np.float16).reshape(-1, INPUTS) for x in sample["x"]]
+    bounds = np.concatenate([[0], np.cumsum([len(x) for x in own])])
+    x = np.concatenate([*own, np.zeros((1, INPUTS), np.float16)]).astype(np.float32)
+    return _trained(held, x, bounds, sample["mark"].to_numpy().astype(np.int64), toxic / texts)
 
 
 def with_scores(docs: DataFrame, model: Network, text: str = "text", score: str = "toxicity") -> DataFrame:
