@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from tokenizers import Tokenizer
 from admart.llm.text import mixed, slices, text_bytes
 from admart.sources.tables import ensure_checkpoint_dir
 
-#: Bytes of text parts that a worker remembers before it starts afresh.
-REMEMBERED = 1 << 24
+#: Text parts that a worker remembers before it starts afresh, and characters in them.
+REMEMBERED, REMEMBERED_CHARS = 300_000, 1 << 23
 #: Parts encoded in one call, which bounds the result objects held at once.
 PARTS_AT_ONCE = 1000
 #: Keys in one bucket of the index, on average.
@@ -68,25 +69,40 @@ class Encoder:
         splits = rules.get("pre_tokenizer") or {}
         plain = splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space") and not rules.get("normalizer")
         self.in_parts = plain and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in rules.get("added_tokens", []))
+        names = self.tokenizer.get_vocab(with_added_tokens=True) if self.in_parts else {}
+        self.spaced = np.zeros(max(names.values(), default=0) + 1, bool)
+        self.spaced[[i for name, i in names.items() if name.startswith("\u0120")]] = True  # how byte-level vocabularies write a space
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.size, self.ids, self.at = 0, np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encoded(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts end to end, and how many each has.
+
+        Parts whose only space comes first are encoded as one text, which is
+        faster: the ids that begin with a space tell where each part begins.
+        """
+        if self.in_parts and all(p[0] == " " and p.count(" ") == 1 and not p[-1].isspace() for p in parts):
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(parts)], add_special_tokens=False)[0].ids, np.uint32)
+            starts = np.flatnonzero(self.spaced[ids])
+            if len(starts) == len(parts):
+                return ids, np.diff(np.append(starts, len(ids)))
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
+
     def _learn(self, parts: list[str]) -> None:
-        ids, counts = [self.ids], []
-        for i in range(0, len(parts), PARTS_AT_ONCE):
-            for found in self.tokenizer.encode_batch_fast(parts[i : i + PARTS_AT_ONCE], add_special_tokens=False):
-                ids.append(np.array(found.ids, np.uint32))
-                counts.append(len(ids[-1]))
+        parts.sort(key=lambda p: p[:1] != " " or p.count(" ") > 1 or p[-1].isspace())
+        found = [self._encoded(parts[i : i + PARTS_AT_ONCE]) for i in range(0, len(parts), PARTS_AT_ONCE)]
         self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
-        self.ids, self.at = np.concatenate(ids), np.append(self.at, self.at[-1] + np.cumsum(counts, dtype=np.int64))
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
+        self.at = np.append(self.at, self.at[-1] + np.cumsum(np.concatenate([np.zeros(0, np.int64), *(n for _, n in found)])))
         self.size += sum(map(len, parts))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the place where each text's ids begin, then the end."""
-        if self.size > REMEMBERED:
+        if len(self.known) > REMEMBERED or self.size > REMEMBERED_CHARS:
             self.forget()
         parts, bounds = _parts(column) if self.in_parts else (column.fill_null(""), np.arange(len(column) + 1))
         parts = parts.dictionary_encode()
