@@ -34,7 +34,7 @@ FAMILIES = 4096
 #: Times that every word gets to move.
 ROUNDS = 3
 #: Text in one block of numbered texts.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: Stands for the end of a text, which also comes before its first word.
 END = 0x5851F42D4C957F2D
 
@@ -87,6 +87,8 @@ def _blocks(docs: DataFrame, trained: str, key: str, text: str) -> DataFrame:
             columns = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists.values()]
             yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_packed(ids, "<u4")]), *columns], ["block", "ids", *lists])
             block += 1
+            del rows, words, ids, distinct, first, families, counts, lists, columns  # a worker waits here while Spark writes
+            pa.default_memory_pool().release_unused()
 
     schema = f"block bigint, ids binary, keys array<{kind}>, used array<boolean>, lengths array<int>, words array<bigint>, counts array<int>, families array<smallint>"
     return docs.select(key, text, F.coalesce(trained, F.lit(False))).mapInArrow(run, schema)
