@@ -128,7 +128,7 @@ def named_queries() -> dict:
         n: f
         for n, f in inspect.getmembers(queries, inspect.isfunction)
         if not n.startswith("_") and f.__module__ == queries.__name__
-        and list(inspect.signature(f).parameters) == ["spark", "root"]
+        and [p.name for p in inspect.signature(f).parameters.values() if p.default is p.empty] == ["spark", "root"]
     }
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from admart.codes import AGE_BANDS, NO_BAND
 
 
-def age_band(age: Column | str, bands=AGE_BANDS) -> Column:
+def age_band(age: Column | str, bands=AGE_BANDS, text: bool = True) -> Column:
     """Band code of an integer age; the empty string outside every band or for NULL.
 
     String input must be an integer text; anything else ('abc', '18.5')
-    gets the empty band.
+    gets the empty band. ``text=False`` spares integer columns that check.
     """
     c = F.col(age) if isinstance(age, str) else age
-    n = F.when(c.cast("string").rlike("^-?[0-9]+\\z"), c.try_cast("int"))
+    n = F.when(c.cast("string").rlike("^-?[0-9]+\\z"), c.try_cast("int")) if text else c
     expr = None
     for code, _, lo, hi in bands:
         cond = n.between(lo, hi)
@@ -31,7 +31,7 @@ def age_band_sql_body(arg: str = "age", bands=AGE_BANDS) -> str:
     """
     n = f"try_cast({arg} AS INT)"
     whens = " ".join(f"WHEN {n} BETWEEN {lo} AND {hi} THEN '{code}'" for code, _, lo, hi in bands)
-    return f"CASE WHEN {arg} RLIKE '^-?[0-9]+$' THEN CASE {whens} ELSE '{NO_BAND}' END ELSE '{NO_BAND}' END"
+    return f"CASE WHEN {arg} RLIKE '^-?[0-9]+\\\\z' THEN CASE {whens} ELSE '{NO_BAND}' END ELSE '{NO_BAND}' END"
 
 
 def register_age_band(spark: SparkSession, name: str = "age_band", bands=AGE_BANDS) -> str:

@@ -258,3 +258,16 @@ def registration_rate_by_band(sessions: DataFrame, as_of_year: int | None = None
         F.count(F.when(F.col("registered"), F.lit(1))).alias("registered"),
     )
     return out.withColumn("rate", F.col("registered") / F.col("sessions"))
+
+
+def source_overlap(detail: DataFrame) -> DataFrame:
+    """How many devices were targeted through exactly which set of sources.
+
+    A device's set holds each source once, however many rows it has, and is
+    built from partial sets of each task. The share is taken over one row for
+    each set that occurs.
+    """
+    rows = detail.where(F.col("device_num").isNotNull() & F.col("sources").isNotNull())
+    sets = rows.groupBy("device_num").agg(F.sort_array(F.collect_set("sources")).alias("source_set"))
+    counts = sets.groupBy("source_set").agg(F.count(F.lit(1)).alias("devices"))
+    return counts.withColumn("share", F.col("devices") / F.sum("devices").over(Window.partitionBy()))

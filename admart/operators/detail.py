@@ -126,7 +126,7 @@ def mart_input(detail: DataFrame) -> DataFrame:
         "channels",
         "device_type",
         "device_num",
-        age_band("age").alias("age_range"),
+        age_band("age", text=False).alias("age_range"),
         "gender",
         "area_code",
         DAY,

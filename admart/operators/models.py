@@ -23,6 +23,7 @@ from admart.functions.payload import payload_field
 from admart.operators.common import DAY
 from admart.operators.audience import LAST, time_key
 from admart.operators.detail import as_of
+from admart.sources.tables import ensure_checkpoint_dir
 
 CLICK_FEATURES = ["sources", "channels", "device_type", "age_range", "gender", "area_code", "hour"]
 # L2 strength of the click model; 0.05 scored the latest week at least as well
@@ -93,7 +94,7 @@ def click_propensity(sessions: DataFrame, score_from_day: str, as_of_year: int |
 
     Categorical features are one-hot encoded with unseen and NULL values
     mapped to a reserved slot; a regularised logistic regression gives the
-    click probability.
+    click probability, 0.5 where there are no earlier impressions.
     """
     data = impressed_sessions(sessions, as_of_year)
     filled = data.select(
@@ -102,8 +103,12 @@ def click_propensity(sessions: DataFrame, score_from_day: str, as_of_year: int |
         "label",
         *[category(c).alias(c) for c in CLICK_FEATURES],
     )
+    ensure_checkpoint_dir(sessions.sparkSession)
+    filled = filled.checkpoint()  # read by every stage of the pipeline and again for scoring
     train = filled.where(F.col(DAY) < score_from_day)
     test = filled.where(F.col(DAY) >= score_from_day)
+    if train.isEmpty():
+        return test.select("release_session", DAY, "label", F.lit(0.5).alias("probability"))
     indexed = [f"{c}__i" for c in CLICK_FEATURES]
     encoded = [f"{c}__v" for c in CLICK_FEATURES]
     pipeline = Pipeline(
@@ -151,6 +156,13 @@ BEHAVIOR_FEATURES = [
 ]
 
 
+CLICK_SCORES = f"release_session string, {DAY} string, label int, probability double"
+CLUSTERED_DEVICES = (
+    "device_num string, cluster int, bot_like boolean, cluster_bot_share double, rows bigint, sessions bigint, active_days bigint, "
+    "distinct_sources bigint, rows_per_day double, night_share double, " + ", ".join(f"stage_{code}_share double" for code in STAGE_CODES)
+)
+
+
 def device_behavior_clusters(sessions: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means clusters of devices by delivery behaviour, with bot-like devices flagged.
 
@@ -171,7 +183,10 @@ def device_behavior_clusters(sessions: DataFrame, k: int = 4, seed: int = 7) ->
         F.log1p(F.col("rows") / F.col("active_days")).alias("log_rows_per_day"),
     )
     # A fixed layout of the device rows makes the seeded k-means repeatable.
-    feats = feats.repartition("device_num").sortWithinPartitions("device_num")
+    ensure_checkpoint_dir(sessions.sparkSession)
+    feats = feats.repartition("device_num").sortWithinPartitions("device_num").checkpoint()  # read by every fit and again at the end
+    if feats.isEmpty():
+        return sessions.sparkSession.createDataFrame([], CLUSTERED_DEVICES)
     assembled = VectorAssembler(inputCols=BEHAVIOR_FEATURES, outputCol="raw", handleInvalid="keep").transform(
         feats.fillna(0.0, subset=BEHAVIOR_FEATURES)
     )

@@ -13,17 +13,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from admart import schemas
 from admart.functions.bands import register_age_band
-from admart.operators import approx, audience, identity, models, requests
+from admart.operators import approx, attribution, audience, churn, identity, models, repair, requests
 from admart.operators import detail as detail_ops
 from admart.operators import engagement, marts
 from admart.operators import sessions as session_ops
-from admart.plans import action_jobs, raw_layer, release_jobs
-from admart.plans.days import data_day_span, last_days
+from admart.plans import action_jobs, catalog_jobs, erasure, profile_history, raw_layer, release_jobs, request_queue
+from admart.plans.days import data_day_span, days_present, last_days
+from admart.functions.payload import payload_field
 from admart.sources import tables
-from admart.sources.sinks import read_if_written
+from admart.sources.catalog import create_table, replace_days
+from admart.sources.sinks import overwrite_days, read_if_written
 from admart.sources.tables import table_path, warehouse_dir
 from admart.streaming import jobs as stream_jobs
 from admart.streaming.sources import read_stream
@@ -45,23 +48,11 @@ def _scores(spark: SparkSession, root: str) -> DataFrame:
     return engagement.user_scores(_scored(spark, root))
 
 
-def _span(df: DataFrame) -> tuple[str, str]:
-    span = data_day_span(df)
-    if span is None:
-        raise ValueError("the input holds no rows")
-    return span
-
-
 def _empty(spark: SparkSession, schema) -> DataFrame:
     """An empty table with ``schema``: what a job returns when it wrote no day."""
     return spark.createDataFrame([], schema)
 
 
-def _last_day(df: DataFrame) -> str:
-    """The latest day key of ``df``."""
-    return last_days(_span(df)[1], 1)[0]
-
-
 # Ad-delivery jobs ---------------------------------------------------------
 
 
@@ -107,6 +98,86 @@ def release_backfill(spark: SparkSession, root: str) -> DataFrame:
     return release_jobs.release_backfill(spark, sessions, wh, span[0], span[1])
 
 
+def catalog_warehouse_refresh(
+    spark: SparkSession, root: str, begin_day: str = "20260610", end_day: str = "20260617", as_of_year: int | None = None
+) -> DataFrame:
+    """Catalog tables built from all raw rows, then corrected and refreshed for some days; both marts as stored."""
+    folder = warehouse_dir(spark, "catalog")
+    database = f"admart_{os.path.basename(folder)}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    names = catalog_jobs.ReleaseTables(*(f"{database}.{t}" for t in ("release_sessions", "customer_detail", "channel_mart", "demographic_mart")))
+    for name, schema in zip(names, (schemas.RAW_SESSIONS, schemas.CUSTOMER_DETAIL, schemas.CHANNEL_MART, schemas.DEMOGRAPHIC_MART)):
+        create_table(spark, name, schema)
+    sessions = tables.sessions(spark, root)
+    replace_days(sessions, names.raw, days_present(sessions), schemas.RAW_SESSIONS)
+    span = data_day_span(sessions)
+    if span:
+        catalog_jobs.refresh(spark, names, *span, as_of_year)
+    catalog_jobs.drop_repeated_rows(spark, names, begin_day, end_day)
+    catalog_jobs.refresh(spark, names, begin_day, end_day, as_of_year)
+    return catalog_jobs.both_marts(spark, names)
+
+
+def run_job_requests(spark: SparkSession, root: str) -> DataFrame:
+    """All queued job requests carried out: rows stored per job, day and table."""
+    wh = warehouse_dir(spark, "job_requests")
+    return request_queue.run_requests(
+        tables.job_requests(spark, root), tables.sessions(spark, root), tables.actions(spark, root), wh, f"{wh}/finished_runs"
+    )
+
+
+def erase_person(spark: SparkSession, root: str) -> DataFrame:
+    """The person with the most raw rows erased from raw table, detail and marts: rows per table and day before and after."""
+    wh = warehouse_dir(spark, "erasure")
+    sessions = tables.sessions(spark, root)
+    raw_layer.load_raw_sessions(spark, table_path(root, "release_sessions"), release_jobs.table_dir(wh, erasure.RAW))
+    release_jobs.run_mart_job(spark, wh, release_jobs.run_detail_job(sessions, wh, None, None))
+    people = sessions.select(payload_field("exts", "idcard").alias("id")).where(F.col("id").rlike("^[0-9]{17}[0-9X]\\z"))
+    first = people.groupBy("id").count().orderBy(F.desc("count"), "id").first()
+    if first is None:
+        return _empty(spark, "table_name string, bdp_day string, rows_before bigint, rows_after bigint")
+    return erasure.erase_person(spark, wh, first["id"])
+
+
+def repair_session_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw session rows with gaps filled from their session, written by day; the table as stored."""
+    sessions, path = tables.sessions(spark, root), warehouse_dir(spark, "repaired_sessions")
+    overwrite_days(repair.repair_session_rows(sessions), path, schemas.RAW_SESSIONS)
+    return read_if_written(spark, path, schemas.RAW_SESSIONS)
+
+
+def device_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of unchanged device profiles: all days but the latest written at once, then the latest added."""
+    detail, path = _detail(spark, root), warehouse_dir(spark, "device_profiles")
+    span = data_day_span(detail)
+    if span:
+        last = last_days(span[1], 1)[0]
+        earlier = profile_history.daily_profiles(detail.where(F.col("bdp_day") < last))
+        profile_history.write_history(profile_history.device_profile_history(earlier), path)
+        profile_history.add_day(spark, path, detail, last)
+    return profile_history.read_history(spark, path)
+
+
+def registration_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations credited to the sources and channels of first, last and all clicks."""
+    return attribution.registration_attribution(tables.sessions(spark, root))
+
+
+def creative_click_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Per source and creative, the click-through rate against that of the source's other creatives."""
+    return attribution.creative_click_lift(tables.sessions(spark, root))
+
+
+def source_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Devices by the exact set of sources that targeted them."""
+    return audience.source_overlap(_detail(spark, root))
+
+
+def user_churn_risk(spark: SparkSession, root: str, cutoff: str = "20260624") -> DataFrame:
+    """Per user, the probability of no action in the week from a cutoff day, and what happened."""
+    return churn.user_churn_risk(tables.actions(spark, root), cutoff)
+
+
 def channel_mart_plan(spark: SparkSession, root: str) -> DataFrame:
     """The channel mart computed in one plan, without writing the detail first."""
     return marts.channel_mart(detail_ops.mart_input(detail_ops.customer_detail(tables.sessions(spark, root))))
@@ -251,14 +322,17 @@ def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def detail_preview(spark: SparkSession, root: str) -> DataFrame:
     """Ten customer detail rows of the latest day, for checking by eye."""
     s = tables.sessions(spark, root)
-    return raw_layer.detail_preview(s, _last_day(s))
+    span = data_day_span(s)
+    return raw_layer.detail_preview(s, last_days(span[1], 1)[0]) if span else _empty(spark, schemas.CUSTOMER_DETAIL)
 
 
 def detail_append(spark: SparkSession, root: str) -> DataFrame:
     """Detail of all earlier days written, then the latest day appended once."""
     s = tables.sessions(spark, root)
-    first, end = _span(s)
-    day = last_days(end, 1)[0]
+    span = data_day_span(s)
+    if span is None:
+        return _empty(spark, schemas.CUSTOMER_DETAIL)
+    first, day = span[0], last_days(span[1], 1)[0]
     warehouse = warehouse_dir(spark, "detail_append")
     if first < day:
         release_jobs.run_detail_job(s, warehouse, first, day)
@@ -366,8 +440,8 @@ def device_identity_components(spark: SparkSession, root: str) -> DataFrame:
 def click_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Click probability of the latest week's impressions, learned from earlier weeks."""
     s = tables.sessions(spark, root)
-    score_from = last_days(_span(s)[1], 7)[0]
-    return models.click_propensity(s, score_from)
+    span = data_day_span(s)
+    return models.click_propensity(s, last_days(span[1], 7)[0]) if span else _empty(spark, models.CLICK_SCORES)
 
 
 def device_behavior_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -385,7 +459,8 @@ def raw_day_dedup_rewrite(spark: SparkSession, root: str) -> DataFrame:
     """Raw table loaded, then its latest day rewritten without repeated rows."""
     path = os.path.join(warehouse_dir(spark, "raw_day_dedup_rewrite"), "release_sessions")
     loaded = raw_layer.load_raw_sessions(spark, table_path(root, "release_sessions"), path)
-    return raw_layer.rewrite_day_deduplicated(spark, path, _last_day(loaded))
+    span = data_day_span(loaded)
+    return raw_layer.rewrite_day_deduplicated(spark, path, last_days(span[1], 1)[0]) if span else loaded
 
 
 # User-action reports ----------------------------------------------------------

@@ -44,6 +44,13 @@ def overwrite_days(df: DataFrame, path: str, schema: T.StructType) -> None:
     )
 
 
+def clear_days(spark: SparkSession, path: str, schema: T.StructType, days: list[str]) -> None:
+    """Leave ``days`` of the table without rows, which a dynamic overwrite cannot do; other days are untouched."""
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != DAY]))
+    for day in days:
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{DAY}={day}")
+
+
 def append_table(df: DataFrame, path: str, schema: T.StructType, partitioned: bool = True) -> None:
     """Append rows; existing files are never rewritten."""
     data = _aligned(df, schema)

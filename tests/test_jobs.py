@@ -253,3 +253,18 @@ def test_job_queries_on_inputs_without_rows(spark, scratch_dir):
     for name in ("customer_detail", "channel_mart", "demographic_mart", "scored_actions", "user_scores"):
         assert getattr(queries, name)(spark, root).count() == 0, name
     assert queries.action_backfill(spark, root).count() == 0
+
+
+def test_queries_on_empty_raw_tables_return_no_rows(spark, scratch_dir):
+    from admart.plans import queries
+    from admart.sources.tables import table_path
+
+    root = os.path.join(scratch_dir, "raw")
+    for name in ("release_sessions", "user_actions", "job_requests"):
+        spark.createDataFrame([], schemas.BY_NAME[name]).write.parquet(table_path(root, name))
+    for name in (
+        "detail_preview", "detail_append", "raw_day_dedup_rewrite", "click_propensity", "device_behavior_clusters", "catalog_warehouse_refresh",
+        "run_job_requests", "erase_person", "repair_session_rows", "device_profile_history", "registration_attribution", "source_overlap",
+        "creative_click_lift", "user_churn_risk",
+    ):
+        assert getattr(queries, name)(spark, root).count() == 0, name
