@@ -100,8 +100,8 @@ def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
         tokenizer = file.read()
     folder, size = warehouse_dir(spark, "tokens"), token_files.id_bytes(tokenizer)
     places = token_files.write(_table(spark, root, "documents"), folder, tokenizer, end_id=2)
-    found = token_files.look_up(places, token_files.build_index(places, folder), folder, size)
-    return token_files.with_checksums(found, size).select("doc_id", "start", "n_tokens", "ids_crc32")
+    found = token_files.look_up(places, token_files.build_index(places, folder), folder, size, checksums=True)
+    return found.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def vector_groups(spark: SparkSession, root: str) -> DataFrame:

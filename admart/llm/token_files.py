@@ -30,6 +30,8 @@ from admart.sources.tables import ensure_checkpoint_dir
 
 #: Text parts that a worker remembers before it starts afresh, and characters in them.
 REMEMBERED, REMEMBERED_CHARS = 300_000, 1 << 23
+#: Text encoded at a time.
+ENCODED_BYTES = 1 << 21
 #: Parts encoded in one call, which bounds the result objects held at once.
 PARTS_AT_ONCE = 1000
 #: Keys in one bucket of the index, on average.
@@ -65,7 +67,7 @@ class Encoder:
     """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer, rules = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
+        self.tokenizer, rules = Tokenizer.from_str(tokenizer), {k: v for k, v in json.loads(tokenizer).items() if k != "model"}
         splits = rules.get("pre_tokenizer") or {}
         plain = splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space") and not rules.get("normalizer")
         self.in_parts = plain and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in rules.get("added_tokens", []))
@@ -114,6 +116,12 @@ class Encoder:
         return self.ids[np.arange(ends[-1]) + np.repeat(self.at[number] - ends[:-1], count)], ends[bounds]
 
 
+@lru_cache(1)
+def _encoder(tokenizer: str) -> Encoder:
+    """A worker's encoder, which the next task finds with all that it remembers."""
+    return Encoder(tokenizer)
+
+
 def id_bytes(tokenizer: str) -> int:
     """Bytes that each id takes in the files."""
     return 2 if Tokenizer.from_str(tokenizer).get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
@@ -138,11 +146,11 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str =
     shared, size = docs.sparkSession.sparkContext.broadcast(tokenizer), id_bytes(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, at, last, turn = Encoder(shared.value), 0, (), 0
+        encoder, at, last, turn = _encoder(shared.value), 0, (), 0
         part, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.ids"
         system, path = _open(folder)
         with system.open_output_stream(posixpath.join(path, name)) as out:
-            for rows in slices(batches, 1):
+            for rows in slices(batches, 1, ENCODED_BYTES):
                 turns, (ids, starts) = [], encoder.encode(rows.column(1))
                 for k in rows.column(0).to_pylist():
                     turn = turn + 1 if (k,) == last else 0
@@ -245,11 +253,13 @@ def _load(folder: str, name: str) -> tuple[list[str], HashIndex, list[np.ndarray
     return head["files"], HashIndex(levels), columns
 
 
-def look_up(keys: DataFrame, index: DataFrame, folder: str, size: int, key: str = "doc_id") -> DataFrame:
+def look_up(keys: DataFrame, index: DataFrame, folder: str, size: int, key: str = "doc_id", checksums: bool = False) -> DataFrame:
     """``(key, turn, start, ids)`` for each row of ``keys`` (key, turn) that the index holds.
 
     ``size`` is that of ``id_bytes``. ``ids`` are read from the files as they
-    are, little-endian bytes with the end id last.
+    are, little-endian bytes with the end id last. With ``checksums`` their
+    number ``n_tokens`` and ``ids_crc32``, the CRC-32 of the ids as four-byte
+    integers, take their place, so no ids leave the task.
     """
     first = index.select("buckets").first()
     buckets = first[0] if first else 1
@@ -277,26 +287,18 @@ def look_up(keys: DataFrame, index: DataFrame, folder: str, size: int, key: str
                                 opened.clear()
                             opened[name] = system.open_input_file(posixpath.join(path, name))
                         ids.append(opened[name].read_at(int(n[p]) * size, int(at[p]) * size))
+                    if checksums:
+                        wide = [np.frombuffer(x, f"<u{size}").astype("<u4") for x in ids]
+                        found = [pa.array([f(x) for x in wide], pa.int64()) for f in (len, zlib.crc32)]
+                    else:
+                        found = [pa.array(ids, pa.binary())]
                     rows = batch.take(pa.array(part + a))
-                    yield pa.RecordBatch.from_arrays(
-                        [rows.column(0), rows.column(1), pa.array(start[place[part]], pa.int64()), pa.array(ids, pa.binary())], ["key", "turn", "start", "ids"]
-                    )
+                    yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(start[place[part]], pa.int64()), *found], names_out)
 
+    names_out = ["key", "turn", "start", *(["n_tokens", "ids_crc32"] if checksums else ["ids"])]
     kind = keys.schema[key].dataType.simpleString()
     asked = _hashed(keys.select(key, F.col("turn").cast("long")), key, buckets).repartition(buckets, "_bucket")  # a bucket's file is read by one task
     asked = asked.join(index.withColumnRenamed("bucket", "_bucket"), "_bucket")
     asked = asked.sortWithinPartitions("_bucket").select(key, "turn", "_hash", "index")
-    return asked.mapInArrow(run, f"key {kind}, turn bigint, start bigint, ids binary").withColumnRenamed("key", key)
-
-
-def with_checksums(found: DataFrame, size: int) -> DataFrame:
-    """The result of ``look_up`` with ``n_tokens`` and the CRC-32 of the ids as four-byte integers instead of the ids."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(x, f"<u{size}").astype("<u4") for x in batch.column("ids").to_pylist()]
-            columns = [pa.array([f(x) for x in ids], pa.int64()) for f in (len, zlib.crc32)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*batch.schema.names[:-1], "n_tokens", "ids_crc32"])
-
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema.fields[:-1])
-    return found.mapInArrow(run, f"{kinds}, n_tokens bigint, ids_crc32 bigint")
+    out = "n_tokens bigint, ids_crc32 bigint" if checksums else "ids binary"
+    return asked.mapInArrow(run, f"key {kind}, turn bigint, start bigint, {out}").withColumnRenamed("key", key)

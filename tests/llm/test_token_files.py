@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -39,6 +40,9 @@ def test_documents_are_found_by_key(spark, scratch_dir, tokenizer, monkeypatch):
     want = sorted((-1 if k is None else k, [*plain.encode(t or "", add_special_tokens=False).ids, 2]) for k, t in rows)
     got = sorted((-1 if r["doc_id"] is None else r["doc_id"], np.frombuffer(r["ids"], "<u2").tolist()) for r in found)
     assert got == want
+    sums = token_files.look_up(keys, index, scratch_dir, 2, checksums=True).collect()
+    four_bytes = {r["start"]: np.frombuffer(r["ids"], "<u2").astype("<u4") for r in found}
+    assert {r["start"]: (r["n_tokens"], r["ids_crc32"]) for r in sums} == {at: (len(x), zlib.crc32(x.tobytes())) for at, x in four_bytes.items()}
     at = 0
     for r in sorted(found, key=lambda r: r["start"]):
         assert r["start"] == at
