@@ -239,7 +239,7 @@ def session_quality_report(sessions: DataFrame) -> DataFrame:
     """Per business day: rows and the kinds of defects the detail job meets.
 
     Defect flags are evaluated where the rows are read. Rows are then
-    collapsed by their digest, so the shuffle carries 32 bytes and a few
+    collapsed by their digest, so the shuffle carries 64 characters and a few
     flags per row instead of the whole row with its payload; the difference
     between rows and distinct digests is the number of repeated rows.
     """
@@ -305,7 +305,7 @@ def heavy_devices_daily(sessions: DataFrame, top: int = 5) -> DataFrame:
     Rows per device are counted with map-side combining, so the hot device
     costs one row per map task; the ranking runs on the count histogram. The
     day totals (NULL devices included) are summed from the same per-device
-    counts, so the raw rows are read once.
+    counts.
     """
     per_device_all = sessions.groupBy(DAY, "device_num").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("release_session").alias("sessions")

@@ -90,7 +90,7 @@ def start_dedup_sessions(
 ) -> StreamingQuery:
     """Pass each distinct raw row downstream once, into a day-partitioned Parquet sink.
 
-    The state holds a 32-byte digest per distinct row rather than the row.
+    The state holds a 64-character digest per distinct row rather than the row.
     With no event-time bound on how late a copy may come, state grows with
     the number of distinct rows; a RocksDB state store keeps it on disk.
     """
