@@ -33,7 +33,7 @@ PERCENT = 80
 #: Shingles that make up more than this share of all count as frequent, so there are at most a million.
 FREQUENT_SHARE = 2.0**-20
 #: Whether a pair shares enough prefix shingles, and can still share enough in all after the last of them.
-ENOUGH = f"same >= needed AND 100 * (same + left - 1) >= {PERCENT} * size"
+ENOUGH = f"same >= needed AND {100 + PERCENT} * (same + left - 1) >= {PERCENT} * sizes"
 #: Leaders that each set is compared with at first.
 LEADERS = 4
 #: Leaders of leaders followed before all remaining pairs are compared.
@@ -202,10 +202,11 @@ def _groups(links: DataFrame) -> DataFrame:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """A row for each prefix shingle of each set that others may hold."""
-    rows = sets.withColumn("at", F.transform("rest", lambda r: F.struct(F.get("shingles", F.col("n") - r).alias("shingle"), r.alias("rest"))))
-    rows = rows.select(*[c for c in sets.columns if c not in ("sketch", "rest", "shingles")], F.posexplode("at").alias("before", "at"))
-    return rows.select("*", "at.*").drop("at")
+    """A row for each prefix shingle of each set that others may hold and that may lead to a partner of any size."""
+    odd = F.expr("n - size(rest) - element_at(rest, -1) + 1")
+    rows = sets.withColumn("odd", odd).withColumn("at", F.transform("rest", lambda r: F.struct(F.get("shingles", F.col("n") - r).alias("shingle"), r.alias("rest"))))
+    rows = rows.select(*[c for c in sets.columns if c not in ("sketch", "rest", "shingles")], "odd", F.posexplode("at").alias("before", "at"))
+    return rows.select("*", "at.*").drop("at").where(f"100 * (before + rest) >= {PERCENT} * n")
 
 
 def _may_link(a: str, b: str) -> str:
@@ -213,22 +214,26 @@ def _may_link(a: str, b: str) -> str:
 
     Before it they share at most as many as either has there that others hold
     too (``before``), from it on at most what either has left (``rest``).
+    What they share is measured against their union, so two sets of one size
+    must share eight ninths of it.
     """
     name = lambda column, side: side.format(column)
     least = lambda column: f"least({name(column, a)}, {name(column, b)})"
-    return f"100 * ({least('before')} + {least('rest')}) >= {PERCENT} * greatest({name('n', a)}, {name('n', b)})"
+    return f"{100 + PERCENT} * ({least('before')} + {least('rest')}) >= {PERCENT} * ({name('n', a)} + {name('n', b)})"
 
 
 def _leader_pairs(postings: DataFrame) -> DataFrame:
     """Each set with the LEADERS leaders that it meets at most prefix shingles.
 
-    A shingle's leader is one of its sets, drawn by hash, among those of
-    similar size. It comes before its followers in the order of hashes, so
-    leaders never form a circle. Only a link found here spares comparisons
-    later, so no link is lost by the choice.
+    A shingle's leader is, among its sets of similar size, the one with the
+    fewest shingles of its own (``odd``): copies with different edits are often
+    too far from each other but not from what they were copied from. Leaders
+    come before their followers in the order of ``odd`` and a hash, so they
+    never form a circle. Only a link found here spares comparisons later, so no
+    link is lost by the choice.
     """
     postings = postings.withColumn("slot", F.xxhash64("shingle", F.floor(F.log("n") / np.log(100 / PERCENT))))
-    lead = F.min(F.struct(F.xxhash64("id").alias("h"), "id", "n", "before", "rest")).alias("lead")
+    lead = F.min(F.struct("odd", F.xxhash64("id").alias("h"), "id", "n", "before", "rest")).alias("lead")
     leaders = postings.groupBy("slot").agg(lead, F.count(F.lit(1)).alias("sets")).where("sets > 1").select("slot", "lead").checkpoint()
     met = postings.join(leaders, "slot").where("id != lead.id").where(_may_link("{}", "lead.{}"))
     shared = met.groupBy("id", F.col("lead.id").alias("b")).agg(F.count(F.lit(1)).alias("same"))
@@ -251,7 +256,7 @@ def _remaining_pairs(postings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("same"),
         F.first(F.least("needed_a", "needed")).alias("needed"),
         F.min(F.least("rest", "rest_a")).alias("left"),
-        F.first(F.greatest("n", "n_a")).alias("size"),
+        F.first(F.col("n") + F.col("n_a")).alias("sizes"),
         F.first(F.least("grp", "grp_a")).alias("grp"),
         F.first(F.greatest("grp", "grp_a")).alias("grp_b"),
     )
