@@ -68,12 +68,15 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """All documents dealt into 24 shards at random, with row counts at most one apart."""
+    """All documents dealt into 24 shards at random, with row counts at most one apart.
+
+    Sizes and checksums are those of the texts as they lie in their shards.
+    """
     text = F.coalesce("text", F.lit(""))
-    docs = _table(spark, root, "documents").select(
-        "doc_id", (F.octet_length(text).cast("long") + 8).alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law")
+    return sharding.shuffle_into_shards(_table(spark, root, "documents").select("doc_id", "text"), 24).select(
+        "doc_id", (F.octet_length(text).cast("long") + 8).alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
-    return sharding.shuffle_into_shards(docs, 24).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from admart.llm.text import unused
 from admart.sources.tables import ensure_checkpoint_dir
 
 #: Runs of twelve or more letters, digits and signs that keys are made of, with at least one digit.
@@ -171,15 +172,16 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]", la
     Secrets that look like keys are replaced wherever the text repeats them,
     others only where they were found, as a short password may be a common word.
     """
-    rows = docs.withColumn("_row", F.xxhash64(text))
+    row, places, longest_first = unused(docs, "_row", "_places", "_keys")
+    rows = docs.withColumn(row, F.xxhash64(text))
     keys = F.collect_set(F.when(F.col("candidate").rlike(f"^{KEY}$"), F.col("candidate")))
-    found = _secrets(rows, "_row", text, labelled).groupBy("_row").agg(
-        F.collect_set("place").alias("_places"), F.array_sort(keys, lambda a, b: F.length(b) - F.length(a)).alias("_keys")
+    found = _secrets(rows, row, text, labelled).groupBy(row).agg(
+        F.collect_set("place").alias(places), F.array_sort(keys, lambda a, b: F.length(b) - F.length(a)).alias(longest_first)
     )
     parts = F.transform(
         F.regexp_extract_all(text, F.lit(CANDIDATE), 0),
-        lambda x, i: F.when(F.array_contains("_places", i), F.concat(_lead(x), F.lit(mask))).otherwise(x),
+        lambda x, i: F.when(F.array_contains(places, i), F.concat(_lead(x), F.lit(mask))).otherwise(x),
     )
     in_place = F.array_join(F.zip_with(F.split(text, CANDIDATE, -1), parts, lambda x, part: F.concat(x, F.coalesce(part, F.lit("")))), "")
-    masked = F.aggregate("_keys", in_place, lambda t, s: F.replace(t, s, F.lit(mask)))
-    return rows.join(found, "_row", "left").withColumn(text, F.when(F.col("_places").isNull(), F.col(text)).otherwise(masked)).select(*docs.columns)
+    masked = F.aggregate(longest_first, in_place, lambda t, s: F.replace(t, s, F.lit(mask)))
+    return rows.join(found, row, "left").withColumn(text, F.when(F.col(places).isNull(), F.col(text)).otherwise(masked)).select(*docs.columns)

@@ -12,38 +12,40 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from admart.sources.tables import ensure_checkpoint_dir
+from admart.llm.text import unused
+from admart.sources.tables import warehouse_dir
 
 #: Rows of a shard sorted by one task, on average.
-ROWS_AT_ONCE = 1_000_000
-#: From this total on, numpy draws no hypergeometric numbers; large counts then come from a rounded normal draw.
-EXACT_TOTAL = 10**9
-#: Rows a shard, on average, below which a normal draw would be too coarse, so that rows are drawn one by one.
-FEW = 100
+ROWS_AT_ONCE = 100_000
 
 
-def _row_by_row(rng: np.random.Generator, left: np.ndarray, n: int) -> np.ndarray:
-    """Where ``n`` rows go that take different places at random among those ``left`` in the shards."""
-    ends, places = np.cumsum(left), np.zeros(0, np.int64)
-    while len(places) < n:
-        places = np.unique(np.append(places, rng.integers(0, ends[-1], n - len(places))))
-    return np.bincount(np.searchsorted(ends, places, "right"), minlength=len(left))
+def _taken(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
+    """How many of ``n`` rows drawn without replacement from ``good`` and ``bad`` ones are good.
+
+    The probabilities follow from each other, starting at the likeliest
+    number. What lies beyond 12 standard deviations and 60 adds up to less than
+    a double can tell, so the draw is exact for tables of any size.
+    """
+    low, high, room = max(0, n - bad), min(n, good), good + bad
+    if low == high:
+        return low
+    likeliest = (n + 1) * (good + 1) // (room + 2)
+    reach = 60 + int(12 * (n * (good / room) * (bad / room) * ((room - n) / (room - 1))) ** 0.5)
+    low, high = max(low, likeliest - reach), min(high, likeliest + reach)
+    k = np.arange(low, high, dtype=np.float64)
+    steps = np.log((good - k) * (n - k)) - np.log((k + 1) * (bad - n + k + 1))
+    chance = np.concatenate([[0.0], np.cumsum(steps)])
+    chance = np.cumsum(np.exp(chance - chance.max()))
+    return low + int(np.searchsorted(chance, rng.random() * chance[-1], "right"))
 
 
 def _drawn(rng: np.random.Generator, left: np.ndarray, n: int) -> np.ndarray:
     """How many of ``n`` rows go to each shard, given the room that is ``left`` in each."""
     out, room = np.zeros(len(left), np.int64), int(left.sum())
-    if room >= EXACT_TOTAL and min(n, room - n) < FEW * len(left):
-        return _row_by_row(rng, left, n) if n <= room - n else left - _row_by_row(rng, left, room - n)
     for i, good in enumerate(left.tolist()):
-        bad = room - good
-        if room < EXACT_TOTAL:
-            out[i] = rng.hypergeometric(good, bad, n) if n else 0
-        else:
-            share = good / room
-            spread = (n * share * (1 - share) * (room - n) / (room - 1)) ** 0.5
-            out[i] = min(max(round(rng.normal(n * share, spread)), n - bad, 0), good, n)
-        n, room = n - int(out[i]), bad
+        room -= good
+        out[i] = _taken(rng, good, room, n)
+        n -= int(out[i])
     return out
 
 
@@ -63,22 +65,27 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     The same rows in the same partitions with the same seed give the same
     result. Nulls and repeated rows are dealt like others; an empty table stays
-    empty. Columns named shard or slot are replaced. Rows are checkpointed in
-    the shared folder, so that a repeated task deals the same rows again.
+    empty. Columns named shard or slot are replaced, all others kept. The
+    permuted partitions are written to the shared folder first, so that a
+    repeated task deals the same rows again and counting reads no payload.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.drop("shard", "slot")
-    mix = lambda k: F.xxhash64(F.lit(seed), F.lit(k), *[F.col(f"`{c}`") for c in df.columns])
-    rows = df.withColumn("_row", F.struct(mix(1).alias("first"), mix(2).alias("second"))).sortWithinPartitions("_row.first").checkpoint()
-    rows = rows.withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))})
-    count = sorted((r[0], r[1]) for r in rows.groupBy("_part").count().collect())
-    cuts = dealing_matrix([n for _, n in count], shards, seed).cumsum(axis=1)
-    plan = df.sparkSession.createDataFrame([(p, c.tolist()) for (p, _), c in zip(count, cuts)], "_part int, _cuts array<bigint>")
-    dealt = rows.join(F.broadcast(plan), "_part").withColumn("shard", F.expr("size(filter(_cuts, c -> c <= _place))"))
-    layers = max(1, -(-sum(n for _, n in count) // (shards * ROWS_AT_ONCE)), min(16, df.sparkSession.sparkContext.defaultParallelism))
-    dealt = dealt.withColumn("_layer", F.pmod("_row.second", F.lit(layers))).drop("_cuts")
-    sizes = dealt.groupBy("shard", "_layer").count()
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("_layer")) - F.col("count")
-    own = F.row_number().over(Window.partitionBy("shard", "_layer").orderBy("_row.second", "_part", "_place")) - 1
-    placed = dealt.withColumn("_own", own).join(sizes.select("shard", "_layer", before.alias("_before")), ["shard", "_layer"])
-    return placed.select(*[F.col(f"`{c}`") for c in df.columns], "shard", (F.col("_before") + F.col("_own")).alias("slot"))
+    spark, df = df.sparkSession, df.drop("shard", "slot")
+    first, part, place, second, cut, layer, own, before, count = unused(
+        df, "_first", "_part", "_place", "_second", "_cuts", "_layer", "_own", "_before", "_count"
+    )
+    mixed = df.withColumn(first, F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns])).sortWithinPartitions(first).drop(first)
+    place_in_part = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    folder = warehouse_dir(spark, "shards")
+    mixed.withColumns({part: F.spark_partition_id(), place: place_in_part}).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    sizes = sorted((r[0], r[1]) for r in rows.groupBy(part).count().collect())
+    cuts = dealing_matrix([n for _, n in sizes], shards, seed).cumsum(axis=1)
+    plan = spark.createDataFrame([(p, c.tolist()) for (p, _), c in zip(sizes, cuts)], f"{part} int, {cut} array<bigint>")
+    layers = max(1, -(-sum(n for _, n in sizes) // (shards * ROWS_AT_ONCE)), min(16, spark.sparkContext.defaultParallelism))
+    dealt = rows.join(F.broadcast(plan), part).withColumn("shard", F.expr(f"size(filter({cut}, c -> c <= {place}))")).drop(cut)
+    dealt = dealt.withColumn(second, F.xxhash64(F.lit(seed), part, place)).withColumn(layer, F.pmod(second, F.lit(layers)))
+    in_layer = dealt.groupBy("shard", layer).agg(F.count(F.lit(1)).alias(count))
+    earlier = F.sum(count).over(Window.partitionBy("shard").orderBy(layer)) - F.col(count)
+    in_order = F.row_number().over(Window.partitionBy("shard", layer).orderBy(second, part, place)) - 1
+    placed = dealt.withColumn(own, in_order).join(F.broadcast(in_layer.select("shard", layer, earlier.alias(before))), ["shard", layer])
+    return placed.select(*[F.col(f"`{c}`") for c in df.columns], "shard", (F.col(before) + F.col(own)).alias("slot"))

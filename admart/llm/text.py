@@ -36,6 +36,18 @@ _MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE_VALUES = mixed(_FOLD.astype(np.uint64) + np.uint64(1))
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores at its end as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        out.append(name)
+    return out
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
     return _SPACE[data]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart.llm import decontamination, jaccard_join, pieces, secrets, toxicity
+from admart.llm.text import unused
 from admart.sources.tables import table_path, warehouse_dir
 
 
@@ -17,25 +18,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity; the network learns from the labels table."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = toxicity.fit_on(docs, labels)
-    return toxicity.with_scores(docs, model, score="_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    (score,) = unused(docs, "_toxicity")
+    return toxicity.with_scores(docs, model, score=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest doc_id; all empty documents stay."""
-    row = F.struct(F.col("doc_id"), F.xxhash64("text").alias("h"))
-    rows = docs.withColumn("_row", row)
-    groups = jaccard_join.near_duplicates(rows, "_row")
-    first = groups.where("_row <=> component_id AND n_shingles > 0").select(F.xxhash64("_row").alias("_key")).distinct()
+    row, same = unused(docs, "_row", "_key")
+    rows = docs.withColumn(row, F.struct(F.col("doc_id"), F.xxhash64("text").alias("h")))
+    groups = jaccard_join.near_duplicates(rows, row)
+    first = groups.where((F.col(row).eqNullSafe(F.col("component_id"))) & (F.col("n_shingles") > 0)).select(F.xxhash64(row).alias(same)).distinct()
     has_words = F.coalesce(F.col("text").rlike("[^\\x20\\x09-\\x0D]"), F.lit(False))
-    kept = rows.where(has_words).withColumn("_key", F.xxhash64("_row")).join(first, "_key", "left_semi").dropDuplicates(["_key"])
+    kept = rows.where(has_words).withColumn(same, F.xxhash64(row)).join(first, same, "left_semi").dropDuplicates([same])
     return kept.select(*docs.columns).union(docs.where(~has_words))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark item in them."""
-    row = F.xxhash64("doc_id", "text")
-    leaks = decontamination.find_leaks(docs.withColumn("_row", row), spark.read.parquet(table_path(sf_dir, "benchmark")), "_row")
-    return docs.withColumn("_row", row).join(leaks.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
+    (row,) = unused(docs, "_row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    leaks = decontamination.find_leaks(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), row)
+    return rows.join(leaks.select(row).distinct(), row, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
