@@ -15,6 +15,7 @@ from admart.functions.days import format_day, parse_day, week_start
 from admart.functions.scoring import action_score
 from admart.operators.common import DAY, code_list, in_days
 from admart.operators.ranking import rank_with_ties
+from admart.sources.tables import ensure_checkpoint_dir
 
 
 def scored_actions(actions: DataFrame, begin_day: str | None = None, end_day: str | None = None) -> DataFrame:
@@ -167,3 +168,26 @@ def user_score_rank(scores: DataFrame, top: int = 100) -> DataFrame:
     """Daily leaderboard: users ranked by score, ranks up to ``top`` with ties."""
     s = scores.where(F.col("user").isNotNull() & F.col("uscore").isNotNull())
     return rank_with_ties(s, [DAY], "uscore", top, groups_are_days=True).select(DAY, "user", "uscore", "rank")
+
+
+def user_value_segments(scored: DataFrame) -> DataFrame:
+    """Per user, ratings of 1 to 5 for the last active day, the number of actions and the total score.
+
+    A rating tells in which fifth of all users the figure lies; equal figures
+    get equal ratings. Users are counted per distinct figure first. Few figures
+    differ (the sum of n different counts grows with the square of n), and only
+    the smallest figure of each rating goes back to the users.
+    """
+    ensure_checkpoint_dir(scored.sparkSession)
+    users = scored.where(F.col("user").isNotNull()).groupBy("user").agg(
+        F.max(DAY).alias("last_day"), F.count(F.lit(1)).alias("actions"), F.coalesce(F.sum("uscore"), F.lit(0)).cast("long").alias("uscore")
+    ).checkpoint()
+    out = users
+    for figure, rating in (("last_day", "recency"), ("actions", "frequency"), ("uscore", "value")):
+        upto = Window.partitionBy(F.lit(0)).orderBy(figure)
+        counts = users.groupBy(figure).agg(F.count(F.lit(1)).alias("n"))
+        ranked = counts.select(figure, F.sum("n").over(upto).alias("below"), F.sum("n").over(Window.partitionBy(F.lit(0))).alias("all"))
+        rated = ranked.withColumn("rating", F.expr("(5 * below + all - 1) div all"))
+        least = rated.agg(F.struct(*[F.min(F.when(F.col("rating") == r, F.col(figure))).alias(f"r{r}") for r in range(1, 6)]).alias("least")).scalar()
+        out = out.withColumn(rating, F.greatest(*[F.when(F.col(figure) >= least[f"r{r}"], r) for r in range(1, 6)]))
+    return out.withColumn("segment", F.concat("recency", "frequency", "value"))

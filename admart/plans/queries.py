@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from admart import schemas
 from admart.functions.bands import register_age_band
-from admart.operators import approx, attribution, audience, churn, identity, models, repair, requests
+from admart.operators import approx, attribution, audience, churn, delivery_watch, identity, models, repair, requests
 from admart.operators import detail as detail_ops
 from admart.operators import engagement, marts
 from admart.operators import sessions as session_ops
@@ -168,6 +168,16 @@ def creative_click_lift(spark: SparkSession, root: str) -> DataFrame:
     return attribution.creative_click_lift(tables.sessions(spark, root))
 
 
+def frequency_cap_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, what a daily cap on impressions per device would save and cost."""
+    return delivery_watch.frequency_cap_effect(tables.sessions(spark, root))
+
+
+def traffic_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, source and stage, whether sessions break away from their usual level."""
+    return delivery_watch.traffic_alerts(tables.sessions(spark, root))
+
+
 def source_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Devices by the exact set of sources that targeted them."""
     return audience.source_overlap(_detail(spark, root))
@@ -486,6 +496,11 @@ def user_lifetime_scores(spark: SparkSession, root: str) -> DataFrame:
     return engagement.user_lifetime_scores(_scored(spark, root))
 
 
+def user_value_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Each user rated by how recently, how often and how valuably they acted."""
+    return engagement.user_value_segments(_scored(spark, root))
+
+
 def user_score_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Weekly score per user, weeks from Monday."""
     return engagement.user_score_weekly(_scored(spark, root))
