@@ -135,16 +135,16 @@ def user_action_retention(actions: DataFrame, horizon: int = 7) -> DataFrame:
 def source_device_share(detail: DataFrame) -> DataFrame:
     """Each source's distinct devices against the day's distinct devices.
 
-    One aggregation over grouping sets (day and source; day alone) counts
-    both; the day totals, one row per day, are broadcast to the source rows.
+    One aggregation over grouping sets (day and source; day alone) counts both
+    in one pass over the distinct devices of each source; a window over the few
+    counts of a day then sets its total beside its sources.
     """
-    pairs = detail.select(DAY, "sources", "device_num")
+    pairs = detail.select(DAY, "sources", "device_num").distinct()
     counts = pairs.groupingSets([[DAY, "sources"], [DAY]], DAY, "sources").agg(
         F.grouping_id().alias("gid"), F.count_distinct("device_num").alias("devices")
     )
-    per_source = counts.where(F.col("gid") == 0).drop("gid")
-    day_totals = counts.where(F.col("gid") == 1).select(DAY, F.col("devices").alias("day_devices"))
-    out = per_source.join(per_day(day_totals), DAY)
+    day_devices = F.max(F.when(F.col("gid") == 1, F.col("devices"))).over(Window.partitionBy(DAY))
+    out = counts.withColumn("day_devices", day_devices).where(F.col("gid") == 0)
     return out.select(
         DAY,
         "sources",
@@ -155,17 +155,22 @@ def source_device_share(detail: DataFrame) -> DataFrame:
 
 
 def person_daily_reach(detail: DataFrame) -> DataFrame:
-    """Per day and source: distinct people (well-formed 18-character IDs) beside distinct devices."""
+    """Per day and source: distinct people (well-formed 18-character IDs) beside distinct devices.
+
+    Rows are counted per device and person first, so that the two distinct
+    counts do not each repeat every row.
+    """
     rows = detail.select(
         DAY,
         "sources",
         "device_num",
         F.when(is_resident_id("idcard"), F.col("idcard")).alias("person"),
     )
-    return rows.groupBy(DAY, "sources").agg(
+    pairs = rows.groupBy(DAY, "sources", "device_num", "person").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy(DAY, "sources").agg(
         F.count_distinct("person").alias("persons"),
         F.count_distinct("device_num").alias("devices"),
-        F.count(F.when(F.col("person").isNull(), F.lit(1))).alias("rows_without_person"),
+        F.sum(F.when(F.col("person").isNull(), F.col("n")).otherwise(0)).alias("rows_without_person"),
     )
 
 
@@ -181,10 +186,11 @@ def area_daily_reach(detail: DataFrame) -> DataFrame:
         "device_num",
         F.when(is_resident_id("idcard"), F.col("idcard")).alias("person"),
     )
-    return rows.groupBy(DAY, "area_code").agg(
+    pairs = rows.groupBy(DAY, "area_code", "device_num", "person").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy(DAY, "area_code").agg(
         F.count_distinct("device_num").alias("devices"),
         F.count_distinct("person").alias("persons"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("n").alias("rows"),
     )
 
 

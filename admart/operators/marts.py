@@ -186,10 +186,13 @@ def channel_mart_weekly(mart_input: DataFrame) -> DataFrame:
     from daily marts, since a device active on several days counts once.
     """
     weekly = mart_input.withColumn("week_start", week_start(DAY))
-    out = weekly.groupBy("week_start", *CHANNEL_KEYS).agg(
-        F.count_distinct("device_num").alias("user_count"),
-        F.count("device_num").alias("total_count"),
-        F.count_distinct(DAY).cast("int").alias("active_days"),
+    # Days of the week as bits, so that only devices need a distinct count.
+    days = F.bit_or(F.call_function("shiftleft", F.lit(1), F.weekday(parse_day(DAY))))
+    devices = weekly.groupBy("week_start", *CHANNEL_KEYS, "device_num").agg(F.count("device_num").alias("n"), days.alias("days"))
+    out = devices.groupBy("week_start", *CHANNEL_KEYS).agg(
+        F.count("device_num").alias("user_count"),
+        F.sum("n").alias("total_count"),
+        F.coalesce(F.bit_count(F.bit_or("days")), F.lit(0)).alias("active_days"),
     )
     return out.select("week_start", *CHANNEL_KEYS, "user_count", "total_count", "active_days")
 

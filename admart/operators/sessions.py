@@ -17,6 +17,7 @@ from admart.functions.idcard import has_birth_year, id_class
 from admart.functions.payload import is_json_object, payload_field, with_payload_fields
 from admart.operators.common import DAY, code_list, exact_in, per_day
 from admart.operators.ranking import rank_with_ties
+from admart.sources.tables import ensure_checkpoint_dir
 
 RAW_COLUMNS = [
     "release_session",
@@ -305,11 +306,12 @@ def heavy_devices_daily(sessions: DataFrame, top: int = 5) -> DataFrame:
     Rows per device are counted with map-side combining, so the hot device
     costs one row per map task; the ranking runs on the count histogram. The
     day totals (NULL devices included) are summed from the same per-device
-    counts.
+    counts, which are checkpointed so that the log is read once.
     """
+    ensure_checkpoint_dir(sessions.sparkSession)
     per_device_all = sessions.groupBy(DAY, "device_num").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("release_session").alias("sessions")
-    )
+    ).checkpoint()
     day_rows = per_device_all.groupBy(DAY).agg(F.sum("rows").alias("day_rows"))
     per_device = per_device_all.where(F.col("device_num").isNotNull())
     ranked = rank_with_ties(per_device, [DAY], "rows", top, groups_are_days=True)
