@@ -4,9 +4,12 @@ Two sets with a Jaccard similarity of at least 0.8 share most of their
 shingles. If every set is read in one common order, they must already share
 some in a prefix, and one more for every place by which both prefixes are
 longer. Frequent shingles come last in that order. Each text lengthens its
-prefix by how many candidates its shingles are likely to bring, and a pair is
-only compared if it shares as many prefix shingles as the less extended of the
-two calls for.
+prefix by how many candidates its shingles are likely to bring, and only sets
+that share enough of their prefix with others go on.
+
+Of these, the shingles that no other of them holds are then left out. What
+remains bounds what two sets can share, so texts with much of their own never
+meet, however many have a passage in common with them.
 
 Large groups are first tied together by comparing each text with a few leaders.
 What remains is every candidate pair that no link joins yet: first the closest
@@ -32,8 +35,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Shingles that make up more than this share of all count as frequent, so there are at most a million.
 FREQUENT_SHARE = 2.0**-20
-#: Whether a pair shares enough prefix shingles, and can still share enough in all after the last of them.
-ENOUGH = f"same >= needed AND {100 + PERCENT} * (same + left - 1) >= {PERCENT} * sizes"
+#: Whether a pair can still share enough in all after the last shingle where it met.
+ENOUGH = f"{100 + PERCENT} * (same + left - 1) >= {PERCENT} * sizes"
 #: Leaders that each set is compared with at first.
 LEADERS = 4
 #: Leaders of leaders followed before all remaining pairs are compared.
@@ -93,59 +96,94 @@ class _Order:
         self.shingles, self.rank, self.usual = shingles[at], rank[at].astype(np.uint64), max(1.0, total * FREQUENT_SHARE)
         self.count = np.sort(count)
 
-    def prefix(self, shingles: np.ndarray) -> tuple[np.ndarray, int, int]:
-        """The set's shingles as ordered numbers, the length of its prefix, and the shared shingles that it calls for."""
-        n, numbers = len(shingles), shingles >> np.uint64(1)
+    def numbers(self, shingles: np.ndarray) -> np.ndarray:
+        """The set's shingles as ordered numbers; frequent ones have the highest bit."""
+        numbers = shingles >> np.uint64(1)
         if len(self.shingles):
             at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
             numbers = np.where(self.shingles[at] == shingles, self.rank[at] | np.uint64(1 << 63), numbers)
-        numbers = np.sort(numbers)
+        return np.sort(numbers)
+
+    def prefix(self, numbers: np.ndarray) -> np.ndarray:
+        """The set's first shingles, so many that it shares more than a twenty-fifth of its size among them with any like set."""
+        n = len(numbers)
         length = n - -(-n * PERCENT // 100) + 1
         often = numbers[:length]
         often = often[often >> np.uint64(63) == 1] & np.uint64((1 << 63) - 1)
         cost = (length - len(often) + self.count[often.astype(np.int64)].sum() / self.usual) / length
         more = int(n * (0.05 + 0.05 * min(2.0, np.log10(max(1.0, cost)))))
-        return numbers, length + more, 1 + more
+        return numbers[: length + more]
 
 
-def _prefix_counts(docs: DataFrame, text: str, order) -> DataFrame:
-    """Prefix shingles that several rows hold."""
+def _shingle_rows(docs: DataFrame, text: str, order, wanted=None) -> DataFrame:
+    """``(shingle, id, n)`` for the prefix of each set, or for all shingles of the sets in the key filter ``wanted``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 0):
-            found, met = [np.zeros(0, np.uint64)], set()
+            found, ids, sizes, met = [np.zeros(0, np.uint64)], [], [], set()
             for s in _shingle_sets(batch.column(0)):
                 if len(s) and (own := _set_id(s)) not in met:
                     met.add(own)
-                    numbers, length, _ = order.value.prefix(s)
-                    found.append(numbers[:length])
-            seen, times = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(times, pa.int64())], ["shingle", "n"])
+                    if wanted is None:
+                        found.append(order.value.prefix(order.value.numbers(s)))
+                    elif may_contain(wanted.value, np.array([own]).view(np.uint64))[0]:
+                        found.append(order.value.numbers(s))
+                    else:
+                        continue
+                    ids.append(own)
+                    sizes.append(len(s))
+            times = [len(x) for x in found[1:]]
+            columns = [np.concatenate(found).view(np.int64), np.repeat(np.array(ids, np.int64), times), np.repeat(np.array(sizes, np.int32), times)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "id", "n"])
 
-    rows = docs.select(text).mapInArrow(run, "shingle bigint, n bigint")
-    return rows.groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+    return docs.select(text).mapInArrow(run, "shingle bigint, id bigint, n int")
 
 
-def _candidates(docs: DataFrame, text: str, order, shared) -> DataFrame:
-    """Sets that share enough prefix shingles with others to have a partner, with all their shingles."""
+def _held_by_several(rows: DataFrame) -> DataFrame:
+    """Those of the rows ``(shingle, id, n)`` whose shingle another set holds too, each once.
+
+    Frequent shingles always count as such and are spread over all tasks.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0):
-            rows, met = [], set()
-            for s in _shingle_sets(batch.column(0)):
-                if len(s) and (own := _set_id(s)) not in met:
-                    met.add(own)
-                    numbers, length, needed = order.value.prefix(s)
-                    prefix = numbers[:length]
-                    places = np.flatnonzero(may_contain(shared.value, prefix))
-                    if len(places) >= 1 + int(len(s) * PERCENT // 100 * 0.05):
-                        rows.append((own, len(s), needed, _sketch(numbers), (len(s) - places).astype(np.int32), numbers.view(np.int64)))
-            columns = list(zip(*rows)) or [()] * 6
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "n", "needed", "sketch", "rest", "shingles"])
+        last, met = None, False
+        for batch in batches:
+            if not len(batch):
+                continue
+            if last is not None:
+                batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+            shingle, own = (batch.column(c).to_numpy() for c in (0, 1))
+            same = shingle[1:] == shingle[:-1]
+            first = np.append(True, ~same | (own[1:] != own[:-1]))
+            batch, same = batch.filter(pa.array(first)), same[first[1:]]
+            keep = np.append(met, same) | np.append(same, False) | (shingle[first] < 0)
+            last, met = batch.slice(len(batch) - 1), bool(keep[-1])
+            yield batch.slice(0, len(batch) - 1).filter(pa.array(keep[:-1]))
+        if met:
+            yield last
+
+    spread = F.when(F.col("shingle") < 0, F.col("id"))
+    return rows.repartition("shingle", spread).sortWithinPartitions("shingle", "id").mapInArrow(run, rows.schema)
+
+
+def _candidates(docs: DataFrame, text: str, order) -> DataFrame:
+    """Sets that may have a partner, with those of their shingles that others of them hold too.
+
+    Prefixes alone are exchanged for all sets. Which sets share enough of them
+    fits into a key filter, as there are far fewer sets than shingles.
+    """
+    enough = f"same > (n * {PERCENT} div 100) div 20"
+    likely = _held_by_several(_shingle_rows(docs, text, order)).groupBy("id", "n").agg(F.count(F.lit(1)).alias("same")).where(enough)
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(likely, "id"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.sort(x.values.to_numpy().view(np.uint64)) for x in batch.column(2)]
+            columns = [pa.array(map(_sketch, sets), pa.binary()), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["id", "n", "sketch", "shingles"])
 
-    kinds = "id bigint, n int, needed int, sketch binary, rest array<int>, shingles array<bigint>"
-    return docs.select(text).mapInArrow(run, kinds).dropDuplicates(["id"])
+    held = _held_by_several(_shingle_rows(docs, text, order, wanted)).groupBy("id", "n").agg(F.collect_list("shingle").alias("shingles"))
+    return held.where(f"100 * size(shingles) >= {PERCENT} * n").mapInArrow(run, "id bigint, n int, sketch binary, shingles array<bigint>")
 
 
 def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -181,11 +219,11 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(may_contain(wanted.value, batch.column(0).to_numpy().view(np.uint64))))
 
-    sets = sets.select("id", "shingles").mapInArrow(run, "id bigint, shingles array<bigint>")
-    own = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+    sets = sets.select("id", "n", "shingles").mapInArrow(run, "id bigint, n int, shingles array<bigint>")
+    own = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("x"))
+    other = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("y"))
     both = pairs.join(own, "a").join(other, "b").withColumn("same", F.size(F.array_intersect("x", "y")))
-    return both.where(F.col("same") * 100 >= (F.size("x") + F.size("y") - F.col("same")) * PERCENT).select(*pairs.columns)
+    return both.where(F.col("same") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("same")) * PERCENT).select(*pairs.columns)
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -202,24 +240,16 @@ def _groups(links: DataFrame) -> DataFrame:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """A row for each prefix shingle of each set that others may hold and that may lead to a partner of any size."""
-    odd = F.expr("n - size(rest) - element_at(rest, -1) + 1")
-    rows = sets.withColumn("odd", odd).withColumn("at", F.transform("rest", lambda r: F.struct(F.get("shingles", F.col("n") - r).alias("shingle"), r.alias("rest"))))
-    rows = rows.select(*[c for c in sets.columns if c not in ("sketch", "rest", "shingles")], "odd", F.posexplode("at").alias("before", "at"))
-    return rows.select("*", "at.*").drop("at").where(f"100 * (before + rest) >= {PERCENT} * n")
+    """A row for each shingle that may be the first one that a set shares with a like one.
 
-
-def _may_link(a: str, b: str) -> str:
-    """Whether two sets can share enough, judged by one shingle of both.
-
-    Before it they share at most as many as either has there that others hold
-    too (``before``), from it on at most what either has left (``rest``).
-    What they share is measured against their union, so two sets of one size
-    must share eight ninths of it.
+    ``odd`` counts the set's shingles that no other holds, ``before`` its
+    others before this one and ``rest`` those from it on.
     """
-    name = lambda column, side: side.format(column)
-    least = lambda column: f"least({name(column, a)}, {name(column, b)})"
-    return f"{100 + PERCENT} * ({least('before')} + {least('rest')}) >= {PERCENT} * ({name('n', a)} + {name('n', b)})"
+    own = [c for c in sets.columns if c not in ("sketch", "shingles")]
+    size = F.size("shingles")
+    first = F.slice("shingles", F.lit(1), size - F.ceil(F.col("n") * PERCENT / 100).cast("int") + 1)
+    rows = sets.select(*own, (F.col("n") - size).alias("odd"), size.alias("size"), F.posexplode(first).alias("before", "shingle"))
+    return rows.withColumn("rest", F.col("size") - F.col("before")).drop("size")
 
 
 def _leader_pairs(postings: DataFrame) -> DataFrame:
@@ -235,7 +265,9 @@ def _leader_pairs(postings: DataFrame) -> DataFrame:
     postings = postings.withColumn("slot", F.xxhash64("shingle", F.floor(F.log("n") / np.log(100 / PERCENT))))
     lead = F.min(F.struct("odd", F.xxhash64("id").alias("h"), "id", "n", "before", "rest")).alias("lead")
     leaders = postings.groupBy("slot").agg(lead, F.count(F.lit(1)).alias("sets")).where("sets > 1").select("slot", "lead").checkpoint()
-    met = postings.join(leaders, "slot").where("id != lead.id").where(_may_link("{}", "lead.{}"))
+    met = postings.join(leaders, "slot").where("id != lead.id").where(
+        f"{100 + PERCENT} * (least(before, lead.before) + least(rest, lead.rest)) >= {PERCENT} * (n + lead.n)"
+    )
     shared = met.groupBy("id", F.col("lead.id").alias("b")).agg(F.count(F.lit(1)).alias("same"))
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("same"), "b"))
     return shared.withColumn("place", place).where(F.col("place") <= LEADERS).select(F.col("id").alias("a"), "b")
@@ -245,16 +277,19 @@ def _remaining_pairs(postings: DataFrame) -> DataFrame:
     """All candidate pairs of sets in different groups.
 
     For each shingle only sets outside its largest group look for partners,
-    so the members of a large group do not meet each other.
+    so the members of a large group do not meet each other. A pair is only
+    wanted at the first shingle that both hold, and from there on they share at
+    most what either has left, so most others are ruled out as they meet.
     """
     sizes = postings.groupBy("shingle", "grp").agg(F.count(F.lit(1)).alias("sets"))
     main = sizes.groupBy("shingle").agg(F.max_by("grp", F.struct("sets", "grp")).alias("main"), F.count(F.lit(1)).alias("groups"))
     open_ = postings.join(main.where("groups > 1").select("shingle", "main").checkpoint(), "shingle").checkpoint()
-    few = open_.where("grp != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "needed", "grp", "before", "rest")])
-    met = open_.join(few, "shingle").where("grp != grp_a AND (grp = main OR id_a < id)").where(_may_link("{}", "{}_a"))
+    few = open_.where("grp != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "grp", "rest")])
+    met = open_.join(few, "shingle").where("grp != grp_a AND (grp = main OR id_a < id)").where(
+        f"{100 + PERCENT} * least(rest, rest_a) >= {PERCENT} * (n + n_a)"
+    )
     shared = met.groupBy(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).agg(
         F.count(F.lit(1)).alias("same"),
-        F.first(F.least("needed_a", "needed")).alias("needed"),
         F.min(F.least("rest", "rest_a")).alias("left"),
         F.first(F.col("n") + F.col("n_a")).alias("sizes"),
         F.first(F.least("grp", "grp_a")).alias("grp"),
@@ -286,8 +321,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     total = overview.where("is_doc").agg(F.sum("n")).first()[0] or 0
     counts = overview.where("NOT is_doc").groupBy("id").agg(F.sum("n").alias("n"))
     order = spark.sparkContext.broadcast(_Order(counts.where(F.col("n") > total * FREQUENT_SHARE).toArrow(), total))
-    shared = spark.sparkContext.broadcast(key_filter(_prefix_counts(docs, text, order), "shingle"))
-    sets = _candidates(docs, text, order, shared).checkpoint()
+    sets = _candidates(docs, text, order).checkpoint()
     groups = _groups(_linked(_close(_leader_pairs(_postings(sets)), sets).checkpoint(), sets).checkpoint())
     own = F.coalesce("grp", "id").alias("grp")
     grouped = sets.select("id").join(groups, "id", "left").select("id", own)

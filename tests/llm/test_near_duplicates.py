@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from admart.llm import jaccard_join
 from admart.llm.jaccard_join import near_duplicates
 
 
@@ -66,3 +67,28 @@ def test_empty_table_and_missing_keys(spark):
     # Clashing column names and a row without a key.
     docs = spark.createDataFrame([(None, "a b", 1, 2), (5, "a b", 1, 2), (7, None, 1, 2)], "k long, t string, id int, n int")
     assert {tuple(r) for r in near_duplicates(docs, "k", "t").collect()} == {(None, 1, 5), (5, 1, 5), (7, 0, 7)}
+
+
+def test_texts_that_only_share_a_passage_are_never_paired(spark, monkeypatch):
+    # Made-up texts: two thirds of each are the same in all, and two of them are alike.
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(40))
+    texts = [" ".join(f"p{k}" for k in range(80)) + " " + own(i) for i in range(60)]
+    rows = list(enumerate([*texts, texts[7] + " end"]))
+    found, candidates = [], jaccard_join._candidates
+    monkeypatch.setattr(jaccard_join, "_candidates", lambda *args: found.append(candidates(*args)) or found[0])
+    assert sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == brute_force(rows)
+    assert sorted(r["n"] for r in found[0].collect()) == [116, 117]
+
+
+def test_shingles_of_several_sets_are_found_across_batches(spark):
+    rng = random.Random(3)
+    rows = [(rng.randrange(-5, 40), rng.randrange(12), 9) for _ in range(90)]
+    holders = {s: {i for t, i, _ in rows if t == s} for s, _, _ in rows}
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for size in ("1", "2", "7"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            got = jaccard_join._held_by_several(spark.createDataFrame(rows, "shingle long, id long, n int")).collect()
+        finally:
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+        assert sorted(map(tuple, got)) == sorted({r for r in rows if r[0] < 0 or len(holders[r[0]]) > 1})
