@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+import time
+from pathlib import Path
 
 import pytest
 
@@ -92,3 +94,18 @@ def test_shingles_of_several_sets_are_found_across_batches(spark):
         finally:
             spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
         assert sorted(map(tuple, got)) == sorted({r for r in rows if r[0] < 0 or len(holders[r[0]]) > 1})
+
+
+def test_shuffle_files_go_as_soon_as_they_are_used(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    files = lambda: {str(p) for d in folders for p in Path(d.getPath()).glob("*/shuffle_*.data")}
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, value = files(), spark.conf.get(setting)
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat('one two three four five six ', id % 50) AS text")
+    groups = near_duplicates(docs)
+    until = time.time() + 10
+    while files() - before and time.time() < until:  # Spark deletes them in the background
+        time.sleep(0.2)
+    assert not files() - before
+    assert spark.conf.get(setting) == value
+    assert groups.count() == groups.count() == 200
