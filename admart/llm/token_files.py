@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,17 +29,19 @@ from tokenizers import Tokenizer
 from admart.llm.text import mixed, slices, text_bytes
 from admart.sources.tables import ensure_checkpoint_dir
 
-#: Text parts that a worker remembers before it starts afresh, and characters in them.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 1 << 23
+#: Text parts that a worker remembers before it drops those that it seldom met, and characters in them.
+REMEMBERED, REMEMBERED_CHARS = 600_000, 1 << 23
 #: Text encoded at a time.
-ENCODED_BYTES = 1 << 21
+ENCODED_BYTES = 1 << 22
 #: Parts encoded in one call, which bounds the result objects held at once.
-PARTS_AT_ONCE = 1000
+PARTS_AT_ONCE = 200
 #: Keys in one bucket of the index, on average.
 BUCKET = 20_000
 
 # First bytes of the multi-byte characters among which Unicode has white space.
 _MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
+# A part whose only space comes first and that does not end in white space.
+_one_word = re.compile(r" [^ ]*\S").fullmatch
 
 
 def _parts(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -59,6 +62,16 @@ def _parts(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))), np.searchsorted(starts, texts)
 
 
+def _picked(ids: np.ndarray, at: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ids with the given numbers end to end, and where each begins, then the end; run i is ``ids[at[i] : at[i + 1]]``."""
+    if not len(which):
+        return ids[:0], np.zeros(1, np.int64)
+    runs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at * ids.itemsize), pa.py_buffer(ids)])
+    _, ends, found = runs.take(pa.array(which)).buffers()
+    ends = np.frombuffer(ends, np.int64, len(which) + 1) // ids.itemsize
+    return np.frombuffer(found or b"", ids.dtype, ends[-1]), ends
+
+
 class Encoder:
     """Encodes texts part by part and remembers the ids of each part.
 
@@ -78,15 +91,31 @@ class Encoder:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.size, self.ids, self.at = 0, np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.size, self.ids, self.at, self.met = 0, np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
-    def _encoded(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _forget_rare(self) -> None:
+        """Keep the parts met most often, at most half of what may be remembered."""
+        parts, ids, at, met = list(self.known), self.ids, self.at, self.met
+        self.forget()
+        often = np.flatnonzero(met > max(1, np.sort(met)[-min(len(met), REMEMBERED // 2)]))
+        kept = [parts[i] for i in often.tolist()]
+        if sum(map(len, kept)) <= REMEMBERED_CHARS // 2:
+            self._add(kept, *_picked(ids, at, often))
+            self.met = met[often] // 2
+
+    def _add(self, parts: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
+        self.ids, self.at = np.concatenate([self.ids, ids]), np.append(self.at, self.at[-1] + ends[1:])
+        self.met = np.append(self.met, np.zeros(len(parts), np.int64))
+        self.size += sum(map(len, parts))
+
+    def _encoded(self, parts: list[str], words: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all parts end to end, and how many each has.
 
-        Parts whose only space comes first are encoded as one text, which is
-        faster: the ids that begin with a space tell where each part begins.
+        Parts that are single words are encoded as one text, which is faster:
+        the ids that begin with a space tell where each part begins.
         """
-        if self.in_parts and all(p[0] == " " and p.count(" ") == 1 and not p[-1].isspace() for p in parts):
+        if words:
             ids = np.array(self.tokenizer.encode_batch_fast(["".join(parts)], add_special_tokens=False)[0].ids, np.uint32)
             starts = np.flatnonzero(self.spaced[ids])
             if len(starts) == len(parts):
@@ -95,25 +124,27 @@ class Encoder:
         return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
 
     def _learn(self, parts: list[str]) -> None:
-        parts.sort(key=lambda p: p[:1] != " " or p.count(" ") > 1 or p[-1].isspace())
-        found = [self._encoded(parts[i : i + PARTS_AT_ONCE]) for i in range(0, len(parts), PARTS_AT_ONCE)]
-        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
-        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
-        self.at = np.append(self.at, self.at[-1] + np.cumsum(np.concatenate([np.zeros(0, np.int64), *(n for _, n in found)])))
-        self.size += sum(map(len, parts))
+        words, others = [], []
+        for part in parts:
+            (words if self.in_parts and _one_word(part) else others).append(part)
+        for own in (words, others):
+            found = [self._encoded(own[i : i + PARTS_AT_ONCE], own is words) for i in range(0, len(own), PARTS_AT_ONCE)]
+            if found:
+                ids, counts = map(np.concatenate, zip(*found))
+                self._add(own, ids, np.append(0, np.cumsum(counts)))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the place where each text's ids begin, then the end."""
         if len(self.known) > REMEMBERED or self.size > REMEMBERED_CHARS:
-            self.forget()
+            self._forget_rare()
         parts, bounds = _parts(column) if self.in_parts else (column.fill_null(""), np.arange(len(column) + 1))
         parts = parts.dictionary_encode()
-        names = parts.dictionary.to_pylist()
+        names = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn([name for name in names if name not in self.known])
-        number = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[parts.indices.to_numpy()]
-        count = self.at[number + 1] - self.at[number]
-        ends = np.concatenate([[0], np.cumsum(count)])
-        return self.ids[np.arange(ends[-1]) + np.repeat(self.at[number] - ends[:-1], count)], ends[bounds]
+        number = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
+        self.met[number] += 1
+        ids, ends = _picked(self.ids, self.at, number[parts.indices.to_numpy()])
+        return ids, ends[bounds]
 
 
 @lru_cache(1)

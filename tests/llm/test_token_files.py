@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -24,6 +25,20 @@ def test_hash_index_is_minimal_and_perfect():
     assert sorted(index.places(keys)) == list(range(5000))
 
 
+def test_common_words_are_remembered_when_rare_ones_are_dropped(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 100)
+    encoder, plain = token_files.Encoder(tokenizer), Tokenizer.from_str(tokenizer)
+    for k in range(12):
+        texts = [f"x of the {' '.join(f'w{k}q{i}' for i in range(30))}", None, "", f"in the\n of é {k}", "last"]
+        ids, starts = encoder.encode(pa.array(texts))
+        found = [ids[a:b].tolist() for a, b in zip(starts, starts[1:])]
+        assert found == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    encoder.encode(pa.array([" ".join(f"new{i}" for i in range(120))]))
+    encoder.encode(pa.array(["other"]))
+    assert " the" in encoder.known and " of" in encoder.known and " w0q1" not in encoder.known
+    assert len(encoder.encode(pa.array([], pa.string()))[0]) == 0
+
+
 def test_documents_are_found_by_key(spark, scratch_dir, tokenizer, monkeypatch):
     monkeypatch.setattr(token_files, "BUCKET", 7)
     texts = [
